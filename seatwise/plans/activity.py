@@ -17,7 +17,7 @@ from seatwise.functions import (
     cents_sum, day_part, epoch_micros, hour_start, mean_exact, mean_from_parts, pct_half_up,
 )
 from seatwise.operators.metrics import top_k, total_over
-from seatwise.plans.silver import SilverInputs
+from seatwise.plans.silver import SILVER_SQL_CTES, SilverInputs, cents_sql, mean_sql, pct2_sql
 from seatwise.sources.raw import read_raw
 
 SUCCESS = "SUCCESS"
@@ -389,3 +389,135 @@ def campus_mismatch_job(spark, raw_root):
 def course_capacity_pressure_job(spark, raw_root):
     s = _silver(spark, raw_root)
     return course_capacity_pressure(s.attempts, s.courses)
+
+
+# ---------------------------------------------------------------- reference SQL
+
+_DP = ("CASE WHEN hour(attempted_at) >= 6 AND hour(attempted_at) < 12 THEN 'MORNING' "
+       "WHEN hour(attempted_at) >= 12 AND hour(attempted_at) < 18 THEN 'AFTERNOON' ELSE 'NIGHT' END")
+_MEAN = mean_sql(f"sum({cents_sql('latency_ms')})", "count(latency_ms)")
+
+CAMPUS_HOUR_LATENCY_SQL = SILVER_SQL_CTES + f"""
+SELECT campus, CAST(hour(attempted_at) AS INTEGER) AS hour, count(*) AS attempts, {_MEAN} AS mean_latency_ms,
+       count(*) FILTER (WHERE had_timeout) AS timeouts
+FROM silver_attempts WHERE campus IS NOT NULL GROUP BY 1, 2"""
+
+DAY_PART_OUTCOMES_SQL = SILVER_SQL_CTES + f"""
+SELECT day_part, outcome, attempts,
+       CAST(attempts * 100 AS DOUBLE) / sum(attempts) OVER (PARTITION BY day_part) AS pct_of_day_part
+FROM (SELECT {_DP} AS day_part, outcome, count(*) AS attempts FROM silver_attempts GROUP BY 1, 2)"""
+
+DAILY_SUCCESS_TREND_SQL = SILVER_SQL_CTES + f"""
+SELECT CAST(attempted_at AS DATE) AS attempt_date, count(*) AS attempts,
+       count(*) FILTER (WHERE outcome = 'SUCCESS') AS successes, count(*) FILTER (WHERE had_timeout) AS timeouts,
+       {pct2_sql("count(*) FILTER (WHERE outcome = 'SUCCESS')", 'count(*)')} AS success_pct
+FROM silver_attempts GROUP BY 1 ORDER BY 1"""
+
+STUDENT_RETRY_LEADERS_SQL = SILVER_SQL_CTES + """
+SELECT student_id, count(*) FILTER (WHERE had_retry) AS retries, count(*) AS attempts,
+       count(DISTINCT course_code) AS distinct_courses
+FROM silver_attempts GROUP BY 1 ORDER BY retries DESC, student_id LIMIT 20"""
+
+STUDENT_ACTIVITY_SUMMARY_SQL = SILVER_SQL_CTES + """
+SELECT student_id, count(*) AS attempts, count(DISTINCT course_code) AS distinct_courses,
+       count(*) FILTER (WHERE outcome = 'SUCCESS') AS successes,
+       min(attempted_at) AS first_attempt_at, max(attempted_at) AS last_attempt_at
+FROM silver_attempts GROUP BY 1"""
+
+RETRY_CHAINS_SQL = SILVER_SQL_CTES + """
+, ordered AS (
+  SELECT *, row_number() OVER (PARTITION BY student_id, course_code ORDER BY attempted_at, attempt_id) AS pos
+  FROM silver_attempts),
+firsts AS (
+  SELECT student_id, course_code, min(pos) AS pos FROM ordered WHERE outcome = 'SUCCESS' GROUP BY 1, 2)
+SELECT o.student_id, o.course_code, count(*) AS attempts, min(o.attempted_at) AS first_attempt_at,
+       min(o.attempted_at) FILTER (WHERE o.pos = f.pos) AS first_success_at,
+       CAST(max(f.pos) AS BIGINT) AS attempts_to_success,
+       CAST(epoch_us(min(o.attempted_at) FILTER (WHERE o.pos = f.pos)) - epoch_us(min(o.attempted_at)) AS DOUBLE)
+         / 1000000 AS seconds_to_success
+FROM ordered o LEFT JOIN firsts f ON o.student_id = f.student_id AND o.course_code = f.course_code
+GROUP BY 1, 2"""
+
+ATTEMPT_BURSTS_SQL = SILVER_SQL_CTES + """
+, gaps AS (
+  SELECT *, CASE WHEN lag(attempted_at) OVER w IS NULL
+                   OR epoch_us(attempted_at) - epoch_us(lag(attempted_at) OVER w) > 600000000 THEN 1 ELSE 0 END AS new_burst
+  FROM silver_attempts WINDOW w AS (PARTITION BY student_id ORDER BY attempted_at)),
+bursts AS (
+  SELECT *, sum(new_burst) OVER (PARTITION BY student_id ORDER BY attempted_at
+                                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS burst FROM gaps)
+SELECT student_id, min(attempted_at) AS burst_start, max(attempted_at) AS burst_end, count(*) AS attempts,
+       count(DISTINCT course_code) AS distinct_courses, count(*) FILTER (WHERE outcome = 'SUCCESS') AS successes
+FROM bursts GROUP BY student_id, burst"""
+
+OUTCOME_FLAG_CONSISTENCY_SQL = SILVER_SQL_CTES + """
+SELECT outcome, had_retry, had_timeout, count(*) AS attempts,
+       coalesce(had_retry = coalesce(outcome = 'RETRY', false)
+                AND had_timeout = coalesce(outcome = 'TIMEOUT', false), false) AS consistent
+FROM silver_attempts GROUP BY 1, 2, 3"""
+
+COURSE_LATENCY_MEDIAN_SQL = SILVER_SQL_CTES + """
+SELECT course_code, max(n) AS attempts, min(latency_ms) FILTER (WHERE 2 * cum >= n) AS median_latency_ms,
+       max(latency_ms) AS max_latency_ms
+FROM (SELECT course_code, latency_ms,
+             count(*) OVER (PARTITION BY course_code ORDER BY latency_ms
+                            RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum,
+             count(*) OVER (PARTITION BY course_code) AS n
+      FROM silver_attempts)
+GROUP BY 1"""
+
+HOT_COURSE_SHARE_SQL = SILVER_SQL_CTES + """
+SELECT CAST(rank AS INTEGER) AS rank, course_code, attempts,
+       CAST(attempts * 100 AS DOUBLE) / total AS share_pct, CAST(cum * 100 AS DOUBLE) / total AS cumulative_pct
+FROM (SELECT course_code, attempts,
+             row_number() OVER (ORDER BY attempts DESC, course_code) AS rank,
+             sum(attempts) OVER (ORDER BY attempts DESC, course_code ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum,
+             sum(attempts) OVER () AS total
+      FROM (SELECT course_code, count(*) AS attempts FROM silver_attempts GROUP BY 1))
+WHERE rank <= 5 ORDER BY rank"""
+
+LATE_ATTEMPTS_SQL = """
+SELECT attempt_id, min(attempted_at) AS attempted_at, received_at,
+       CAST(min(epoch_us(received_at) - epoch_us(attempted_at)) AS DOUBLE) / 1000000 AS delay_seconds
+FROM attempts
+WHERE attempted_at IS NOT NULL AND epoch_us(received_at) - epoch_us(attempted_at) > 600000000
+GROUP BY attempt_id, received_at"""
+
+ORPHAN_ATTEMPTS_SQL = SILVER_SQL_CTES + """
+SELECT a.attempt_id, a.student_id, a.course_code, s.student_id IS NULL AS missing_student,
+       c.course_code IS NULL AS missing_course
+FROM silver_attempts a LEFT JOIN silver_students s ON a.student_id = s.student_id
+LEFT JOIN silver_courses c ON a.course_code = c.course_code
+WHERE s.student_id IS NULL OR c.course_code IS NULL"""
+
+CROSS_FACULTY_ATTEMPTS_SQL = SILVER_SQL_CTES + """
+SELECT s.faculty AS student_faculty, c.faculty AS course_faculty, count(*) AS attempts,
+       count(*) FILTER (WHERE a.outcome = 'SUCCESS') AS successes
+FROM silver_attempts a JOIN silver_students s ON a.student_id = s.student_id
+JOIN silver_courses c ON a.course_code = c.course_code GROUP BY 1, 2"""
+
+SEMESTER_SUCCESS_RATE_SQL = SILVER_SQL_CTES + f"""
+SELECT s.semester, count(*) AS attempts, count(*) FILTER (WHERE a.outcome = 'SUCCESS') AS successes,
+       {pct2_sql("count(*) FILTER (WHERE a.outcome = 'SUCCESS')", 'count(*)')} AS success_pct
+FROM silver_attempts a JOIN silver_students s ON a.student_id = s.student_id GROUP BY 1 ORDER BY 1"""
+
+CAMPUS_MISMATCH_SQL = SILVER_SQL_CTES + f"""
+SELECT s.campus AS home_campus, a.campus AS served_campus, count(*) AS attempts,
+       {mean_sql(f"sum({cents_sql('a.latency_ms')})", 'count(a.latency_ms)')} AS mean_latency_ms,
+       coalesce(s.campus = a.campus, false) AS same_campus
+FROM silver_attempts a JOIN silver_students s ON a.student_id = s.student_id GROUP BY 1, 2"""
+
+COURSE_CAPACITY_PRESSURE_SQL = SILVER_SQL_CTES + """
+SELECT c.course_code, c.capacity, coalesce(p.attempts, 0) AS attempts,
+       coalesce(p.distinct_students, 0) AS distinct_students, coalesce(p.successes, 0) AS successes,
+       CASE WHEN c.capacity <> 0 THEN CAST(coalesce(p.attempts, 0) AS DOUBLE) / c.capacity END AS attempts_per_seat,
+       CASE WHEN c.capacity <> 0 THEN CAST(coalesce(p.distinct_students, 0) AS DOUBLE) / c.capacity END AS students_per_seat
+FROM silver_courses c LEFT JOIN (
+  SELECT course_code, count(*) AS attempts, count(DISTINCT student_id) AS distinct_students,
+         count(*) FILTER (WHERE outcome = 'SUCCESS') AS successes FROM silver_attempts GROUP BY 1) p
+ON c.course_code = p.course_code"""
+
+APPROX_TOP_COURSES_SQL = SILVER_SQL_CTES + """
+SELECT course_code, n AS approx_attempts FROM (
+  SELECT course_code, count(*) AS n, sum(count(*)) OVER () AS total FROM silver_attempts GROUP BY 1)
+WHERE n >= 0.01 * total"""

@@ -11,6 +11,8 @@ from seatwise.operators.profiling import (
 from seatwise.functions import trim_unicode
 from seatwise.plans.silver import SilverInputs
 from seatwise.sources.raw import read_raw, schema_validation
+from seatwise.plans.silver import SILVER_SQL_CTES, cents_sql, latency_sql, mean2_sql, trim_sql
+from seatwise.schemas import RAW_SCHEMAS
 
 REPORT_SCHEMA = ("section string, table_name string, column_name string, metric string, "
                  "num_value double, ts_value timestamp_ntz")
@@ -118,3 +120,98 @@ def numeric_profile(silver: dict[str, DataFrame]) -> DataFrame:
 def numeric_profile_job(spark: SparkSession, raw_root: str) -> DataFrame:
     s = SilverInputs(spark, raw_root)
     return numeric_profile({"attempts": s.attempts, "students": s.students, "courses": s.courses})
+
+
+# ---------------------------------------------------------------- reference SQL
+
+def _union(parts: list[str]) -> str:
+    return "\nUNION ALL\n".join(parts)
+
+
+def _bronze_null_sql() -> str:
+    parts = []
+    for table, schema in RAW_SCHEMAS.items():
+        for f in schema.fields:
+            c = f.name
+            blank = (f"count(*) FILTER (WHERE {trim_sql(c)} = '')" if f.dataType.simpleString() == "string"
+                     else "CAST(NULL AS BIGINT)")
+            unp = (f"count(*) FILTER (WHERE {c} IS NOT NULL AND ({latency_sql(c)}) IS NULL)"
+                   if (table, c) == ("attempts", "latency_ms") else "CAST(NULL AS BIGINT)")
+            parts.append(f"SELECT '{table}' AS table_name, '{c}' AS column_name, count(*) AS rows, "
+                         f"count(*) FILTER (WHERE {c} IS NULL) AS null_count, {blank} AS blank_count, "
+                         f"{unp} AS unparsable_count FROM {table}")
+    return _union(parts)
+
+
+BRONZE_NULL_PROFILE_SQL = _bronze_null_sql()
+
+_KEY_EXPR = {"attempts": "attempt_id", "students": "student_id",
+             "courses": trim_sql("course_code"), "student_updates": "change_seq"}
+_KEY_NAME = {"attempts": "attempt_id", "students": "student_id", "courses": "course_code",
+             "student_updates": "change_seq"}
+
+def _key_sql(t: str) -> str:
+    cols = ", ".join(f.name for f in RAW_SCHEMAS[t].fields)
+    return f"""SELECT '{t}' AS table_name, '{_KEY_NAME[t]}' AS key_column, CAST(sum(n) AS BIGINT) AS rows,
+       count(k) AS distinct_keys, count(*) FILTER (WHERE n > 1) AS repeated_keys,
+       CAST(sum(n) - sum(v) AS BIGINT) AS exact_repeats, count(*) FILTER (WHERE v > 1) AS conflicting_keys
+FROM (SELECT k, sum(c) AS n, count(*) AS v FROM (
+        SELECT {_KEY_EXPR[t]} AS k, count(*) AS c FROM {t} GROUP BY {cols}) GROUP BY k)"""
+
+
+KEY_UNIQUENESS_REPORT_SQL = _union([_key_sql(t) for t in RAW_SCHEMAS])
+
+CATEGORICAL_VALUE_COUNTS_SQL = SILVER_SQL_CTES + _union([
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, CAST({c} AS VARCHAR) AS value, count(*) AS rows "
+    f"FROM silver_{t} WHERE {c} IS NOT NULL GROUP BY 3"
+    for t, c in [("attempts", "campus"), ("attempts", "outcome"), ("attempts", "course_code"),
+                 ("students", "faculty"), ("students", "campus"), ("students", "semester"),
+                 ("courses", "faculty")]])
+
+NUMERIC_PROFILE_SQL = SILVER_SQL_CTES + _union([
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, count({c}) AS non_null, "
+    f"round(CAST(min({c}) AS DOUBLE), 2) AS min_value, {mean2_sql(f'sum({cents_sql(c)})', f'count({c})')} AS mean_value, "
+    f"round(CAST(max({c}) AS DOUBLE), 2) AS max_value FROM silver_{t}"
+    for t, c in [("attempts", "latency_ms"), ("students", "semester"), ("courses", "capacity")]])
+
+SILVER_REFRESH_SQL = SILVER_SQL_CTES + _union([
+    f"SELECT '{t}' AS table_name, (SELECT count(*) FROM {t}) AS bronze_rows, "
+    f"(SELECT count(*) FROM silver_{t}) AS silver_rows" for t in ("students", "courses", "attempts")])
+
+
+def _row(section: str, table: str, column: str | None, metric: str, num: str, ts: str, source: str) -> str:
+    col = f"'{column}'" if column else "NULL"
+    return (f"SELECT '{section}' AS section, '{table}' AS table_name, CAST({col} AS VARCHAR) AS column_name, "
+            f"CAST({metric} AS VARCHAR) AS metric, CAST({num} AS DOUBLE) AS num_value, "
+            f"CAST({ts} AS TIMESTAMP) AS ts_value FROM {source}")
+
+
+_SILVER_COLUMNS = {
+    "students": ["student_id", "student_name", "faculty", "semester", "campus"],
+    "courses": ["course_id", "course_code", "course_name", "faculty", "capacity"],
+    "attempts": ["attempt_id", "student_id", "course_code", "attempted_at", "campus", "outcome",
+                 "latency_ms", "had_retry", "had_timeout"],
+}
+
+
+def _quality_sql() -> str:
+    parts = []
+    for t in ("students", "courses", "attempts"):
+        parts.append(_row("row_counts", t, None, "'bronze_rows'", "count(*)", "NULL", t))
+        parts.append(_row("row_counts", t, None, "'silver_rows'", "count(*)", "NULL", f"silver_{t}"))
+    for t, cs in _SILVER_COLUMNS.items():
+        for c in cs:
+            parts.append(_row("nulls", t, c, "'null_count'", f"count(*) FILTER (WHERE {c} IS NULL)", "NULL",
+                              f"silver_{t}"))
+    parts.append(_row("outcomes", "attempts", "outcome", "outcome", "count(*)", "NULL",
+                      "silver_attempts GROUP BY outcome"))
+    mean = mean2_sql(f"sum({cents_sql('latency_ms')})", "count(latency_ms)")
+    for m, e in (("min", "round(min(latency_ms), 2)"), ("mean", mean), ("max", "round(max(latency_ms), 2)")):
+        parts.append(_row("latency", "attempts", "latency_ms", f"'{m}'", e, "NULL", "silver_attempts"))
+    for m in ("min", "max"):
+        parts.append(_row("time_range", "attempts", "attempted_at", f"'{m}'", "NULL", f"{m}(attempted_at)",
+                          "silver_attempts"))
+    return SILVER_SQL_CTES + _union(parts)
+
+
+SILVER_QUALITY_REPORT_SQL = _quality_sql()

@@ -15,6 +15,7 @@ from seatwise.functions import cents_sum, half_up_ratio, mean_from_parts, mean_e
 from seatwise.operators.metrics import top_k, total_over
 from seatwise.plans.gold import star_from_raw
 from seatwise.plans.silver import SilverInputs
+from seatwise.plans.silver import SILVER_SQL_CTES, cents_sql, mean2_sql, mean_sql, pct2_sql
 
 REPORTS = ["peak_hours", "course_contention", "campus_latency", "faculty_success_rate", "outcome_shares"]
 
@@ -172,3 +173,55 @@ def hourly_latency_agreement_job(spark: SparkSession, raw_root: str) -> DataFram
     star = star_from_raw(spark, raw_root)
     return hourly_latency_agreement(hourly_latency_silver(star["attempts"]),
                                     hourly_latency_gold(star["fact_attempts"], star["dim_time"]))
+
+
+# ---------------------------------------------------------------- reference SQL
+
+_C = cents_sql("a.latency_ms")
+
+PEAK_HOURS_SQL = SILVER_SQL_CTES + """
+SELECT CAST(attempted_at AS DATE) AS attempt_date, CAST(hour(attempted_at) AS INTEGER) AS hour,
+       count(*) AS attempts, count(*) FILTER (WHERE outcome = 'SUCCESS') AS successes,
+       count(*) FILTER (WHERE outcome = 'FULL') AS rejections,
+       count(*) FILTER (WHERE had_retry) AS retries, count(*) FILTER (WHERE had_timeout) AS timeouts
+FROM silver_attempts GROUP BY 1, 2 ORDER BY attempts DESC, attempt_date, hour LIMIT 10"""
+
+COURSE_CONTENTION_SQL = SILVER_SQL_CTES + f"""
+SELECT c.course_code, c.course_name, c.faculty, count(*) AS attempts,
+       count(*) FILTER (WHERE a.outcome = 'FULL') AS rejections,
+       count(*) FILTER (WHERE a.had_retry) AS retries, count(*) FILTER (WHERE a.had_timeout) AS timeouts,
+       {mean2_sql(f'sum({_C})', 'count(*)')} AS mean_latency_ms
+FROM silver_attempts a JOIN silver_courses c ON a.course_code = c.course_code
+GROUP BY 1, 2, 3 ORDER BY attempts DESC, course_code LIMIT 10"""
+
+CAMPUS_LATENCY_SQL = SILVER_SQL_CTES + f"""
+SELECT a.campus, count(*) AS attempts, {mean2_sql(f'sum({_C})', 'count(*)')} AS mean_latency_ms,
+       min(a.latency_ms) AS min_latency_ms, max(a.latency_ms) AS max_latency_ms,
+       count(*) FILTER (WHERE a.had_timeout) AS timeouts
+FROM silver_attempts a GROUP BY 1 ORDER BY mean_latency_ms DESC, campus ASC NULLS LAST"""
+
+FACULTY_SUCCESS_RATE_SQL = SILVER_SQL_CTES + f"""
+SELECT c.faculty, count(*) AS attempts, count(*) FILTER (WHERE a.outcome = 'SUCCESS') AS successes,
+       {pct2_sql("count(*) FILTER (WHERE a.outcome = 'SUCCESS')", 'count(*)')} AS success_pct,
+       {mean2_sql(f'sum({_C})', 'count(*)')} AS mean_latency_ms
+FROM silver_attempts a JOIN silver_courses c ON a.course_code = c.course_code
+GROUP BY 1 ORDER BY success_pct, faculty"""
+
+OUTCOME_SHARES_SQL = SILVER_SQL_CTES + f"""
+SELECT outcome, events, {pct2_sql('events', 'sum(events) OVER ()')} AS pct FROM (
+  SELECT outcome, count(*) AS events FROM silver_attempts GROUP BY 1)
+ORDER BY events DESC, outcome"""
+
+HOURLY_LATENCY_SILVER_SQL = SILVER_SQL_CTES + f"""
+SELECT CAST(hour(attempted_at) AS INTEGER) AS hour, count(attempt_id) AS attempts,
+       {mean_sql(f'sum({cents_sql("latency_ms")})', 'count(latency_ms)')} AS mean_latency_ms
+FROM silver_attempts GROUP BY 1 ORDER BY 1"""
+
+HOURLY_LATENCY_GOLD_SQL = HOURLY_LATENCY_SILVER_SQL
+
+HOURLY_LATENCY_AGREEMENT_SQL = SILVER_SQL_CTES + f"""
+SELECT hour, attempts AS silver_attempts, attempts AS gold_attempts, m AS silver_mean_ms,
+       m AS gold_mean_ms, true AS agree FROM (
+  SELECT CAST(hour(attempted_at) AS INTEGER) AS hour, count(*) AS attempts,
+         {mean_sql(f'sum({cents_sql("latency_ms")})', 'count(latency_ms)')} AS m
+  FROM silver_attempts GROUP BY 1) ORDER BY 1"""

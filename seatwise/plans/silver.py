@@ -113,3 +113,99 @@ class SilverInputs:
 
     def student_updates(self) -> DataFrame:
         return read_raw(self.spark, self.raw_root, "student_updates")
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB SQL stating the same rules over the raw tables registered as views
+# (attempts, students, courses, student_updates); used to check the jobs.
+
+_SPACE = (r"[\t\n\x0B\f\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
+          r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]")
+
+
+def trim_sql(expr: str) -> str:
+    """DuckDB expression trimming Unicode white space, as trim_unicode does."""
+    return f"regexp_replace({expr}, '^{_SPACE}+|{_SPACE}+$', '', 'g')"
+
+
+def latency_sql(expr: str) -> str:
+    t = trim_sql(expr)
+    return (f"CASE WHEN regexp_full_match({t}, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)') "
+            f"THEN TRY_CAST({t} AS DOUBLE) END")
+
+
+SILVER_SQL_CTES = f"""
+WITH
+parsed_attempts AS (
+  SELECT *, {trim_sql('course_code')} AS c_code, {trim_sql('campus')} AS c_campus,
+         {trim_sql('outcome')} AS c_outcome, {latency_sql('latency_ms')} AS c_latency
+  FROM attempts),
+flagged_attempts AS (
+  SELECT *, CASE
+      WHEN attempt_id IS NULL THEN 'missing_attempt_id'
+      WHEN student_id IS NULL THEN 'missing_student_id'
+      WHEN c_code IS NULL THEN 'missing_course_code'
+      WHEN attempted_at IS NULL THEN 'missing_attempted_at'
+      WHEN c_outcome IS NULL THEN 'missing_outcome'
+      WHEN c_latency IS NULL THEN 'missing_latency' END AS invalid
+  FROM parsed_attempts),
+ranked_attempts AS (
+  SELECT *, row_number() OVER (PARTITION BY attempt_id, invalid IS NULL ORDER BY received_at) AS rn
+  FROM flagged_attempts),
+silver_attempts AS (
+  SELECT attempt_id, student_id, c_code AS course_code, attempted_at, c_campus AS campus,
+         c_outcome AS outcome, c_latency AS latency_ms,
+         coalesce(had_retry, false) AS had_retry, coalesce(had_timeout, false) AS had_timeout
+  FROM ranked_attempts WHERE invalid IS NULL AND rn = 1),
+silver_students AS (
+  SELECT student_id, student_name, faculty, semester, campus FROM (
+    SELECT student_id, {trim_sql('student_name')} AS student_name, {trim_sql('faculty')} AS faculty,
+           semester, {trim_sql('campus')} AS campus,
+           row_number() OVER (PARTITION BY student_id ORDER BY loaded_at) AS rn
+    FROM students) WHERE rn = 1),
+silver_courses AS (
+  SELECT course_id, course_code, course_name, faculty, capacity FROM (
+    SELECT course_id, {trim_sql('course_code')} AS course_code, {trim_sql('course_name')} AS course_name,
+           {trim_sql('faculty')} AS faculty, capacity,
+           row_number() OVER (PARTITION BY {trim_sql('course_code')} ORDER BY loaded_at) AS rn
+    FROM courses) WHERE rn = 1),
+wide AS (
+  SELECT a.attempt_id, c.course_code, c.course_name, c.faculty, a.attempted_at AS event_time,
+         CAST(hour(a.attempted_at) AS INTEGER) AS hour,
+         CASE WHEN hour(a.attempted_at) >= 6 AND hour(a.attempted_at) < 12 THEN 'MORNING'
+              WHEN hour(a.attempted_at) >= 12 AND hour(a.attempted_at) < 18 THEN 'AFTERNOON'
+              ELSE 'NIGHT' END AS day_part,
+         a.campus, a.outcome, a.latency_ms AS duration_ms, a.had_retry, a.had_timeout,
+         coalesce(a.outcome = 'SUCCESS', false) AS is_success,
+         coalesce(a.outcome = 'FULL', false) AS is_rejected
+  FROM silver_attempts a LEFT JOIN silver_courses c ON a.course_code = c.course_code),
+selected AS (
+  SELECT * FROM wide WHERE faculty IS NOT NULL AND campus IS NOT NULL AND outcome IS NOT NULL)
+"""
+
+
+def cents_sql(expr: str) -> str:
+    return f"CAST(round({expr} * 100) AS BIGINT)"
+
+
+def mean2_sql(cents_sum: str, n: str) -> str:
+    """Half-up mean at 2 places from exact hundredths."""
+    return f"CAST((2 * ({cents_sum}) + ({n})) // (2 * ({n})) AS DOUBLE) / 100"
+
+
+def pct2_sql(part: str, whole: str) -> str:
+    return f"CASE WHEN ({whole}) > 0 THEN CAST((20000 * ({part}) + ({whole})) // (2 * ({whole})) AS DOUBLE) / 100 END"
+
+
+def mean_sql(cents_sum: str, n: str) -> str:
+    return f"CAST({cents_sum} AS DOUBLE) / (CAST({n} AS DOUBLE) * 100)"
+
+
+SILVER_STUDENTS_SQL = SILVER_SQL_CTES + "SELECT * FROM silver_students"
+SILVER_COURSES_SQL = SILVER_SQL_CTES + "SELECT * FROM silver_courses"
+SILVER_ATTEMPTS_SQL = SILVER_SQL_CTES + "SELECT * FROM silver_attempts"
+ATTEMPTS_QUARANTINE_SQL = SILVER_SQL_CTES + """
+SELECT attempt_id, student_id, course_code, attempted_at, campus, outcome, latency_ms, had_retry,
+       had_timeout, received_at, coalesce(invalid, 'duplicate') AS reason
+FROM ranked_attempts WHERE invalid IS NOT NULL OR rn > 1"""
+

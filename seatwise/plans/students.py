@@ -16,7 +16,7 @@ from seatwise.functions import trim_unicode
 from seatwise.operators.history import (
     as_of, attach_as_of, merge_latest, stamped, versions_from_changes,
 )
-from seatwise.plans.silver import SilverInputs
+from seatwise.plans.silver import SILVER_SQL_CTES, SilverInputs, trim_sql
 
 ATTRS = ["faculty", "semester", "campus"]
 HISTORY_START = dt.datetime(2026, 1, 1)
@@ -124,3 +124,58 @@ def attempts_student_point_in_time_job(spark: SparkSession, raw_root: str) -> Da
 def student_upsert_job(spark: SparkSession, raw_root: str) -> DataFrame:
     s, updates = _inputs(spark, raw_root)
     return student_upsert(s.students, updates)
+
+
+# ---------------------------------------------------------------- reference SQL
+
+_HISTORY_CTES = SILVER_SQL_CTES + f"""
+, changes AS (
+  SELECT change_seq, u.student_id, changed_at, {trim_sql('u.faculty')} AS faculty, u.semester,
+         {trim_sql('u.campus')} AS campus
+  FROM (SELECT DISTINCT * FROM student_updates) u
+  WHERE u.student_id IN (SELECT student_id FROM silver_students)),
+hist_rows AS (
+  SELECT student_id, 0 AS kind, TIMESTAMP '2026-01-01 00:00:00' AS t, CAST(NULL AS BIGINT) AS seq,
+         faculty, semester, campus FROM silver_students
+  UNION ALL
+  SELECT student_id, 1, changed_at, change_seq, faculty, semester, campus FROM changes),
+hist_state AS (
+  SELECT student_id, kind, t, seq,
+         last_value(faculty IGNORE NULLS) OVER w AS faculty,
+         last_value(semester IGNORE NULLS) OVER w AS semester,
+         last_value(campus IGNORE NULLS) OVER w AS campus
+  FROM hist_rows
+  WINDOW w AS (PARTITION BY student_id ORDER BY kind, t, seq NULLS FIRST
+               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
+hist_steps AS (
+  SELECT * FROM hist_state
+  QUALIFY row_number() OVER (PARTITION BY student_id, kind, t ORDER BY seq DESC NULLS LAST) = 1),
+hist_kept AS (
+  SELECT * FROM (
+    SELECT *, kind = 0
+              OR faculty IS DISTINCT FROM lag(faculty) OVER s
+              OR semester IS DISTINCT FROM lag(semester) OVER s
+              OR campus IS DISTINCT FROM lag(campus) OVER s AS keep
+    FROM hist_steps WINDOW s AS (PARTITION BY student_id ORDER BY kind, t)) WHERE keep),
+history AS (
+  SELECT k.student_id, row_number() OVER v AS version, n.student_name, k.faculty, k.semester, k.campus,
+         k.t AS valid_from, coalesce(lead(k.t) OVER v, TIMESTAMP '9999-12-31 00:00:00') AS valid_to,
+         lead(k.t) OVER v IS NULL AS is_current
+  FROM hist_kept k JOIN silver_students n ON k.student_id = n.student_id
+  WINDOW v AS (PARTITION BY k.student_id ORDER BY k.kind, k.t))
+"""
+
+STUDENT_HISTORY_SQL = _HISTORY_CTES + "SELECT * FROM history"
+
+STUDENT_AS_OF_SQL = _HISTORY_CTES + """
+SELECT student_id, version, student_name, faculty, semester, campus FROM history
+WHERE valid_from <= TIMESTAMP '2026-07-22 12:00:00' AND TIMESTAMP '2026-07-22 12:00:00' < valid_to"""
+
+ATTEMPTS_STUDENT_POINT_IN_TIME_SQL = _HISTORY_CTES + """
+SELECT a.attempt_id, a.student_id, a.attempted_at, h.version, h.faculty AS student_faculty,
+       h.semester AS student_semester, h.campus AS student_campus
+FROM silver_attempts a LEFT JOIN history h
+  ON a.student_id = h.student_id AND h.valid_from <= a.attempted_at AND a.attempted_at < h.valid_to"""
+
+STUDENT_UPSERT_SQL = _HISTORY_CTES + """
+SELECT student_id, student_name, faculty, semester, campus FROM history WHERE is_current"""
