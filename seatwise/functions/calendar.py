@@ -65,8 +65,7 @@ def to_event_instant(ts: str | Column) -> Column:
 
 def from_event_instant(instant: str | Column) -> Column:
     """Inverse of to_event_instant: back to a timestamp_ntz wall clock."""
-    return F.timestampadd("MICROSECOND", F.unix_micros(_col(instant)),
-                          F.expr(_EPOCH_NTZ))
+    return F.timestamp_add("MICROSECOND", F.unix_micros(_col(instant)), F.expr(_EPOCH_NTZ))
 
 
 def _sql(c: str | Column) -> str:
