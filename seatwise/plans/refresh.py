@@ -304,3 +304,20 @@ def attempts_incremental_merge(spark: SparkSession, raw_root: str,
 
 def attempts_incremental_merge_job(spark: SparkSession, raw_root: str) -> DataFrame:
     return attempts_incremental_merge(spark, raw_root)
+
+
+# ---------------------------------------------------------------- synthetic load
+
+def synthetic_bronze_tables_job(spark: SparkSession, raw_root: str, scale: float = 1.0) -> DataFrame:
+    """Generate raw tables shaped like a registration week over the given
+    catalogue, sized `scale` times the given raw tables, and land them in the
+    lake (`synthetic` snapshot); returns the generated attempts."""
+    from seatwise.sources.synthetic import synthetic_bronze_tables
+
+    courses = read_raw(spark, raw_root, "courses")
+    n_attempts = max(1, int(read_raw(spark, raw_root, "attempts").count() * scale))
+    n_students = max(1, int(read_raw(spark, raw_root, "students").select("student_id").distinct().count() * scale))
+    lake = _lake(spark, raw_root, None)
+    tables = synthetic_bronze_tables(spark, courses, n_attempts, n_students)
+    snap = lake.publish("synthetic", tables, {"n_attempts": n_attempts, "n_students": n_students})
+    return lake.read("synthetic", "attempts", snap)
