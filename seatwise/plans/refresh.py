@@ -35,8 +35,14 @@ def _lake(spark: SparkSession, raw_root: str, lake_root: str | None) -> Lake:
     return Lake(spark, lake_root or default_lake_root(spark, raw_root))
 
 
-def _count(df: DataFrame) -> int:
-    return df.count()
+def table_counts(tables: dict[str, DataFrame], names) -> list[tuple[str, int]]:
+    """Row counts of several stored tables in one job."""
+    parts = [tables[n].agg(F.count(F.lit(1)).alias("rows")).select(F.lit(n).alias("t"), "rows") for n in names]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    found = {r.t: r.rows for r in out.collect()}
+    return [(n, found[n]) for n in names]
 
 
 # ---------------------------------------------------------------- Silver
@@ -62,8 +68,11 @@ def silver_refresh(spark: SparkSession, raw_root: str, lake_root: str | None = N
         w.write("attempts_quarantine", rejected_attempts(classified))
     finally:
         classified.unpersist()
-    w.write("quality_report", quality_report(raw, silver))
-    counts = [(n, _count(raw[n]), _count(silver[n])) for n in SILVER_TABLES]
+    report = w.write("quality_report", quality_report(raw, silver))
+    # The report already holds both row counts of every table.
+    found = {(r.table_name, r.metric): int(r.num_value) for r in
+             report.where(F.col("section") == "row_counts").collect()}
+    counts = [(n, found[(n, "bronze_rows")], found[(n, "silver_rows")]) for n in SILVER_TABLES]
     snap = w.commit({"raw_root": raw_root, "counts": counts})
     df = spark.createDataFrame(counts, "table_name string, bronze_rows bigint, silver_rows bigint")
     return snap, df
@@ -95,7 +104,7 @@ def gold_refresh(spark: SparkSession, lake: Lake, silver_snapshot: Snapshot | No
     s = silver_tables(lake, snap)
     w = lake.begin(GOLD)
     star = write_star(w, s["attempts"], s["students"], s["courses"])
-    counts = [(n, _count(star[n])) for n in GOLD_TABLES]
+    counts = table_counts(star, GOLD_TABLES)
     gsnap = w.commit({"silver_snapshot": snap.snapshot if snap else None, "counts": counts})
     return gsnap, spark.createDataFrame(counts, "table_name string, rows bigint")
 
