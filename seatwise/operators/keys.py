@@ -35,6 +35,8 @@ def surrogate_keys(df: DataFrame, keys: Sequence[str], name: str,
         "_bucket", F.coalesce(F.sum("_n").over(prefix), F.lit(0)).alias("_offset"))
     if start:
         offsets = offsets.select("_bucket", (F.col("_offset") + F.lit(start)).alias("_offset"))
-    out = numbered.join(F.broadcast(offsets), "_bucket")
+    # Every bucket has an offset; a left join keeps both branches identical up
+    # to the shuffle, so Spark reuses one exchange instead of recomputing.
+    out = numbered.join(F.broadcast(offsets), "_bucket", "left")
     return out.withColumn(name, (F.col("_offset") + F.col("_rn")).cast("long")) \
         .drop("_bucket", "_rn", "_offset")

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from seatwise.functions import cents_sum, half_up_ratio, mean_from_parts, mean_exact, pct_half_up
-from seatwise.operators.metrics import top_k, total_over
+from seatwise.operators.metrics import sort_small, top_k, total_over
 from seatwise.plans.gold import star_from_raw
 from seatwise.plans.silver import SilverInputs
 from seatwise.plans.silver import SILVER_SQL_CTES, cents_sql, mean2_sql, mean_sql, pct2_sql
@@ -98,18 +98,19 @@ def hourly_latency_silver(attempts: DataFrame) -> DataFrame:
     """Attempts and unrounded mean latency by hour of day, straight from Silver."""
     return (attempts.groupBy(F.hour("attempted_at").cast("int").alias("hour"))
             .agg(F.count("attempt_id").alias("attempts"), mean_exact("latency_ms").alias("mean_latency_ms"))
-            .where(F.col("hour").isNotNull()).orderBy("hour"))
+            .where(F.col("hour").isNotNull()).transform(lambda d: sort_small(d, "hour")))
 
 
 def hourly_latency_gold(fact: DataFrame, dim_time: DataFrame) -> DataFrame:
-    """The same hourly figures from the star: fact joined to the time dimension."""
-    parts = fact.groupBy("time_sk").agg(F.count(F.lit(1)).alias("n"),
-                                        cents_sum("duration_ms").alias("c"),
-                                        F.count("duration_ms").alias("m"))
-    g = parts.join(dim_time.select("time_sk", "hour"), "time_sk").groupBy("hour").agg(
-        F.sum("n").cast("long").alias("attempts"), F.sum("c").alias("c"), F.sum("m").alias("m"))
-    return g.select("hour", "attempts", mean_from_parts(F.col("c"), F.col("m")).alias("mean_latency_ms")) \
-        .orderBy("hour")
+    """The same hourly figures from the star: fact joined to the time dimension.
+
+    Timestamps are nearly unique, so pre-aggregating by time_sk would shrink
+    nothing; the join feeds the hourly partial aggregation directly."""
+    j = fact.select("time_sk", "duration_ms").join(dim_time.select("time_sk", "hour"), "time_sk")
+    g = j.groupBy("hour").agg(F.count(F.lit(1)).alias("attempts"), cents_sum("duration_ms").alias("c"),
+                              F.count("duration_ms").alias("m"))
+    return sort_small(g.select("hour", "attempts", mean_from_parts(F.col("c"), F.col("m")).alias("mean_latency_ms")),
+                      "hour")
 
 
 def hourly_latency_agreement(silver: DataFrame, gold: DataFrame, rel_tol: float = 1e-9) -> DataFrame:
@@ -125,8 +126,8 @@ def hourly_latency_agreement(silver: DataFrame, gold: DataFrame, rel_tol: float
         (diff <= F.lit(rel_tol) * scale)
     agree = F.coalesce(F.col("silver_attempts").isNotNull() & F.col("gold_attempts").isNotNull()
                        & (F.col("silver_attempts") == F.col("gold_attempts")) & means_ok, F.lit(False))
-    return j.select("hour", "silver_attempts", "gold_attempts", "silver_mean_ms", "gold_mean_ms",
-                    agree.alias("agree")).orderBy("hour")
+    return sort_small(j.select("hour", "silver_attempts", "gold_attempts", "silver_mean_ms", "gold_mean_ms",
+                               agree.alias("agree")), "hour")
 
 
 def run_report(name: str, star: dict[str, DataFrame]) -> DataFrame:
