@@ -1,9 +1,9 @@
 """Change-feed operators: versioned history, as-of lookup, point-in-time
 attach and last-writer-wins merge.
 
-All of them avoid pairwise range joins.  The point-in-time attach unions
-events with version starts and carries the latest version forward with a
-window, so work is linear in rows; the merge is a per-key aggregate of
+None of them forms all pairs within a key.  The point-in-time attach is a
+bucketed range join (each event meets only the versions of its time bucket);
+the merge is a per-key aggregate of
 (stamp, value) maxima, which is idempotent, order-independent and combines
 map-side, so replaying or splitting the feed changes nothing.
 """
@@ -60,24 +60,36 @@ def as_of(versions: DataFrame, moment: dt.datetime) -> DataFrame:
     return versions.where((F.col("valid_from") <= m) & (m < F.col("valid_to")))
 
 
+def _bucket(day: Column, bucket_days: int) -> Column:
+    return F.floor(F.datediff(day, F.lit(dt.date(1970, 1, 1))) / F.lit(bucket_days)).cast("long")
+
+
 def attach_as_of(events: DataFrame, versions: DataFrame, key: str, event_time: str,
-                 carry: Sequence[str]) -> DataFrame:
+                 carry: Sequence[str], bucket_days: int = 7) -> DataFrame:
     """Attach to each event the `carry` columns of the version of its key that
     was valid at the event time (NULL when none was).
 
-    Versions and events are unioned and sorted per key by time, version
-    starts before events at the same instant; each event takes the latest
-    version start seen so far.  Version intervals of one key are contiguous,
-    so the latest start is the valid version."""
-    ev_cols = [c for c in events.columns]
-    v = versions.select(F.col(key).alias("_k"), F.col("valid_from").alias("_t"), F.lit(0).alias("_kind"),
-                        F.struct(*carry).alias("_v"),
-                        *[F.lit(None).cast(events.schema[c].dataType).alias(c) for c in ev_cols])
-    e = events.select(F.col(key).alias("_k"), F.col(event_time).alias("_t"), F.lit(1).alias("_kind"),
-                      F.lit(None).cast(v.schema["_v"].dataType).alias("_v"), *ev_cols)
-    w = Window.partitionBy("_k").orderBy("_t", "_kind").rowsBetween(Window.unboundedPreceding, 0)
-    u = v.unionByName(e).withColumn("_cur", F.last("_v", ignorenulls=True).over(w))
-    return u.where(F.col("_kind") == 1).select(*ev_cols, *[F.col(f"_cur.{c}").alias(c) for c in carry])
+    A bucketed range join: every version is replicated into the time buckets
+    (`bucket_days` wide) it overlaps within the span of the events; events
+    and versions are equi-joined on (key, bucket) and filtered by
+    valid_from <= time < valid_to.  Versions of a key do not overlap, so an
+    event matches at most one.  A key with many events is spread over its
+    buckets, and adaptive skew handling splits a hot (key, bucket) further:
+    no key is ever held whole in one task and no all-pairs product is formed."""
+    span = events.agg(F.min(F.to_date(event_time)).alias("lo"), F.max(F.to_date(event_time)).alias("hi")).first()
+    if span["lo"] is None:
+        return events.select("*", *[F.lit(None).cast(versions.schema[c].dataType).alias(c) for c in carry])
+    lo, hi = F.lit(span["lo"]), F.lit(span["hi"])
+    ev = events.withColumn("_b", _bucket(F.to_date(event_time), bucket_days))
+    first_b = _bucket(F.greatest(F.to_date("_vf"), lo), bucket_days)
+    last_b = _bucket(F.least(F.to_date("_vt"), hi), bucket_days)
+    v = (versions.select(F.col(key).alias("_k"), F.col("valid_from").alias("_vf"),
+                         F.col("valid_to").alias("_vt"), *carry)
+         .where(first_b <= last_b)
+         .withColumn("_vb", F.explode(F.sequence(first_b, last_b))))
+    on = ((F.col(key) == F.col("_k")) & (F.col("_b") == F.col("_vb"))
+          & (F.col("_vf") <= F.col(event_time)) & (F.col(event_time) < F.col("_vt")))
+    return ev.join(v, on, "left").select(*events.columns, *carry)
 
 
 def stamped(df: DataFrame, key: str, attrs: Sequence[str], stamp: Column) -> DataFrame:

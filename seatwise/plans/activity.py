@@ -112,21 +112,43 @@ def retry_chains(attempts: DataFrame) -> DataFrame:
 
 def attempt_bursts(attempts: DataFrame, gap: dt.timedelta = dt.timedelta(minutes=10)) -> DataFrame:
     """Split each student's attempts into bursts wherever two consecutive
-    attempts are more than `gap` apart (equal times never split)."""
+    attempts are more than `gap` apart (equal times never split).
+
+    Skew-safe two-phase sessionization.  Phase 1 splits every student's
+    timeline into blocks `gap` wide and finds bursts inside each
+    (student, block), so a very active student is spread over many tasks.
+    A burst can only continue across the edge into the next block, so phase 2
+    looks at the first and last burst of each block only -- at most two rows
+    per active block and student, however many attempts there are -- and
+    chains a block's first burst to the previous block's last one when they
+    are at most `gap` apart."""
     gap_us = int(gap / dt.timedelta(microseconds=1))
-    w = Window.partitionBy("student_id").orderBy("attempted_at")
-    t = epoch_micros("attempted_at")
-    starts = attempts.select("student_id", "course_code", "outcome", "attempted_at", t.alias("_t")) \
-        .withColumn("_new", F.coalesce((F.col("_t") - F.lag("_t").over(w)) > F.lit(gap_us), F.lit(True)))
-    bursts = starts.withColumn("_burst", F.sum(F.col("_new").cast("int")).over(
-        w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    per_course = bursts.groupBy("student_id", "_burst", "course_code").agg(
+    rows = attempts.select("student_id", "course_code", "outcome", "attempted_at",
+                           epoch_micros("attempted_at").alias("_t")) \
+        .withColumn("_blk", F.floor(F.col("_t") / F.lit(gap_us)))
+    w = Window.partitionBy("student_id", "_blk").orderBy("_t")
+    rows = rows.withColumn("_new", F.coalesce((F.col("_t") - F.lag("_t").over(w)) > F.lit(gap_us), F.lit(True))) \
+        .withColumn("_lb", F.sum(F.col("_new").cast("int")).over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    local_keys = ["student_id", "_blk", "_lb"]
+    per_course = rows.groupBy(*local_keys, "course_code").agg(
         F.count(F.lit(1)).alias("n"), F.count_if(_is(SUCCESS)).alias("s"),
         F.min("attempted_at").alias("a"), F.max("attempted_at").alias("b"))
-    return per_course.groupBy("student_id", "_burst").agg(
+    local = rows.groupBy(*local_keys).agg(F.min("_t").alias("_start"), F.max("_t").alias("_end"))
+    local = local.withColumn("_last", F.max("_lb").over(Window.partitionBy("student_id", "_blk")))
+    edges = local.where((F.col("_lb") == 1) | (F.col("_lb") == F.col("_last")))
+    ew = Window.partitionBy("student_id").orderBy("_blk", "_lb")
+    joined = (F.col("_lb") == 1) & ((F.col("_start") - F.lag("_end").over(ew)) <= F.lit(gap_us))
+    edges = edges.withColumn("_joined", F.coalesce(joined, F.lit(False))).withColumn(
+        "_root", F.last(F.when(~F.col("_joined"), F.col("_start")), ignorenulls=True)
+        .over(ew.rowsBetween(Window.unboundedPreceding, 0)))
+    roots = local.join(edges.select(*local_keys, "_root"), local_keys, "left") \
+        .select(*local_keys, F.coalesce("_root", "_start").alias("_root"))
+    bursts = per_course.join(roots, local_keys).groupBy("student_id", "_root", "course_code").agg(
+        F.sum("n").alias("n"), F.sum("s").alias("s"), F.min("a").alias("a"), F.max("b").alias("b"))
+    return bursts.groupBy("student_id", "_root").agg(
         F.min("a").alias("burst_start"), F.max("b").alias("burst_end"),
         F.sum("n").cast("long").alias("attempts"), F.count("course_code").alias("distinct_courses"),
-        F.sum("s").cast("long").alias("successes")).drop("_burst")
+        F.sum("s").cast("long").alias("successes")).drop("_root")
 
 
 # ---------------------------------------------------------------- latency

@@ -48,7 +48,7 @@ def student_as_of(history: DataFrame, moment: dt.datetime = DEFAULT_AS_OF) -> Da
 def attempts_student_point_in_time(attempts: DataFrame, history: DataFrame) -> DataFrame:
     """Each clean attempt with the student's attributes valid when it happened."""
     ev = attempts.select("attempt_id", "student_id", "attempted_at")
-    hist = history.select("student_id", "valid_from", "version",
+    hist = history.select("student_id", "valid_from", "valid_to", "version",
                           F.col("faculty").alias("student_faculty"),
                           F.col("semester").alias("student_semester"),
                           F.col("campus").alias("student_campus"))
