@@ -87,7 +87,7 @@ def timeout_risk(attempts: DataFrame, students: DataFrame, courses: DataFrame,
               LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.001)]
     model = Pipeline(stages=stages).fit(enrich(train))
     if model_path:
-        model.write().overwrite().save(model_path)
+        model.write().save(model_path)
     scored = model.transform(enrich(score))
     return scored.select("attempt_id", vector_to_array("probability")[1].alias("timeout_probability"))
 

@@ -18,40 +18,46 @@ REPORT_SCHEMA = ("section string, table_name string, column_name string, metric
                  "num_value double, ts_value timestamp_ntz")
 
 
-def _rows(df: DataFrame, section: str, table: str, column, metric, num=None, ts=None) -> DataFrame:
-    return df.select(
-        F.lit(section).alias("section"), F.lit(table).alias("table_name"),
-        (column if column is not None else F.lit(None)).cast("string").alias("column_name"),
-        metric.cast("string").alias("metric"),
-        (num if num is not None else F.lit(None)).cast("double").alias("num_value"),
-        (ts if ts is not None else F.lit(None)).cast("timestamp_ntz").alias("ts_value"))
+def _stack_rows(one: DataFrame, rows: list[tuple]) -> DataFrame:
+    """Unpivot a one-row aggregate into report rows; each entry of `rows` is
+    (section, table, column, metric, num_col, ts_col) with column names of
+    `one` (or None)."""
+    structs = [F.struct(F.lit(sec).alias("section"), F.lit(tab).alias("table_name"),
+                        F.lit(col).cast("string").alias("column_name"), F.lit(met).alias("metric"),
+                        (F.col(num) if num else F.lit(None)).cast("double").alias("num_value"),
+                        (F.col(ts) if ts else F.lit(None)).cast("timestamp_ntz").alias("ts_value"))
+               for sec, tab, col, met, num, ts in rows]
+    return one.select(F.inline(F.array(*structs)))
 
 
 def quality_report(bronze: dict[str, DataFrame], silver: dict[str, DataFrame]) -> DataFrame:
     """Row counts before and after cleaning, NULLs per Silver column, outcome
-    counts, latency summary and time range of clean attempts.  Descriptive only."""
+    counts, latency summary and time range of clean attempts.  Descriptive only.
+
+    Each Silver table is scanned once for all of its single-row figures (one
+    aggregate computing every null count, and for attempts the latency and
+    time figures too) and attempts once more for the outcome counts."""
     parts = []
     for name in ("students", "courses", "attempts"):
-        counts = bronze[name].agg(F.count(F.lit(1)).alias("n"))
-        parts.append(_rows(counts, "row_counts", name, None, F.lit("bronze_rows"), F.col("n")))
-        counts = silver[name].agg(F.count(F.lit(1)).alias("n"))
-        parts.append(_rows(counts, "row_counts", name, None, F.lit("silver_rows"), F.col("n")))
-    for name in ("students", "courses", "attempts"):
-        prof = null_profile(silver[name], name)
-        parts.append(_rows(prof, "nulls", name, F.col("column_name"), F.lit("null_count"),
-                           F.col("null_count")))
-    att = silver["attempts"]
-    outc = att.groupBy("outcome").agg(F.count(F.lit(1)).alias("n"))
-    parts.append(_rows(outc, "outcomes", "attempts", F.lit("outcome"), F.col("outcome"), F.col("n")))
-    lat = att.agg(F.round(F.min("latency_ms"), 2).alias("min"), mean_half_up("latency_ms").alias("mean"),
-                  F.round(F.max("latency_ms"), 2).alias("max"))
-    lat = lat.select(F.inline(F.array(*[F.struct(F.lit(m).alias("m"), F.col(m).alias("v"))
-                                        for m in ("min", "mean", "max")])))
-    parts.append(_rows(lat, "latency", "attempts", F.lit("latency_ms"), F.col("m"), F.col("v")))
-    tr = att.agg(F.min("attempted_at").alias("min"), F.max("attempted_at").alias("max"))
-    tr = tr.select(F.inline(F.array(*[F.struct(F.lit(m).alias("m"), F.col(m).alias("v"))
-                                      for m in ("min", "max")])))
-    parts.append(_rows(tr, "time_range", "attempts", F.lit("attempted_at"), F.col("m"), ts=F.col("v")))
+        n = bronze[name].agg(F.count(F.lit(1)).alias("n"))
+        parts.append(_stack_rows(n, [("row_counts", name, None, "bronze_rows", "n", None)]))
+        df = silver[name]
+        aggs = [F.count(F.lit(1)).alias("_rows")]
+        aggs += [F.count_if(F.col(c).isNull()).alias(f"_null_{c}") for c in df.columns]
+        rows = [("row_counts", name, None, "silver_rows", "_rows", None)]
+        rows += [("nulls", name, c, "null_count", f"_null_{c}", None) for c in df.columns]
+        if name == "attempts":
+            aggs += [F.round(F.min("latency_ms"), 2).alias("_lat_min"), mean_half_up("latency_ms").alias("_lat_mean"),
+                     F.round(F.max("latency_ms"), 2).alias("_lat_max"),
+                     F.min("attempted_at").alias("_t_min"), F.max("attempted_at").alias("_t_max")]
+            rows += [("latency", name, "latency_ms", m, f"_lat_{m}", None) for m in ("min", "mean", "max")]
+            rows += [("time_range", name, "attempted_at", m, None, f"_t_{m}") for m in ("min", "max")]
+        parts.append(_stack_rows(df.agg(*aggs), rows))
+    outc = silver["attempts"].groupBy("outcome").agg(F.count(F.lit(1)).alias("n"))
+    parts.append(outc.select(F.lit("outcomes").alias("section"), F.lit("attempts").alias("table_name"),
+                             F.lit("outcome").alias("column_name"), F.col("outcome").alias("metric"),
+                             F.col("n").cast("double").alias("num_value"),
+                             F.lit(None).cast("timestamp_ntz").alias("ts_value")))
     return union_all(parts)
 
 

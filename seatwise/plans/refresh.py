@@ -27,7 +27,7 @@ from seatwise.sources.export import export_csv
 from seatwise.sources.lake import Lake, Snapshot, default_lake_root
 from seatwise.sources.raw import read_raw, require_valid_schemas
 
-SILVER, GOLD = "silver", "gold"
+SILVER, GOLD, EXPORTS = "silver", "gold", "exports"
 RAW_FOR_SILVER = ("attempts", "students", "courses")
 
 
@@ -206,20 +206,36 @@ def fact_attempts_job(spark, raw_root):
 
 # ---------------------------------------------------------------- report export
 
-def report_csv_export(spark: SparkSession, lake: Lake, out_dir: str,
-                      gold_snapshot: Snapshot | None = None) -> DataFrame:
+def report_csv_export(spark: SparkSession, lake: Lake, gold_snapshot: Snapshot | None = None) -> tuple[Snapshot, DataFrame]:
     """Run the five operational reports over one Gold build and export each as
-    a CSV file with a header; returns (report, rows_written)."""
+    a CSV file with a header, rows in report order.
+
+    The exports are published together as a new `exports` snapshot, which
+    replaces the previous exports for readers (see export_path); returns the
+    snapshot and (report, rows_written)."""
     star = star_tables(lake, gold_snapshot)
-    rows = [(name, export_csv(run_report(name, star), f"{out_dir.rstrip('/')}/{name}")) for name in REPORTS]
-    return spark.createDataFrame(rows, "report string, rows_written bigint")
+    w = lake.begin(EXPORTS)
+    rows = []
+    for name in REPORTS:
+        rows.append((name, export_csv(run_report(name, star), lake.table_path(EXPORTS, w.snapshot, name))))
+        w.tables.append(name)
+    snap = w.commit({"gold_snapshot": gold_snapshot.snapshot if gold_snapshot else None})
+    return snap, spark.createDataFrame(rows, "report string, rows_written bigint")
+
+
+def export_path(lake: Lake, report: str) -> str:
+    """Folder of the newest published CSV export of a report."""
+    snap = lake.latest(EXPORTS, (report,))
+    if snap is None:
+        raise FileNotFoundError(f"no published export of {report!r} under {lake.root}")
+    return lake.table_path(EXPORTS, snap.snapshot, report)
 
 
 def report_csv_export_job(spark: SparkSession, raw_root: str) -> DataFrame:
     lake = _lake(spark, raw_root, None)
     ssnap, _ = silver_refresh(spark, raw_root, lake.root)
     gsnap, _ = gold_refresh(spark, lake, ssnap)
-    return report_csv_export(spark, lake, f"{lake.root}/exports", gsnap)
+    return report_csv_export(spark, lake, gsnap)[1]
 
 
 # ---------------------------------------------------------------- incremental

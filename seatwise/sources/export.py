@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame
 
 def export_csv(df: DataFrame, path: str) -> int:
     """Write a report as one UTF-8 CSV file with a header, rows in the report's
-    order, replacing an earlier export at `path`; returns the data lines written.
+    order, into the new folder `path`; returns the data lines written.
 
     Reports are aggregates of bounded size (top-k lists, one row per campus or
     outcome), so they are written from a single partition to keep one file in
     result order."""
-    df.coalesce(1).write.mode("overwrite").option("header", True) \
+    df.coalesce(1).write.mode("errorifexists").option("header", True) \
         .option("encoding", "UTF-8").csv(path)
     return df.sparkSession.read.option("header", True).csv(path).count()
 

@@ -91,12 +91,13 @@ def test_report_export_writes_headed_csv_in_order(spark, tmp_path):
     lake = Lake(spark, str(tmp_path / "lake"))
     ssnap, _ = refresh.silver_refresh(spark, root, lake.root)
     gsnap, _ = refresh.gold_refresh(spark, lake, ssnap)
-    out = str(tmp_path / "exports")
-    counts = {r.report: r.rows_written for r in refresh.report_csv_export(spark, lake, out, gsnap).collect()}
+    _, counts = refresh.report_csv_export(spark, lake, gsnap)
+    counts = {r.report: r.rows_written for r in counts.collect()}
     assert counts["peak_hours"] == 10 and counts["course_contention"] == 10
-    files = [f for f in os.listdir(f"{out}/course_contention") if f.endswith(".csv")]
+    out = refresh.export_path(lake, "course_contention").removeprefix("file:")
+    files = [f for f in os.listdir(out) if f.endswith(".csv")]
     assert len(files) == 1
-    lines = open(f"{out}/course_contention/{files[0]}", encoding="utf-8").read().splitlines()
+    lines = open(f"{out}/{files[0]}", encoding="utf-8").read().splitlines()
     assert lines[0].startswith("course_code,course_name,faculty,attempts")
     attempts = [int(line.rsplit(",", 5)[1]) for line in lines[1:]]
     assert attempts == sorted(attempts, reverse=True)
