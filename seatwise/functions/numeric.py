@@ -59,3 +59,12 @@ def mean_exact(c: str | Column) -> Column:
 def mean_from_parts(cents: Column, n: Column) -> Column:
     """Unrounded mean from pre-aggregated hundredths and counts."""
     return F.when(n > 0, cents.cast("double") / (n * F.lit(100.0)))
+
+
+def round_measure(c: str | Column, places: int = 2, floor: float | None = None) -> Column:
+    """Round half up to `places`, then raise values below `floor` to it; NULL
+    stays NULL (greatest() would otherwise skip it)."""
+    r = F.round(_col(c), places)
+    if floor is None:
+        return r
+    return F.when(r.isNotNull(), F.greatest(r, F.lit(float(floor))))

@@ -26,3 +26,26 @@ def is_unparsable_decimal(c: str | Column) -> Column:
 def to_flag(c: str | Column) -> Column:
     """Boolean flag where a missing value means false."""
     return F.coalesce(_col(c).cast("boolean"), F.lit(False))
+
+
+def to_integer(c: str | Column, strict: bool = True) -> Column:
+    """Whole number from text or a number (fractions truncate toward zero).
+    Non-strict: malformed or missing input gives NULL.  Strict: it stops the
+    job with an error instead."""
+    v = trim_unicode(c).try_cast("double")
+    out = F.when(~F.isnan(v), v).try_cast("long")
+    if not strict:
+        return out
+    message = F.concat(F.lit("not an integer: "), F.coalesce(_col(c).cast("string"), F.lit("NULL")))
+    return F.when(out.isNull(), F.raise_error(message).cast("long")).otherwise(out)
+
+
+def to_event_time(c: str | Column, strict: bool = True) -> Column:
+    """Zone-less timestamp from text; NULL stays NULL.  A malformed non-null
+    value becomes NULL, or stops the job when strict."""
+    t = trim_unicode(c)
+    out = t.try_cast("timestamp_ntz")
+    if not strict:
+        return out
+    return F.when(t.isNotNull() & out.isNull(),
+                  F.raise_error(F.concat(F.lit("not a timestamp: "), t)).cast("timestamp_ntz")).otherwise(out)

@@ -27,3 +27,9 @@ def trim_unicode(c: str | Column) -> Column:
 def is_blank(c: str | Column) -> Column:
     """True when a non-null string is empty after trimming."""
     return trim_unicode(c) == F.lit("")
+
+
+def format_code(number: str | Column, prefix: str, width: int = 3) -> Column:
+    """Prefix plus a zero-padded number ("CUR" and 7 give "CUR007"); numbers
+    wider than `width` keep all their digits."""
+    return F.concat(F.lit(prefix), F.format_string(f"%0{width}d", _col(number).cast("long")))

@@ -122,3 +122,9 @@ def star_from_raw(spark, raw_root: str) -> dict[str, DataFrame]:
     s = SilverInputs(spark, raw_root)
     return {"attempts": s.attempts, "students": s.students, "courses": s.courses,
             **build_star(s.attempts, s.students, s.courses)}
+
+
+def register_views(spark, tables: dict[str, DataFrame]) -> None:
+    """Expose tables to Spark SQL under their names, replacing earlier views."""
+    for name, df in tables.items():
+        df.createOrReplaceTempView(name)

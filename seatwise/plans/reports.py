@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from seatwise.functions import cents_sum, half_up_ratio, mean_from_parts, mean_exact, pct_half_up
 from seatwise.operators.metrics import sort_small, top_k, total_over
-from seatwise.plans.gold import star_from_raw
+from seatwise.plans.gold import register_views, star_from_raw
 from seatwise.plans.silver import SilverInputs
 from seatwise.plans.silver import SILVER_SQL_CTES, cents_sql, mean2_sql, mean_sql, pct2_sql
 
@@ -141,8 +141,24 @@ def run_report(name: str, star: dict[str, DataFrame]) -> DataFrame:
     }[name]()
 
 
+# The peak-hours report as Spark SQL over the Gold tables registered as views.
+PEAK_HOURS_QUERY = """
+SELECT to_date(t.event_time) AS attempt_date, t.hour, count(*) AS attempts,
+       count_if(f.is_success) AS successes, count_if(f.is_rejected) AS rejections,
+       count_if(f.had_retry) AS retries, count_if(f.had_timeout) AS timeouts
+FROM fact_attempts f JOIN dim_time t ON f.time_sk = t.time_sk
+GROUP BY to_date(t.event_time), t.hour
+ORDER BY attempts DESC, attempt_date, hour
+LIMIT 10
+"""
+
+
 def peak_hours_job(spark: SparkSession, raw_root: str) -> DataFrame:
-    return run_report("peak_hours", star_from_raw(spark, raw_root))
+    """Register the Gold tables for SQL and run the peak-hours report on them."""
+    star = star_from_raw(spark, raw_root)
+    register_views(spark, {n: star[n] for n in ("fact_attempts", "dim_time", "dim_student", "dim_course",
+                                                "dim_campus", "dim_outcome")})
+    return spark.sql(PEAK_HOURS_QUERY)
 
 
 def course_contention_job(spark: SparkSession, raw_root: str) -> DataFrame:

@@ -23,7 +23,7 @@ import math
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from seatwise.functions import trim_unicode
+from seatwise.functions import format_code, trim_unicode
 from seatwise.operators.keys import surrogate_keys
 
 # Home campuses and their shares of students; attempts are served uniformly.
@@ -91,6 +91,24 @@ def generate_students(spark: SparkSession, n: int, seed: int = 42,
     return base.withColumn("_c", F.explode(copies)).drop("_c")
 
 
+def generate_courses(spark: SparkSession, n: int, hot_codes: list[str], seed: int = 42,
+                     loaded_at: dt.datetime = dt.datetime(2026, 6, 1, 3, 0, 0)) -> DataFrame:
+    """A catalogue of n courses with ids 1..n: the first courses carry the
+    given hot codes and 40 seats; the others get "CUR" plus their zero-based
+    index padded to three digits and 20..60 seats.  Faculties are uniform."""
+    cid = F.col("course_id")
+    idx = cid - 1
+    hot = F.array(*[F.lit(c) for c in hot_codes]) if hot_codes else None
+    is_hot = idx < F.lit(len(hot_codes))
+    code = (F.when(is_hot, F.element_at(hot, (idx + 1).cast("int"))).otherwise(format_code(idx, "CUR", 3))
+            if hot_codes else format_code(idx, "CUR", 3))
+    seats = F.when(is_hot, F.lit(40)).otherwise(F.floor(draw(seed, "seats", cid) * 41) + 20).cast("long")
+    return spark.range(1, n + 1).withColumnRenamed("id", "course_id").select(
+        "course_id", code.alias("course_code"), F.concat(F.lit("Course "), code).alias("course_name"),
+        pick(draw(seed, "cfaculty", cid), FACULTIES).alias("faculty"), seats.alias("capacity"),
+        F.timestamp_add("MINUTE", idx, F.lit(loaded_at).cast("timestamp_ntz")).alias("loaded_at"))
+
+
 def generate_attempts(spark: SparkSession, n: int, n_students: int, courses: DataFrame,
                       hot: int = 5, hot_share: float = 0.45, seed: int = 42,
                       start: dt.datetime = WEEK_START, end: dt.datetime = WEEK_END) -> DataFrame:
