@@ -112,3 +112,14 @@ def read_kpi_summary(spark: SparkSession, path: str | None) -> DataFrame:
         .alias("mean_latency_ms"),
         F.coalesce(pct_half_up(F.col("successes"), F.col("attempts")), zero).alias("success_pct"),
         F.coalesce(pct_half_up(fails, F.col("attempts")), zero).alias("failure_pct"))
+
+
+def publish_timeout_alerts(spark: SparkSession, changelog_path: str, lake, min_attempts: int = 20,
+                           min_share: float = 0.15):
+    """Write the current alert set as the `alerts` table of a new lake
+    snapshot: one row per alerting (campus, window), so no alert repeats
+    however often its window was updated."""
+    alerts = read_timeout_alerts(spark, changelog_path, min_attempts, min_share)
+    snap = lake.publish("alerts", {"timeout_alerts": alerts},
+                        {"min_attempts": min_attempts, "min_share": min_share})
+    return lake.read("alerts", "timeout_alerts", snap)
