@@ -147,3 +147,51 @@ def silver_output_stream(spark: SparkSession, output_dir: str,
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", max_files_per_trigger)
     return silver_projection(r.parquet(output_dir)).dropDuplicates(["attempt_id"])
+
+
+# ---------------------------------------------------------------- state-store variant
+
+STATE_SCHEMA = T.StructType([T.StructField("emitted", T.BooleanType())])
+_STATEFUL_SCHEMA = T.StructType([f for f in OUTPUT_SCHEMA.fields if f.name != "batch_id"])
+_SORT_COLUMNS = ["received_at"] + [c for c in RAW_ATTEMPT_COLUMNS if c != "received_at"] + SOURCE_ID
+
+
+def _keep_first_in_state(key, batches, state):
+    """Per attempt: emit the earliest received valid copy once, ever; every
+    other copy is a duplicate.  State holds one flag per attempt."""
+    import pandas as pd
+
+    parts = list(batches)
+    pdf = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
+    emitted = state.exists and bool(state.get[0])
+    reason = pdf["reason"].where(pdf["reason"].notna(), None).tolist()
+    valid = [i for i, r in enumerate(reason) if r is None]
+    if valid:
+        ordered = pdf.iloc[valid].sort_values(_SORT_COLUMNS, kind="mergesort", na_position="last")
+        first = pdf.index.get_loc(ordered.index[0])
+        for i in valid:
+            reason[i] = "duplicate"
+        if not emitted:
+            reason[first] = None
+            state.update((True,))
+    status = [STATUS_SILVER if r is None else STATUS_QUARANTINE for r in reason]
+    yield pdf.assign(reason=reason, status=status)[[f.name for f in _STATEFUL_SCHEMA.fields]]
+
+
+def start_silver_stream_stateful(spark: SparkSession, landing_dir: str, output_dir: str, checkpoint: str,
+                                 available_now: bool = True, max_files_per_trigger: int = 1) -> StreamingQuery:
+    """The same cleaning with the emitted-attempt flags kept in the streaming
+    state store (one small row per attempt, RocksDB-backed on a cluster)
+    instead of probing earlier output: each micro-batch costs its own rows
+    only, however long the stream has run.  Rows go to an exactly-once file
+    sink partitioned by status; read it with read_silver_output as well."""
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    parsed = parse_landed(read_landed(spark, landing_dir, max_files_per_trigger))
+    out = parsed.groupBy("attempt_id").applyInPandasWithState(
+        _keep_first_in_state, _STATEFUL_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+    w = (out.withColumn("batch_id", F.lit(None).cast("long"))
+         .writeStream.format("parquet").outputMode("append").partitionBy("status")
+         .option("checkpointLocation", checkpoint).option("path", output_dir))
+    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
+    return w.start()
