@@ -313,9 +313,9 @@ def course_capacity_pressure(attempts: DataFrame, courses: DataFrame) -> DataFra
                  F.coalesce("attempts", zero).alias("attempts"),
                  F.coalesce("distinct_students", zero).alias("distinct_students"),
                  F.coalesce("successes", zero).alias("successes"))
-    per_seat = lambda c: F.when(F.col("capacity") != 0, F.col(c) / F.col("capacity").cast("double"))
-    return j.withColumn("attempts_per_seat", per_seat("attempts")) \
-        .withColumn("students_per_seat", per_seat("distinct_students"))
+    seats = F.col("capacity").cast("double")
+    return j.withColumn("attempts_per_seat", F.when(seats != 0, F.col("attempts") / seats)) \
+        .withColumn("students_per_seat", F.when(seats != 0, F.col("distinct_students") / seats))
 
 
 # ---------------------------------------------------------------- entry points

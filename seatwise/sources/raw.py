@@ -3,7 +3,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
+from pyspark.sql import DataFrame, SparkSession, types as T
 
 from seatwise.schemas import RAW_SCHEMAS, type_name
 
@@ -22,10 +22,6 @@ def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(RAW_SCHEMAS[name]).parquet(raw_path(root, name))
 
 
-def read_raw_tables(spark: SparkSession, root: str, *names: str) -> dict[str, DataFrame]:
-    return {n: read_raw(spark, root, n) for n in names}
-
-
 def schema_check_rows(name: str, declared: T.StructType, actual: T.StructType) -> list[tuple]:
     """One (table, column, expected, actual, status) row per declared or present column."""
     exp = {f.name: type_name(f.dataType) for f in declared.fields}
@@ -65,10 +61,3 @@ def require_valid_schemas(spark: SparkSession, root: str, names: tuple[str, ...]
     if bad:
         raise SchemaMismatch("raw schema check failed: " + "; ".join(
             f"{t}.{c}: {s} (declared {e}, found {a})" for t, c, e, a, s in bad))
-
-
-def with_row_order(df: DataFrame) -> DataFrame:
-    """Attach the file position of each row (`_file`, `_row_index`) from Parquet
-    metadata, for jobs where delivery order matters."""
-    return df.select("*", F.col("_metadata.file_path").alias("_file"),
-                     F.col("_metadata.row_index").alias("_row_index"))
