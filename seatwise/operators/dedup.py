@@ -8,11 +8,12 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 
 def _order_cols(df: DataFrame, order: Sequence[str | Column], keys: Sequence[str]) -> list[Column]:
-    """The requested order, then every other column as a tie-breaker, so that
-    the kept row never depends on partitioning or task timing."""
+    """The requested order, then a hash of the whole row as tie-breaker, so
+    that the kept row never depends on partitioning or task timing.  Rows
+    that tie on the order are identical copies in practice; one 64-bit
+    compare settles any other tie at a fraction of comparing every column."""
     cols = [F.col(o).asc_nulls_last() if isinstance(o, str) else o for o in order]
-    named = {o for o in order if isinstance(o, str)} | set(keys)
-    cols += [F.col(c).asc_nulls_last() for c in df.columns if c not in named]
+    cols.append(F.xxhash64(*[F.col(c) for c in df.columns]).asc())
     return cols
 
 

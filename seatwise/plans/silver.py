@@ -67,8 +67,7 @@ def classify_attempts(raw: DataFrame) -> DataFrame:
                .otherwise(missing))
     parsed = parsed.withColumn("_invalid", missing)
     ranked = rank_within_key(
-        parsed, [F.col("attempt_id"), F.col("_invalid").isNull().alias("_valid")],
-        ["received_at"] + RAW_ATTEMPT_COLUMNS, "_rank")
+        parsed, [F.col("attempt_id"), F.col("_invalid").isNull().alias("_valid")], ["received_at"], "_rank")
     reason = F.when(F.col("_invalid").isNotNull(), F.col("_invalid")) \
         .when(F.col("_rank") > 1, F.lit("duplicate"))
     return ranked.withColumn("reason", reason).drop("_rank", "_invalid")

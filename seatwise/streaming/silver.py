@@ -68,7 +68,7 @@ def _emitted_ids(spark: SparkSession, output_dir: str, batch_id: int) -> DataFra
 def clean_batch(parsed: DataFrame, emitted: DataFrame | None) -> DataFrame:
     """Classify one micro-batch of parsed rows: reason NULL for the row to emit."""
     valid = parsed.where(F.col("reason").isNull())
-    ranked = rank_within_key(valid, ["attempt_id"], ["received_at"] + RAW_ATTEMPT_COLUMNS + SOURCE_ID, "_rank")
+    ranked = rank_within_key(valid, ["attempt_id"], ["received_at"], "_rank")
     first = ranked.where(F.col("_rank") == 1).drop("_rank")
     later = ranked.where(F.col("_rank") > 1).drop("_rank").withColumn("reason", F.lit("duplicate"))
     if emitted is not None:
