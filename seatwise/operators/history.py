@@ -26,29 +26,71 @@ def versions_from_changes(base: DataFrame, changes: DataFrame, key: str, attrs:
     time form one step, and a step that changes no attribute adds no version.
 
     Returns key, version, attrs, valid_from, valid_to (next start or OPEN_END)
-    and is_current."""
+    and is_current.
+
+    Built to survive a key with a huge share of the feed: steps are plain
+    aggregates, and every running computation (forward fill, version
+    numbering, next start) runs inside (key, day) blocks, with what crosses
+    a day edge carried by windows over one row per (key, day)."""
+    steps = _steps(base, changes, key, attrs, base_from, time_col, seq_col)
+    blocks = _carry_in(steps, key, attrs)
+    bw = Window.partitionBy(key, "_blk").orderBy("_kind", "_t")
+    run = bw.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    filled = steps.join(blocks, [key, "_blk"])
+    first_in_block = F.lag("_kind").over(bw).isNull()
+    for a in attrs:
+        filled = filled.withColumn(a, F.coalesce(F.last(f"_step_{a}", ignorenulls=True).over(run), F.col(f"_in_{a}")))
+    changed = F.col("_kind") == 0
+    for a in attrs:
+        prev = F.when(first_in_block, F.col(f"_in_{a}")).otherwise(F.lag(a).over(bw))
+        changed = changed | ~F.col(a).eqNullSafe(prev)
+    kept = filled.withColumn("_keep", changed).where("_keep").select(key, "_blk", "_kind", "_t", *attrs)
+    return _number_versions(kept, key, attrs)
+
+
+def _steps(base, changes, key, attrs, base_from, time_col, seq_col) -> DataFrame:
+    """One row per (key, kind, time): per attribute the last non-null value of
+    the step's changes (by seq), and the step's day block."""
     b = base.select(key, *attrs, F.lit(base_from).cast("timestamp_ntz").alias("_t"),
-                    F.lit(None).cast("long").alias("_seq"), F.lit(0).alias("_kind"))
+                    F.lit(-1).cast("long").alias("_seq"), F.lit(0).alias("_kind"))
     c = changes.select(key, *attrs, F.col(time_col).alias("_t"), F.col(seq_col).alias("_seq"),
                        F.lit(1).alias("_kind"))
     rows = b.unionByName(c)
-    w = Window.partitionBy(key).orderBy("_kind", "_t", F.col("_seq").asc_nulls_first()) \
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    state = rows.select(key, "_kind", "_t", "_seq",
-                        *[F.last(a, ignorenulls=True).over(w).alias(a) for a in attrs])
-    # One row per step: the state after its last change.
-    steps = state.groupBy(key, "_kind", "_t").agg(
-        F.max_by(F.struct(*attrs), F.coalesce(F.col("_seq"), F.lit(-1))).alias("_s"))
-    steps = steps.select(key, "_kind", "_t", *[F.col(f"_s.{a}").alias(a) for a in attrs])
-    sw = Window.partitionBy(key).orderBy("_kind", "_t")
-    changed = F.lit(False)
-    for a in attrs:
-        changed = changed | ~F.col(a).eqNullSafe(F.lag(a).over(sw))
-    kept = steps.withColumn("_keep", (F.col("_kind") == 0) | changed).where("_keep")
-    vw = Window.partitionBy(key).orderBy("_kind", "_t")
-    nxt = F.lead("_t").over(vw)
-    return kept.select(
-        key, F.row_number().over(vw).cast("long").alias("version"), *attrs,
+    steps = rows.groupBy(key, "_kind", "_t").agg(*[
+        F.max(F.when(F.col(a).isNotNull(), F.struct(F.col("_seq").alias("q"), F.col(a).alias("v"))))
+        .getField("v").alias(f"_step_{a}") for a in attrs])
+    # The base row forms its own first block, before every change day.
+    blk = F.when(F.col("_kind") == 0, F.lit(-1)).otherwise(
+        F.datediff(F.to_date("_t"), F.lit(dt.date(1970, 1, 1)))).cast("long")
+    return steps.withColumn("_blk", blk)
+
+
+def _carry_in(steps: DataFrame, key: str, attrs: Sequence[str]) -> DataFrame:
+    """Per (key, block): each attribute's value at the end of all earlier
+    blocks (a window over one row per block)."""
+    last_in_block = steps.groupBy(key, "_blk").agg(*[
+        F.max(F.when(F.col(f"_step_{a}").isNotNull(),
+                     F.struct(F.col("_kind").alias("k"), F.col("_t").alias("t"), F.col(f"_step_{a}").alias("v"))))
+        .getField("v").alias(f"_last_{a}") for a in attrs])
+    before = Window.partitionBy(key).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    return last_in_block.select(key, "_blk", *[F.last(f"_last_{a}", ignorenulls=True).over(before).alias(f"_in_{a}")
+                                               for a in attrs])
+
+
+def _number_versions(kept: DataFrame, key: str, attrs: Sequence[str]) -> DataFrame:
+    """Number kept steps 1, 2, ... per key and close each at the next start,
+    with per-block counts and first starts carried across block edges."""
+    per_block = kept.groupBy(key, "_blk").agg(F.count(F.lit(1)).alias("_n"),
+                                              F.min(F.struct("_kind", "_t")).getField("_t").alias("_first_t"))
+    kw = Window.partitionBy(key).orderBy("_blk")
+    per_block = per_block.select(
+        key, "_blk",
+        F.coalesce(F.sum("_n").over(kw.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"),
+        F.lead("_first_t").over(kw).alias("_next_block_t"))
+    bw = Window.partitionBy(key, "_blk").orderBy("_kind", "_t")
+    nxt = F.coalesce(F.lead("_t").over(bw), F.col("_next_block_t"))
+    return kept.join(per_block, [key, "_blk"]).select(
+        key, (F.col("_offset") + F.row_number().over(bw)).cast("long").alias("version"), *attrs,
         F.col("_t").alias("valid_from"),
         F.coalesce(nxt, F.lit(OPEN_END).cast("timestamp_ntz")).alias("valid_to"),
         nxt.isNull().alias("is_current"))

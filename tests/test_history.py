@@ -67,3 +67,48 @@ def test_upsert_matches_history_and_is_split_invariant(spark):
         state = state.cache()
     got = sorted(tuple(r) for r in students.current_students(state).select(*students.STUDENT_COLUMNS).collect())
     assert got == whole
+
+
+def _brute_versions(base_rows, change_rows):
+    """Plain-Python statement of the versioning rules."""
+    out = []
+    for sid, name, fac, sem, cam in base_rows:
+        state = {"faculty": fac, "semester": sem, "campus": cam}
+        versions = [(dt.datetime(2026, 1, 1), dict(state))]
+        mine = sorted({r[0]: r for r in change_rows if r[1] == sid}.values(), key=lambda r: (r[2], r[0]))
+        i = 0
+        while i < len(mine):
+            t0 = mine[i][2]
+            while i < len(mine) and mine[i][2] == t0:
+                _, _, _, f, s, c = mine[i]
+                for k, v in (("faculty", f), ("semester", s), ("campus", c)):
+                    if v is not None:
+                        state[k] = v.strip() if isinstance(v, str) else v
+                i += 1
+            if state != versions[-1][1]:
+                versions.append((t0, dict(state)))
+        for n, (start, st) in enumerate(versions):
+            end = versions[n + 1][0] if n + 1 < len(versions) else dt.datetime(9999, 12, 31)
+            out.append((sid, n + 1, st["faculty"], st["semester"], st["campus"], start, end, n + 1 == len(versions)))
+    return sorted(out, key=lambda r: (r[0], r[1]))
+
+
+def test_versions_match_brute_force_on_random_feeds(spark):
+    import random
+
+    rng = random.Random(7)
+    # Made-up roster and feed: few students, many changes on few days, so
+    # steps share instants and days and cross day edges often.
+    base_rows = [(i, f"n{i}", rng.choice(["A", "B", None]), rng.randint(1, 3), rng.choice(["X", "Y"]))
+                 for i in range(1, 9)]
+    change_rows = []
+    for seq in range(1, 400):
+        t = dt.datetime(2026, 7, rng.randint(10, 13), rng.choice([0, 12, 23]), rng.choice([0, 30]))
+        change_rows.append((seq, rng.randint(1, 9), t, rng.choice(["A", "B", " A ", None]),
+                            rng.choice([1, 2, 3, None, None]), rng.choice(["X", "Y", None, None])))
+    base = spark.createDataFrame(base_rows, SILVER)
+    ch = spark.createDataFrame(change_rows, RAW_STUDENT_UPDATES)
+    got = sorted((r.student_id, r.version, r.faculty, r.semester, r.campus, r.valid_from, r.valid_to, r.is_current)
+                 for r in students.student_history(base, ch).collect())
+    known = [r for r in change_rows if r[1] <= 8]
+    assert got == _brute_versions(base_rows, known)
