@@ -61,3 +61,24 @@ def test_generated_tables_follow_their_rules(spark):
     assert ids == 2000 and s.count() >= 2000
     central = s.dropDuplicates(["student_id"]).where(F.col("campus") == "Central").count() / 2000
     assert 0.65 < central < 0.75
+
+
+def test_generated_attempts_have_the_stated_mix(spark):
+    from seatwise.plans.silver import clean_attempts
+    from seatwise.sources.synthetic import generate_attempts
+
+    courses = generate_courses(spark, 200, ["HOT1", "HOT2", "HOT3", "HOT4", "HOT5"])
+    raw = generate_attempts(spark, 60000, 5000, courses)
+    att = clean_attempts(raw)
+    n = att.count()
+    assert 0.9 * 60000 < n <= 60000
+    share = {r.outcome: r.c / n for r in att.groupBy("outcome").agg(F.count("*").alias("c")).collect()}
+    for label, want in (("SUCCESS", 0.80), ("FULL", 0.10), ("RETRY", 0.06), ("TIMEOUT", 0.04)):
+        assert abs(share.get(label, 0) - want) < 0.01
+    hot = att.where(F.col("course_code").startswith("HOT")).count() / n
+    assert abs(hot - (0.45 + 0.55 * 5 / 200)) < 0.015
+    lat = {r.central: r.m for r in att.where(F.col("outcome") != "TIMEOUT")
+           .groupBy((F.col("campus") == "Central").alias("central")).agg(F.avg("latency_ms").alias("m")).collect()}
+    assert lat[True] < 150 < 300 < lat[False]
+    late = raw.where(F.expr("received_at > attempted_at + INTERVAL 10 MINUTES")).count() / raw.count()
+    assert 0.02 < late < 0.045
