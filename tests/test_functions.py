@@ -82,3 +82,12 @@ def test_generated_attempts_have_the_stated_mix(spark):
     assert lat[True] < 150 < 300 < lat[False]
     late = raw.where(F.expr("received_at > attempted_at + INTERVAL 10 MINUTES")).count() / raw.count()
     assert 0.02 < late < 0.045
+
+
+def test_generated_attempts_do_not_depend_on_partitioning(spark):
+    from seatwise.sources.synthetic import generate_attempts
+
+    courses = generate_courses(spark, 50, ["HOT1", "HOT2"])
+    a = generate_attempts(spark, 3000, 400, courses.coalesce(1))
+    b = generate_attempts(spark, 3000, 400, courses.repartition(7))
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
