@@ -123,22 +123,28 @@ def _prefixes(shared, n: int, percent: int):
             place = np.arange(len(order)) - bounds[:-1][owner]
             first = (place <= sizes[owner] - -(-sizes[owner] * percent // 100)) & fresh[owner]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(shingles[order][first].view(np.int64)), pa.array(ids[owner[first]]), pa.array(place[first].astype(np.int32))],
-                names=["shingle", "set_id", "place"])
+                [pa.array(shingles[order][first].view(np.int64)), pa.array(ids[owner[first]]), pa.array(place[first].astype(np.int32)),
+                 pa.array(sizes[owner[first]].astype(np.int32))],
+                names=["shingle", "set_id", "place", "size"])
     return prefixes
 
 
-def _meetings(batches):
-    """From rows sorted by shingle: blocks of sets that meet on one.  Blocks of the same sets get the
-    same number; where more than BLOCK meet, all rows go on with their shingle as number."""
+def _meetings(percent: int):
+    return lambda batches: _meet(batches, percent)
+
+
+def _meet(batches, percent: int):
+    """From rows sorted by shingle: blocks of sets that meet on one.  Sets without another of fitting
+    size are left out.  Blocks of the same sets get the same number; where more than BLOCK meet, all
+    rows go on with their shingle as number."""
     def out(block, sets, place, crowd):
         return pa.RecordBatch.from_arrays([pa.array(block), pa.array(sets), pa.array(place), pa.array(np.full(len(block), crowd))],
                                           names=["block", "set_id", "place", "crowd"])
 
-    left = [np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int32)]
+    left = [np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int32), np.zeros(0, np.int32)]
     crowded = None  # a shingle whose first rows have gone on
 
-    def finish(shingle, sets, place, last):
+    def finish(shingle, sets, place, size, last):
         """All whole lists, and of the unfinished one at the end what is too long to wait."""
         nonlocal left, crowded
         starts = np.flatnonzero(np.concatenate([[True], shingle[1:] != shingle[:-1]])) if len(shingle) else np.zeros(0, np.int64)
@@ -156,6 +162,12 @@ def _meetings(batches):
         few = np.repeat(whole & ~crowd & (distinct > 1), ends - starts) & new
         if few.any():
             at = np.flatnonzero(few)
+            by_size = at[np.lexsort((size[at], shingle[at]))]
+            fits = (shingle[by_size][1:] == shingle[by_size][:-1]) & (100 * size[by_size][:-1].astype(np.int64) >= percent * size[by_size][1:].astype(np.int64))
+            at = np.sort(by_size[np.append(fits, False) | np.insert(fits, 0, False)])
+        else:
+            at = np.zeros(0, np.int64)
+        if len(at):
             begin = np.flatnonzero(np.concatenate([[True], shingle[at][1:] != shingle[at][:-1]]))
             number = mix(np.add.reduceat(mix(sets[at].view(np.uint64)), begin)).view(np.int64)
             yield out(np.repeat(number, np.diff(np.append(begin, len(at)))), sets[at], place[at], False)
@@ -163,10 +175,10 @@ def _meetings(batches):
         if many.any():
             yield out(shingle[many], sets[many], place[many], True)
         keep_from = len(shingle) if last or not len(starts) or whole[-1] else starts[-1]
-        left = [shingle[keep_from:], sets[keep_from:], place[keep_from:]]
+        left = [x[keep_from:] for x in (shingle, sets, place, size)]
 
     for batch in batches:
-        given = [batch[x].to_numpy(zero_copy_only=False) for x in ("shingle", "set_id", "place")]
+        given = [batch[x].to_numpy(zero_copy_only=False) for x in ("shingle", "set_id", "place", "size")]
         yield from finish(*[np.concatenate(x) for x in zip(left, given, strict=True)], False)
     yield from finish(*left, True)
 
@@ -221,7 +233,7 @@ def _search(percent: int):
     def links(rows) -> list[tuple[int, int]]:
         if len(rows) < 2:
             return []
-        found = divide_skip([np.frombuffer(x["shingles"], np.uint64) for x in rows], [x["asks"] for x in rows], percent)
+        found = divide_skip([_unpacked(x["shingles"]) for x in rows], [x["asks"] for x in rows], percent)
         return [(rows[a]["doc_id"], rows[b]["doc_id"]) for a, b in found]
 
     def search(batches):
@@ -240,11 +252,22 @@ def _search(percent: int):
     return search
 
 
+def _packed(shingles: np.ndarray) -> bytes:
+    """Sorted shingles byte by byte, which compresses well."""
+    return shingles.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :7].T.tobytes()
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    wide = np.zeros((len(data) // 7, 8), np.uint8)
+    wide[:, :7] = np.frombuffer(data, np.uint8).reshape(7, -1).T
+    return wide.view("<u8").reshape(-1)
+
+
 def _shingles(n: int):
     def shingles(batches):
         for batch in chunks(batches):
             found, bounds = _shingle_sets(batch["text"], n)
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array([found[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)], pa.binary())],
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array([_packed(found[a:b]) for a, b in zip(bounds[:-1], bounds[1:], strict=True)], pa.binary())],
                                              names=["doc_id", "shingles"])
     return shingles
 
@@ -269,9 +292,9 @@ def similar_documents(docs: DataFrame, n: int = SHINGLE, percent: int = PERCENT)
     first = described.where("n_shingles > 0 and doc_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("first_id"))
 
     often = spark.sparkContext.broadcast(_frequencies(texts, n))
-    rare = texts.where("doc_id is not null").select("text").mapInArrow(_prefixes(often, n, percent), "shingle long, set_id long, place int")
+    rare = texts.where("doc_id is not null").select("text").mapInArrow(_prefixes(often, n, percent), "shingle long, set_id long, place int, size int")
     met = (rare.repartition("shingle").sortWithinPartitions("shingle", "set_id")
-           .mapInArrow(_meetings, "block long, set_id long, place int, crowd boolean"))
+           .mapInArrow(_meetings(percent), "block long, set_id long, place int, crowd boolean"))
     met = keep(met.groupBy("block", "set_id", "crowd").agg(F.min("place").alias("place")))
     met = keep(met.join(first, "set_id").select("block", F.col("first_id").alias("doc_id"), "crowd", "place"))
 

@@ -7,6 +7,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+_CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def _folder(spark: SparkSession) -> str:
     """The session's `spark.checkpoint.dir`, or where that is unset, as on a laptop, a new temporary folder."""
@@ -17,9 +19,18 @@ def _folder(spark: SparkSession) -> str:
 
 
 def keep(frame: DataFrame) -> DataFrame:
-    """Write the rows to the checkpoint folder now and go on from what was written."""
+    """Write the rows to the checkpoint folder now and go on from what was written.
+
+    The shuffle files behind them have then served their purpose and are removed.
+    """
     _folder(frame.sparkSession)
-    return frame.checkpoint()
+    conf = frame.sparkSession.conf
+    before = conf.get(_CLEAN_UP)
+    conf.set(_CLEAN_UP, "true")
+    try:
+        return frame.checkpoint()
+    finally:
+        conf.set(_CLEAN_UP, before)
 
 
 def keep_table(frame: DataFrame) -> DataFrame:
