@@ -129,13 +129,26 @@ def _prefixes(shared, n: int, percent: int):
     return prefixes
 
 
+def _has_partner(shingle: np.ndarray, size: np.ndarray, place: np.ndarray, percent: int) -> np.ndarray:
+    """Is there another set on the same shingle whose size lets the two be similar?
+
+    If this is the first shingle that they share, at most size - place are in both.
+    """
+    group = np.cumsum(np.concatenate([[0], shingle[1:] != shingle[:-1]])[:len(shingle)]) << 32
+    sizes = np.sort(group + size)
+    least = -(-size * percent // 100)
+    most = np.minimum(size * 100 // percent, (size - place) * (100 + percent) // percent - size)
+    others = np.searchsorted(sizes, group + most, "right") - np.searchsorted(sizes, group + least)
+    return others - ((least <= size) & (size <= most)) > 0
+
+
 def _meetings(percent: int):
     return lambda batches: _meet(batches, percent)
 
 
 def _meet(batches, percent: int):
-    """From rows sorted by shingle: blocks of sets that meet on one.  Sets without another of fitting
-    size are left out.  Blocks of the same sets get the same number; where more than BLOCK meet, all
+    """From rows sorted by shingle: blocks of sets that meet on one.  Sets without a possible partner
+    are left out.  Blocks of the same sets get the same number; where more than BLOCK meet, all
     rows go on with their shingle as number."""
     def out(block, sets, place, crowd):
         return pa.RecordBatch.from_arrays([pa.array(block), pa.array(sets), pa.array(place), pa.array(np.full(len(block), crowd))],
@@ -162,9 +175,8 @@ def _meet(batches, percent: int):
         few = np.repeat(whole & ~crowd & (distinct > 1), ends - starts) & new
         if few.any():
             at = np.flatnonzero(few)
-            by_size = at[np.lexsort((size[at], shingle[at]))]
-            fits = (shingle[by_size][1:] == shingle[by_size][:-1]) & (100 * size[by_size][:-1].astype(np.int64) >= percent * size[by_size][1:].astype(np.int64))
-            at = np.sort(by_size[np.append(fits, False) | np.insert(fits, 0, False)])
+            for _ in range(3):  # whoever goes may have been the only partner of another
+                at = at[_has_partner(shingle[at], size[at].astype(np.int64), place[at].astype(np.int64), percent)]
         else:
             at = np.zeros(0, np.int64)
         if len(at):

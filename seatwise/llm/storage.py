@@ -28,7 +28,7 @@ def keep(frame: DataFrame) -> DataFrame:
     before = conf.get(_CLEAN_UP)
     conf.set(_CLEAN_UP, "true")
     try:
-        return frame.checkpoint()
+        return frame.select("*").checkpoint()  # a new query, as the setting counts when one is made
     finally:
         conf.set(_CLEAN_UP, before)
 
