@@ -24,16 +24,18 @@ def is_unparsable_decimal(c: str | Column) -> Column:
 
 
 def to_flag(c: str | Column) -> Column:
-    """Boolean flag where a missing value means false."""
-    return F.coalesce(_col(c).cast("boolean"), F.lit(False))
+    """Boolean flag where a missing or malformed value means false."""
+    return F.coalesce(_col(c).try_cast("boolean"), F.lit(False))
 
 
 def to_integer(c: str | Column, strict: bool = True) -> Column:
     """Whole number from text or a number (fractions truncate toward zero).
     Non-strict: malformed or missing input gives NULL.  Strict: it stops the
     job with an error instead."""
-    v = trim_unicode(c).try_cast("double")
-    out = F.when(~F.isnan(v), v).try_cast("long")
+    t = trim_unicode(c)
+    whole = F.when(t.rlike(DECIMAL_PATTERN), F.regexp_replace(t, r"\.[0-9]*$", "")).try_cast("long")  # exact at any size
+    v = t.try_cast("double")
+    out = F.coalesce(whole, F.when(~F.isnan(v), v).try_cast("long"))
     if not strict:
         return out
     message = F.concat(F.lit("not an integer: "), F.coalesce(_col(c).cast("string"), F.lit("NULL")))

@@ -18,7 +18,8 @@ def conform_schema(df: DataFrame, schema: T.StructType, strict: bool = True) ->
         T.StringType: lambda c: trim_unicode(c),
         T.LongType: lambda c: to_integer(c, strict),
         T.IntegerType: lambda c: to_integer(c, strict).cast("int"),
-        T.DoubleType: lambda c: parse_decimal(F.col(c).cast("string")),
+        T.DoubleType: lambda c: (F.col(c).cast("double") if isinstance(df.schema[c].dataType, T.NumericType)
+                                 else parse_decimal(F.col(c).cast("string"))),
         T.BooleanType: lambda c: to_flag(c),
         T.TimestampNTZType: lambda c: (F.col(c) if isinstance(df.schema[c].dataType, T.TimestampNTZType)
                                        else to_event_time(c, strict)),

@@ -14,24 +14,17 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-MIN_BUCKETS = 64
-
-
-def default_buckets(df: DataFrame) -> int:
-    """One bucket per shuffle partition of the session (at least MIN_BUCKETS),
-    so each bucket's sort stays a normal task as the data grows."""
-    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(MIN_BUCKETS, parts)
+#: Fixed, as keys depend on it: the same members get the same keys under any session setting.
+BUCKETS = 1024
 
 
 def surrogate_keys(df: DataFrame, keys: Sequence[str], name: str,
-                   buckets: int | None = None, start: int = 0) -> DataFrame:
+                   buckets: int = BUCKETS, start: int = 0) -> DataFrame:
     """Add `name` with values start+1 .. start+N over rows of `df`, which must be
     unique on `keys` (NULL is a member like any other).
 
     `start` shifts the range, for appending new members after existing ones.
     """
-    buckets = buckets or default_buckets(df)
     bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
     tagged = df.withColumn("_bucket", bucket)
     w = Window.partitionBy("_bucket").orderBy(*[F.col(k).asc_nulls_first() for k in keys])

@@ -1,19 +1,17 @@
 """Diverting rows that arrive behind the stream's event-time watermark.
 
-The watermark used for a micro-batch is the latest attempt time seen in all
-earlier micro-batches minus the allowed lateness (the same rule Spark uses
-for its own watermark).  Rows of the batch older than it go to the late
-table, the others to the on-time table.  Each batch also appends its own
-latest attempt time; a replayed batch sees the same earlier batches and
-appends identical rows, which reads collapse.
+A row's watermark is the latest attempt time in all earlier deliveries minus the
+allowed lateness.  A delivery is what one cleaning batch emitted, however many
+files it was written as and however many of them a micro-batch here takes.  Rows
+older than their watermark go to the late table, the others to the on-time table.
+A replayed micro-batch appends identical rows, which reads collapse.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from seatwise.functions import epoch_micros
@@ -21,30 +19,27 @@ from seatwise.functions import epoch_micros
 DEFAULT_LATENESS = dt.timedelta(hours=1)
 
 
-def _previous_max(spark: SparkSession, path: str, batch_id: int):
-    try:
-        row = spark.read.parquet(path).where(F.col("batch_id") < batch_id) \
-            .agg(F.max("max_attempted_at").alias("m")).first()
-    except AnalysisException:
-        return None
-    return row["m"] if row else None
+def _watermarks(maxes: DataFrame, lateness: dt.timedelta) -> DataFrame:
+    """One row per delivery: the watermark that the deliveries before it set."""
+    before = Window.orderBy("delivery").rowsBetween(Window.unboundedPreceding, -1)
+    latest = maxes.groupBy("delivery").agg(F.max("max_attempted_at").alias("latest"))
+    return latest.select("delivery", (F.max("latest").over(before) - F.lit(lateness)).alias("watermark"))
 
 
 def start_late_split(silver_stream: DataFrame, output_dir: str, checkpoint: str,
                      lateness: dt.timedelta = DEFAULT_LATENESS, available_now: bool = True) -> StreamingQuery:
+    """Split a stream of Silver attempts that carries batch_id, the delivery of each row."""
     spark = silver_stream.sparkSession
     maxes, rows = f"{output_dir}/batch_max", f"{output_dir}/rows"
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        prev = _previous_max(spark, maxes, batch_id)
-        wm = F.lit(prev - lateness).cast("timestamp_ntz") if prev is not None else F.lit(None).cast("timestamp_ntz")
-        tagged = batch.withColumns({
-            "watermark": wm,
-            "late": F.coalesce(F.col("attempted_at") < wm, F.lit(False)),
-            "batch_id": F.lit(batch_id).cast("long")})
+        batch = batch.withColumnRenamed("batch_id", "delivery")
+        batch.groupBy("delivery").agg(F.max("attempted_at").alias("max_attempted_at")).write.mode("append").parquet(maxes)
+        known = spark.read.schema("delivery long, max_attempted_at timestamp_ntz").parquet(maxes)
+        tagged = (batch.join(F.broadcast(_watermarks(known, lateness)), "delivery", "left")
+                  .withColumn("late", F.coalesce(F.col("attempted_at") < F.col("watermark"), F.lit(False)))
+                  .withColumnRenamed("delivery", "batch_id"))
         tagged.write.mode("append").partitionBy("late").parquet(rows)
-        batch.agg(F.max("attempted_at").alias("max_attempted_at")) \
-            .withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(maxes)
 
     w = silver_stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(process)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")

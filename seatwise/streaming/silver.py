@@ -114,12 +114,12 @@ def start_silver_stream(spark: SparkSession, landing_dir: str, output_dir: str,
     return w.start()
 
 
-def silver_projection(df: DataFrame) -> DataFrame:
+def silver_projection(df: DataFrame, *more: str) -> DataFrame:
     return df.where(F.col("status") == STATUS_SILVER).select(
         "attempt_id", "student_id", F.col("clean_course_code").alias("course_code"), "attempted_at",
         F.col("clean_campus").alias("campus"), F.col("clean_outcome").alias("outcome"),
         F.col("clean_latency_ms").alias("latency_ms"),
-        to_flag("had_retry").alias("had_retry"), to_flag("had_timeout").alias("had_timeout"))
+        to_flag("had_retry").alias("had_retry"), to_flag("had_timeout").alias("had_timeout"), *more)
 
 
 def _committed(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -138,15 +138,16 @@ def read_quarantine_output(spark: SparkSession, output_dir: str) -> DataFrame:
 
 
 def silver_output_stream(spark: SparkSession, output_dir: str,
-                         max_files_per_trigger: int | None = None) -> DataFrame:
+                         max_files_per_trigger: int | None = None, with_batch: bool = False) -> DataFrame:
     """The emitted Silver attempts as a stream, for downstream streaming jobs.
 
     Replayed batches may have appended a row twice; each attempt is emitted
-    once, so dropping repeated attempt ids restores the exact stream."""
+    once, so dropping repeated attempt ids restores the exact stream.
+    with_batch adds batch_id, the cleaning batch that emitted the row."""
     r = spark.readStream.schema(OUTPUT_SCHEMA)
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", max_files_per_trigger)
-    return silver_projection(r.parquet(output_dir)).dropDuplicates(["attempt_id"])
+    return silver_projection(r.parquet(output_dir), *["batch_id"] * with_batch).dropDuplicates(["attempt_id"])
 
 
 # ---------------------------------------------------------------- state-store variant

@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 from pyspark.errors import PySparkException
-from pyspark.sql import functions as F
+from pyspark.sql import functions as F, types as T
 
 from seatwise.functions import (
     format_code, map_values, mean_half_up, pct_half_up, round_measure, to_event_time, to_integer,
@@ -91,3 +91,9 @@ def test_generated_attempts_do_not_depend_on_partitioning(spark):
     a = generate_attempts(spark, 3000, 400, courses.coalesce(1))
     b = generate_attempts(spark, 3000, 400, courses.repartition(7))
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_exact_integers_flags_and_doubles(spark):
+    df = spark.createDataFrame([("9007199254740993", "maybe", 12345678.5, 0.0001)], "i string, f string, d double, e double")
+    target = T.StructType([T.StructField("i", T.LongType()), T.StructField("f", T.BooleanType()), T.StructField("d", T.DoubleType()), T.StructField("e", T.DoubleType())])
+    assert tuple(conform_schema(df, target).first()) == (9007199254740993, False, 12345678.5, 0.0001)
