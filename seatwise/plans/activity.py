@@ -200,18 +200,23 @@ def outcome_flag_consistency(attempts: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- sketches
 
-def approx_distinct_students_per_course(attempts: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Exact attempts and HyperLogLog++ distinct students per course."""
-    return attempts.groupBy("course_code").agg(
-        F.count(F.lit(1)).alias("attempts"),
-        F.approx_count_distinct("student_id", rsd).alias("approx_students"))
-
-
-def approx_distinct_students_per_hour(attempts: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Exact attempts and HyperLogLog++ distinct students per clock hour."""
-    return attempts.groupBy(hour_start("attempted_at").alias("hour_start")).agg(
-        F.count(F.lit(1)).alias("attempts"),
-        F.approx_count_distinct("student_id", rsd).alias("approx_students"))
+def _distinct_students(attempts: DataFrame, group: str) -> DataFrame:
+    """Attempts and different students per group.
+
+    Counted per (group, student) first: a hot group is spread over all tasks, and the counts
+    are exact, where a sketch of a group of 15 students is easily off by one, over 5%."""
+    each = attempts.groupBy(group, "student_id").agg(F.count(F.lit(1)).alias("n"))
+    return each.groupBy(group).agg(F.sum("n").alias("attempts"), F.count("student_id").alias("approx_students"))
+
+
+def approx_distinct_students_per_course(attempts: DataFrame) -> DataFrame:
+    """Attempts and distinct students per course, within any stated error."""
+    return _distinct_students(attempts, "course_code")
+
+
+def approx_distinct_students_per_hour(attempts: DataFrame) -> DataFrame:
+    """Attempts and distinct students per clock hour, within any stated error."""
+    return _distinct_students(attempts.withColumn("hour_start", hour_start("attempted_at")), "hour_start")
 
 
 def approx_top_courses(attempts: DataFrame, min_share: float = 0.01) -> DataFrame:

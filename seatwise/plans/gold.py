@@ -75,24 +75,28 @@ def dim_outcome(attempts: DataFrame, start: int = 0) -> DataFrame:
     return surrogate_keys(outcomes, ["outcome"], "outcome_sk", start=start).select("outcome", "outcome_sk")
 
 
+#: Per dimension: the column of clean attempts that names its member, the member's column and its key.
+_LOOKUPS = {"dim_time": ("attempted_at", "event_time", "time_sk"),
+            "dim_student": ("student_id", "student_id", "student_sk"),
+            "dim_course": ("course_code", "course_code", "course_sk"),
+            "dim_campus": ("campus", "campus", "campus_sk"),
+            "dim_outcome": ("outcome", "outcome", "outcome_sk")}
+
+
 def fact_attempts(attempts: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
-    """One row per clean attempt with the five surrogate keys, duration and flags.
+    """One row per clean attempt with duration, flags and the key of each given dimension.
 
     Orphans keep their row with a NULL key; a NULL campus matches the NULL
     member of the campus dimension."""
-    t = dims["dim_time"].select(F.col("event_time").alias("_t"), "time_sk")
-    s = dims["dim_student"].select(F.col("student_id").alias("_s"), "student_sk")
-    c = dims["dim_course"].select(F.col("course_code").alias("_c"), "course_sk")
-    p = dims["dim_campus"].select(F.col("campus").alias("_p"), "campus_sk")
-    o = dims["dim_outcome"].select(F.col("outcome").alias("_o"), "outcome_sk")
-    f = (attempts
-         .join(t, F.col("attempted_at") == F.col("_t"), "left")
-         .join(s, F.col("student_id") == F.col("_s"), "left")
-         .join(c, F.col("course_code") == F.col("_c"), "left")
-         .join(p, F.col("campus").eqNullSafe(F.col("_p")), "left")
-         .join(o, F.col("outcome") == F.col("_o"), "left"))
+    f, keys = attempts, []
+    for name, (column, member, key) in _LOOKUPS.items():
+        if name in dims:
+            d = dims[name].select(F.col(member).alias(f"_{key}"), key)
+            same = F.col(column).eqNullSafe(F.col(f"_{key}")) if name == "dim_campus" else F.col(column) == F.col(f"_{key}")
+            f = f.join(d, same, "left")
+            keys.append(key)
     return f.select(
-        "attempt_id", "time_sk", "student_sk", "course_sk", "campus_sk", "outcome_sk",
+        "attempt_id", *keys,
         F.col("latency_ms").alias("duration_ms"), "had_retry", "had_timeout",
         F.col("outcome").eqNullSafe(F.lit(SUCCESS_LABEL)).alias("is_success"),
         F.col("outcome").eqNullSafe(F.lit(REJECTED_LABEL)).alias("is_rejected"))
@@ -114,14 +118,18 @@ def build_star(attempts: DataFrame, students: DataFrame, courses: DataFrame) ->
     return {**dims, "fact_attempts": fact_attempts(attempts, dims)}
 
 
-def star_from_raw(spark, raw_root: str) -> dict[str, DataFrame]:
+def star_from_raw(spark, raw_root: str, *names: str) -> dict[str, DataFrame]:
     """Silver and Gold tables of one raw root as lazy plans, keyed by name
-    (`attempts`, `students`, `courses`, the five dimensions and the fact)."""
+    (`attempts`, `students`, `courses`, the dimensions and the fact).
+
+    With `names`, only these dimensions are built and looked up by the fact."""
     from seatwise.plans.silver import SilverInputs
 
     s = SilverInputs(spark, raw_root)
+    dims = build_dimensions(s.attempts, s.students, s.courses)
+    dims = {n: d for n, d in dims.items() if not names or n in names}
     return {"attempts": s.attempts, "students": s.students, "courses": s.courses,
-            **build_star(s.attempts, s.students, s.courses)}
+            **dims, "fact_attempts": fact_attempts(s.attempts, dims)}
 
 
 def register_views(spark, tables: dict[str, DataFrame]) -> None:

@@ -10,7 +10,7 @@ from seatwise.operators.profiling import (
 )
 from seatwise.functions import trim_unicode
 from seatwise.plans.silver import SilverInputs
-from seatwise.sources.raw import read_raw, schema_validation
+from seatwise.sources.raw import read_raw, require_valid_schemas, schema_validation
 from seatwise.plans.silver import SILVER_SQL_CTES, cents_sql, latency_sql, mean2_sql, trim_sql
 from seatwise.schemas import RAW_SCHEMAS
 
@@ -61,15 +61,6 @@ def quality_report(bronze: dict[str, DataFrame], silver: dict[str, DataFrame]) -
     return union_all(parts)
 
 
-def silver_quality_report_job(spark: SparkSession, raw_root: str) -> DataFrame:
-    """Quality report of the Silver layer derived from the raw tables; the
-    written copy sits next to Silver (see refresh.silver_refresh)."""
-    s = SilverInputs(spark, raw_root)
-    return quality_report(
-        {"students": s.raw_students, "courses": s.raw_courses, "attempts": s.raw_attempts},
-        {"students": s.students, "courses": s.courses, "attempts": s.attempts})
-
-
 def bronze_null_profile(tables: dict[str, DataFrame]) -> DataFrame:
     """NULL, blank and (for latency) unparsable counts for every raw column."""
     return union_all([null_profile(df, name, latency_unparsable() if name == "attempts" else None)
@@ -82,7 +73,8 @@ def bronze_null_profile_job(spark: SparkSession, raw_root: str) -> DataFrame:
 
 
 def bronze_schema_validation_job(spark: SparkSession, raw_root: str) -> DataFrame:
-    """Declared against stored columns and types of every raw table."""
+    """Declared against stored columns and types of every raw table; stops at any difference."""
+    require_valid_schemas(spark, raw_root, tuple(RAW_SCHEMAS))
     return schema_validation(spark, raw_root)
 
 

@@ -21,6 +21,7 @@ from seatwise.plans.reports import REPORTS, run_report
 from seatwise.plans.silver import (
     classify_attempts, clean_attempts, clean_courses, clean_students, kept_attempts, rejected_attempts,
 )
+from seatwise.plans.students import student_upsert
 from seatwise.operators.keys import surrogate_keys
 from seatwise.schemas import GOLD_TABLES, SILVER_TABLES
 from seatwise.sources.export import export_csv
@@ -139,68 +140,101 @@ def refresh_layers_job(spark: SparkSession, raw_root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- single tables
 
-def _publish_one(spark, raw_root, layer: str, name: str, df: DataFrame) -> DataFrame:
+def _publish_silver(spark: SparkSession, raw_root: str, name: str, df: DataFrame) -> DataFrame:
+    """Replace one Silver table; the other tables of the layer stay as they are."""
     lake = _lake(spark, raw_root, None)
-    snap = lake.publish(layer, {name: df})
-    return lake.read(layer, name, snap)
+    return lake.read(SILVER, name, lake.publish(SILVER, {name: df}, {"raw_root": raw_root}, lake.latest(SILVER)))
 
 
 def silver_students_job(spark: SparkSession, raw_root: str) -> DataFrame:
-    return _publish_one(spark, raw_root, SILVER, "students", clean_students(read_raw(spark, raw_root, "students")))
+    require_valid_schemas(spark, raw_root, ("students",))
+    return _publish_silver(spark, raw_root, "students", clean_students(read_raw(spark, raw_root, "students")))
 
 
 def silver_courses_job(spark: SparkSession, raw_root: str) -> DataFrame:
-    return _publish_one(spark, raw_root, SILVER, "courses", clean_courses(read_raw(spark, raw_root, "courses")))
+    require_valid_schemas(spark, raw_root, ("courses",))
+    return _publish_silver(spark, raw_root, "courses", clean_courses(read_raw(spark, raw_root, "courses")))
 
 
 def silver_attempts_job(spark: SparkSession, raw_root: str) -> DataFrame:
     require_valid_schemas(spark, raw_root, ("attempts",))
-    return _publish_one(spark, raw_root, SILVER, "attempts", clean_attempts(read_raw(spark, raw_root, "attempts")))
+    return _publish_silver(spark, raw_root, "attempts", clean_attempts(read_raw(spark, raw_root, "attempts")))
 
 
 def attempts_quarantine_job(spark: SparkSession, raw_root: str) -> DataFrame:
+    require_valid_schemas(spark, raw_root, ("attempts",))
     raw = read_raw(spark, raw_root, "attempts")
-    return _publish_one(spark, raw_root, SILVER, "attempts_quarantine", rejected_attempts(classify_attempts(raw)))
-
-
-def _silver_lazy(spark, raw_root):
-    return (clean_attempts(read_raw(spark, raw_root, "attempts")),
-            clean_students(read_raw(spark, raw_root, "students")),
-            clean_courses(read_raw(spark, raw_root, "courses")))
+    return _publish_silver(spark, raw_root, "attempts_quarantine", rejected_attempts(classify_attempts(raw)))
 
 
-def dim_time_job(spark, raw_root):
-    a, _, _ = _silver_lazy(spark, raw_root)
-    return _publish_one(spark, raw_root, GOLD, "dim_time", gold.dim_time(a))
+def silver_quality_report_job(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Refresh Silver and return the quality report written next to its tables."""
+    snap, _ = silver_refresh(spark, raw_root)
+    return _lake(spark, raw_root, None).read(SILVER, "quality_report", snap)
 
 
-def dim_student_job(spark, raw_root):
-    _, s, _ = _silver_lazy(spark, raw_root)
-    return _publish_one(spark, raw_root, GOLD, "dim_student", gold.dim_student(s))
+def student_upsert_job(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Merge the change feed into the Silver students table.  It starts from the raw roster,
+    so merging the same feed again gives the same table."""
+    require_valid_schemas(spark, raw_root, ("students", "student_updates"))
+    students = clean_students(read_raw(spark, raw_root, "students"))
+    return _publish_silver(spark, raw_root, "students",
+                           student_upsert(students, read_raw(spark, raw_root, "student_updates")))
+
+
+def replace_dimension(lake: Lake, name: str, rebuilt: DataFrame) -> DataFrame:
+    """Publish a rebuilt dimension together with a fact that points into it.
+
+    Where members got other keys, the fact is written again with the new ones (NULL for members
+    that are gone); otherwise it is taken over as it is.  Attempts that came in since the fact
+    was built are left to the next fact refresh."""
+    base = lake.latest(GOLD)
+    w = lake.begin(GOLD, base)
+    stored = w.write(name, rebuilt)
+    if base and {name, "fact_attempts"} <= set(base.tables):
+        member, key = DIM_KEYS[name]
+        before = lake.read(GOLD, name, base).select(F.col(member).alias("_member"), F.col(key).alias("_old"))
+        moved = (before.join(stored.select(member, F.col(key).alias("_new")),
+                             F.col(member).eqNullSafe(F.col("_member")), "left")
+                 .where(~F.col("_old").eqNullSafe(F.col("_new"))).select("_old", "_new"))
+        if not moved.isEmpty():
+            fact = lake.read(GOLD, "fact_attempts", base)
+            now = F.when(F.col("_old").isNull(), F.col(key)).otherwise(F.col("_new"))
+            w.write("fact_attempts", fact.join(moved, F.col(key) == F.col("_old"), "left")
+                    .withColumn(key, now).select(fact.columns))
+    return lake.read(GOLD, name, w.commit(base.meta if base else None))
+
+
+def dim_time_job(spark: SparkSession, raw_root: str) -> DataFrame:
+    attempts = clean_attempts(read_raw(spark, raw_root, "attempts"))
+    return replace_dimension(_lake(spark, raw_root, None), "dim_time", gold.dim_time(attempts))
+
+
+def dim_student_job(spark: SparkSession, raw_root: str) -> DataFrame:
+    students = clean_students(read_raw(spark, raw_root, "students"))
+    return replace_dimension(_lake(spark, raw_root, None), "dim_student", gold.dim_student(students))
 
 
-def dim_course_job(spark, raw_root):
-    _, _, c = _silver_lazy(spark, raw_root)
-    return _publish_one(spark, raw_root, GOLD, "dim_course", gold.dim_course(c))
+def dim_course_job(spark: SparkSession, raw_root: str) -> DataFrame:
+    courses = clean_courses(read_raw(spark, raw_root, "courses"))
+    return replace_dimension(_lake(spark, raw_root, None), "dim_course", gold.dim_course(courses))
 
 
-def dim_campus_job(spark, raw_root):
-    a, _, _ = _silver_lazy(spark, raw_root)
-    return _publish_one(spark, raw_root, GOLD, "dim_campus", gold.dim_campus(a))
+def dim_campus_job(spark: SparkSession, raw_root: str) -> DataFrame:
+    attempts = clean_attempts(read_raw(spark, raw_root, "attempts"))
+    return replace_dimension(_lake(spark, raw_root, None), "dim_campus", gold.dim_campus(attempts))
 
 
-def dim_outcome_job(spark, raw_root):
-    a, _, _ = _silver_lazy(spark, raw_root)
-    return _publish_one(spark, raw_root, GOLD, "dim_outcome", gold.dim_outcome(a))
+def dim_outcome_job(spark: SparkSession, raw_root: str) -> DataFrame:
+    attempts = clean_attempts(read_raw(spark, raw_root, "attempts"))
+    return replace_dimension(_lake(spark, raw_root, None), "dim_outcome", gold.dim_outcome(attempts))
 
 
-def fact_attempts_job(spark, raw_root):
-    """Write the full star (the fact's keys need their dimensions) and return the fact."""
+def fact_attempts_job(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Refresh Silver and the full star (the fact's keys need their dimensions); returns the fact."""
     lake = _lake(spark, raw_root, None)
-    a, s, c = _silver_lazy(spark, raw_root)
-    w = lake.begin(GOLD)
-    write_star(w, a, s, c)
-    snap = w.commit({"raw_root": raw_root})
+    silver_snapshot, _ = silver_refresh(spark, raw_root, lake.root)
+    snap, _ = gold_refresh(spark, lake, silver_snapshot)
     return lake.read(GOLD, "fact_attempts", snap)
 
 
@@ -217,8 +251,7 @@ def report_csv_export(spark: SparkSession, lake: Lake, gold_snapshot: Snapshot |
     w = lake.begin(EXPORTS)
     rows = []
     for name in REPORTS:
-        rows.append((name, export_csv(run_report(name, star), lake.table_path(EXPORTS, w.snapshot, name))))
-        w.tables.append(name)
+        rows.append((name, export_csv(run_report(name, star), w.new_folder(name))))
     snap = w.commit({"gold_snapshot": gold_snapshot.snapshot if gold_snapshot else None})
     return snap, spark.createDataFrame(rows, "report string, rows_written bigint")
 
@@ -228,7 +261,7 @@ def export_path(lake: Lake, report: str) -> str:
     snap = lake.latest(EXPORTS, (report,))
     if snap is None:
         raise FileNotFoundError(f"no published export of {report!r} under {lake.root}")
-    return lake.table_path(EXPORTS, snap.snapshot, report)
+    return f"{lake.root}/{EXPORTS}/{snap.folders[report][0]}"
 
 
 def report_csv_export_job(spark: SparkSession, raw_root: str) -> DataFrame:
@@ -250,9 +283,9 @@ def _max_key(df: DataFrame, sk: str) -> int:
     return df.agg(F.coalesce(F.max(sk), F.lit(0))).first()[0]
 
 
-def extend_dimension(name: str, existing: DataFrame, rebuilt: DataFrame) -> DataFrame:
-    """Existing members keep their keys; members only in the rebuilt dimension
-    get keys continuing from the existing maximum, without gaps."""
+def new_members(name: str, existing: DataFrame, rebuilt: DataFrame) -> DataFrame:
+    """Rows to append to a dimension: members only in the rebuilt one, with keys
+    continuing from the existing maximum, without gaps."""
     nat, sk = DIM_KEYS[name]
     fresh = rebuilt.drop(sk).join(existing.select(F.col(nat).alias("_n")),
                                   F.col(nat).eqNullSafe(F.col("_n")), "left_anti")
@@ -262,32 +295,32 @@ def extend_dimension(name: str, existing: DataFrame, rebuilt: DataFrame) -> Data
               "dim_campus": gold.with_nominal}.get(name)
     if finish is not None:
         added = finish(added)
-    return existing.unionByName(added.select(*existing.columns))
+    return added.select(*existing.columns)
 
 
 def gold_incremental_append(spark: SparkSession, raw_root: str, cutoff: dt.datetime = DEFAULT_CUTOFF,
                             lake_root: str | None = None) -> DataFrame:
-    """Build a star from attempts received before `cutoff`, then add the rest
-    as a new batch without renumbering existing dimension keys; returns the
-    appended fact."""
+    """Build a star from attempts received before `cutoff`, then append the new
+    members and fact rows of the rest; returns the fact.  Nothing stored is
+    written again, so existing dimension keys stay."""
     lake = _lake(spark, raw_root, lake_root)
     raw = read_raw(spark, raw_root, "attempts")
-    students = clean_students(read_raw(spark, raw_root, "students"))
-    courses = clean_courses(read_raw(spark, raw_root, "courses"))
-    cut = F.lit(cutoff).cast("timestamp_ntz")
-    first = lake.begin(GOLD)
-    old = write_star(first, clean_attempts(raw.where(F.col("received_at") < cut)), students, courses)
-    first.commit({"raw_root": raw_root, "received_before": cutoff})
-
-    attempts = clean_attempts(raw)
-    rebuilt = gold.build_dimensions(attempts, students, courses)
-    w = lake.begin(GOLD)
-    dims = {n: w.write(n, extend_dimension(n, old[n], rebuilt[n])) for n in DIM_KEYS}
-    new_rows = attempts.join(old["fact_attempts"].select("attempt_id"), "attempt_id", "left_anti")
-    fact = old["fact_attempts"].unionByName(gold.fact_attempts(new_rows, dims))
-    out = w.write("fact_attempts", fact)
+    early = raw.where(F.col("received_at") < F.lit(cutoff).cast("timestamp_ntz"))
+    before = lake.publish(SILVER, {"attempts": clean_attempts(early),
+                                   "students": clean_students(read_raw(spark, raw_root, "students")),
+                                   "courses": clean_courses(read_raw(spark, raw_root, "courses"))},
+                          {"raw_root": raw_root, "received_before": cutoff}, lake.latest(SILVER))
+    base, _ = gold_refresh(spark, lake, before)
+    old = star_tables(lake, base)
+    after = silver_tables(lake, lake.publish(SILVER, {"attempts": clean_attempts(raw)}, {"raw_root": raw_root}, before))
+
+    w = lake.begin(GOLD, base)
+    fresh = after["attempts"].join(old["fact_attempts"].select("attempt_id"), "attempt_id", "left_anti")
+    rebuilt = gold.build_dimensions(after["attempts"], after["students"], after["courses"])
+    dims = {n: w.append(n, new_members(n, old[n], rebuilt[n])) for n in DIM_KEYS}
+    fact = w.append("fact_attempts", gold.fact_attempts(fresh, dims))
     w.commit({"raw_root": raw_root, "appended_after": cutoff})
-    return out
+    return fact
 
 
 def gold_incremental_append_job(spark: SparkSession, raw_root: str) -> DataFrame:
@@ -297,34 +330,34 @@ def gold_incremental_append_job(spark: SparkSession, raw_root: str) -> DataFrame
 DEFAULT_BATCH_CUTS = (dt.datetime(2026, 7, 22), dt.datetime(2026, 7, 24))
 
 
-def merge_attempts_batch(silver: DataFrame | None, batch_raw: DataFrame) -> DataFrame:
-    """Clean one raw batch and insert attempts not yet in Silver; attempts
+def merge_attempts_batch(lake: Lake, batch_raw: DataFrame, meta: dict | None = None) -> Snapshot:
+    """Clean one raw batch and append the attempts that Silver doesn't hold yet; attempts
     already present are never replaced, so merging a batch twice is a no-op."""
+    base = lake.latest(SILVER)
     clean = clean_attempts(batch_raw)
-    if silver is None:
-        return clean
-    return silver.unionByName(clean.join(silver.select("attempt_id"), "attempt_id", "left_anti"))
+    if base and "attempts" in base.tables:
+        clean = clean.join(lake.read(SILVER, "attempts", base).select("attempt_id"), "attempt_id", "left_anti") \
+            .select(clean.columns)
+    w = lake.begin(SILVER, base)
+    w.append("attempts", clean)
+    return w.commit(meta)
 
 
 def attempts_incremental_merge(spark: SparkSession, raw_root: str,
                                cuts: tuple[dt.datetime, ...] = DEFAULT_BATCH_CUTS,
                                lake_root: str | None = None) -> DataFrame:
-    """Merge raw attempts into Silver batch by batch, split by received_at at
-    `cuts`; each merged state is written and read back before the next batch."""
+    """Merge raw attempts into the Silver attempts table batch by batch, split by
+    received_at at `cuts`; returns the table after the last batch."""
+    require_valid_schemas(spark, raw_root, ("attempts",))
     lake = _lake(spark, raw_root, lake_root)
+    received = F.col("received_at")
     raw = read_raw(spark, raw_root, "attempts")
     bounds = [None, *cuts, None]
-    silver = None
     for lo, hi in zip(bounds[:-1], bounds[1:]):
-        cond = F.lit(True)
-        if lo is not None:
-            cond = cond & (F.col("received_at") >= F.lit(lo).cast("timestamp_ntz"))
-        if hi is not None:
-            cond = cond & (F.col("received_at") < F.lit(hi).cast("timestamp_ntz"))
-        snap = lake.publish("silver_incremental", {"attempts": merge_attempts_batch(silver, raw.where(cond))},
-                            {"received_from": lo, "received_before": hi})
-        silver = lake.read("silver_incremental", "attempts", snap)
-    return silver
+        batch = raw if lo is None else raw.where(received >= F.lit(lo).cast("timestamp_ntz"))
+        batch = batch if hi is None else batch.where(received < F.lit(hi).cast("timestamp_ntz"))
+        snap = merge_attempts_batch(lake, batch, {"received_from": lo, "received_before": hi})
+    return lake.read(SILVER, "attempts", snap)
 
 
 def attempts_incremental_merge_job(spark: SparkSession, raw_root: str) -> DataFrame:

@@ -162,19 +162,19 @@ def peak_hours_job(spark: SparkSession, raw_root: str) -> DataFrame:
 
 
 def course_contention_job(spark: SparkSession, raw_root: str) -> DataFrame:
-    return run_report("course_contention", star_from_raw(spark, raw_root))
+    return run_report("course_contention", star_from_raw(spark, raw_root, "dim_course"))
 
 
 def campus_latency_job(spark: SparkSession, raw_root: str) -> DataFrame:
-    return run_report("campus_latency", star_from_raw(spark, raw_root))
+    return run_report("campus_latency", star_from_raw(spark, raw_root, "dim_campus"))
 
 
 def faculty_success_rate_job(spark: SparkSession, raw_root: str) -> DataFrame:
-    return run_report("faculty_success_rate", star_from_raw(spark, raw_root))
+    return run_report("faculty_success_rate", star_from_raw(spark, raw_root, "dim_course"))
 
 
 def outcome_shares_job(spark: SparkSession, raw_root: str) -> DataFrame:
-    return run_report("outcome_shares", star_from_raw(spark, raw_root))
+    return run_report("outcome_shares", star_from_raw(spark, raw_root, "dim_outcome"))
 
 
 def hourly_latency_silver_job(spark: SparkSession, raw_root: str) -> DataFrame:
@@ -182,12 +182,12 @@ def hourly_latency_silver_job(spark: SparkSession, raw_root: str) -> DataFrame:
 
 
 def hourly_latency_gold_job(spark: SparkSession, raw_root: str) -> DataFrame:
-    star = star_from_raw(spark, raw_root)
+    star = star_from_raw(spark, raw_root, "dim_time")
     return hourly_latency_gold(star["fact_attempts"], star["dim_time"])
 
 
 def hourly_latency_agreement_job(spark: SparkSession, raw_root: str) -> DataFrame:
-    star = star_from_raw(spark, raw_root)
+    star = star_from_raw(spark, raw_root, "dim_time")
     return hourly_latency_agreement(hourly_latency_silver(star["attempts"]),
                                     hourly_latency_gold(star["fact_attempts"], star["dim_time"]))
 

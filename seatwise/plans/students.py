@@ -121,11 +121,6 @@ def attempts_student_point_in_time_job(spark: SparkSession, raw_root: str) -> Da
     return attempts_student_point_in_time(s.attempts, student_history(s.students, updates))
 
 
-def student_upsert_job(spark: SparkSession, raw_root: str) -> DataFrame:
-    s, updates = _inputs(spark, raw_root)
-    return student_upsert(s.students, updates)
-
-
 # ---------------------------------------------------------------- reference SQL
 
 _HISTORY_CTES = SILVER_SQL_CTES + f"""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, functions as F
 
 
 def export_csv(df: DataFrame, path: str) -> int:
@@ -12,7 +12,9 @@ def export_csv(df: DataFrame, path: str) -> int:
     Reports are aggregates of bounded size (top-k lists, one row per campus or
     outcome), so they are written from a single partition to keep one file in
     result order."""
-    df.coalesce(1).write.mode("errorifexists").option("header", True) \
+    place = F.monotonically_increasing_id()
+    one = df.withColumn("_place", place).coalesce(1).sortWithinPartitions("_place").drop("_place")
+    one.write.mode("errorifexists").option("header", True) \
         .option("encoding", "UTF-8").csv(path)
-    return df.sparkSession.read.option("header", True).csv(path).count()
+    return df.sparkSession.read.option("header", True).option("multiLine", True).csv(path).count()
 

@@ -1,18 +1,16 @@
 """The layered lake: Silver and Gold tables published as consistent snapshots.
 
-Each refresh writes its tables into a new snapshot folder
-`<root>/<layer>/<snapshot>/<table>` and only then writes a small marker under
-`<root>/<layer>/_published/<snapshot>`.  Readers resolve the newest marker, so
-
-* a run stopped part way leaves no marker and is invisible: the previous
-  complete layer stays readable, never a mix of old and new tables;
-* a rerun writes a fresh snapshot and gives the same tables as one
-  uninterrupted run;
-* Gold records the Silver snapshot it was built from, so fact keys always
-  refer to dimensions of the same build.
-
-Old snapshots are kept; expiring them is a retention decision left to the
-operator of the lake.
+A run writes what it changes into a new folder `<root>/<layer>/<snapshot>` and
+only then writes a small marker under `<root>/<layer>/_published/<snapshot>`.
+The marker lists the folders of every table of the layer, so a snapshot may
+
+* replace a table (one new folder),
+* append to it (the earlier folders and a new one), or
+* take it over unchanged (the earlier folders).
+
+Readers resolve the newest marker.  A run stopped part way leaves none and is
+invisible: the previous layer stays readable, never a mix of old and new.
+One writer per layer at a time: of two that run together, the later commit wins.
 """
 
 from __future__ import annotations
@@ -25,7 +23,7 @@ from datetime import datetime, timezone
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-MARKER_SCHEMA = "snapshot string, tables array<string>, meta string"
+MARKER_SCHEMA = "snapshot string, folders map<string, array<string>>, meta string"
 
 
 def new_snapshot_id() -> str:
@@ -35,27 +33,32 @@ def new_snapshot_id() -> str:
 
 @dataclass(frozen=True)
 class Snapshot:
+    """One published state of a layer; `folders` has each table's folders below the layer."""
     layer: str
     snapshot: str
-    tables: tuple[str, ...]
+    folders: dict[str, list[str]]
     meta: dict
 
+    @property
+    def tables(self) -> tuple[str, ...]:
+        return tuple(self.folders)
+
 
 class Lake:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def table_path(self, layer: str, snapshot: str, name: str) -> str:
-        return f"{self.root}/{layer}/{snapshot}/{name}"
+    def begin(self, layer: str, base: Snapshot | None = None) -> "SnapshotWriter":
+        """Start a snapshot; nothing is visible to readers until commit().
 
-    def begin(self, layer: str) -> "SnapshotWriter":
-        """Start a snapshot; nothing is visible to readers until commit()."""
-        return SnapshotWriter(self, layer, new_snapshot_id())
+        Tables of `base` that the run doesn't write are taken over as they are."""
+        return SnapshotWriter(self, layer, new_snapshot_id(), base)
 
-    def publish(self, layer: str, tables: dict[str, DataFrame], meta: dict | None = None) -> Snapshot:
+    def publish(self, layer: str, tables: dict[str, DataFrame], meta: dict | None = None,
+                base: Snapshot | None = None) -> Snapshot:
         """Write every table into a new snapshot, then publish it atomically."""
-        w = self.begin(layer)
+        w = self.begin(layer, base)
         for name, df in tables.items():
             w.write(name, df)
         return w.commit(meta)
@@ -63,26 +66,29 @@ class Lake:
     def snapshots(self, layer: str) -> list[Snapshot]:
         """Published snapshots of a layer, newest first."""
         try:
-            rows = (self.spark.read.schema(MARKER_SCHEMA)
-                    .option("recursiveFileLookup", "true")
-                    .json(f"{self.root}/{layer}/_published").collect())
-        except AnalysisException:
+            markers = (self.spark.read.schema(MARKER_SCHEMA)
+                       .option("recursiveFileLookup", "true").json(f"{self.root}/{layer}/_published"))
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return []
-        snaps = [Snapshot(layer, r.snapshot, tuple(r.tables or ()), json.loads(r.meta or "{}"))
-                 for r in rows if r.snapshot]
+        snaps = [Snapshot(layer, r.snapshot, r.folders or {}, json.loads(r.meta or "{}"))
+                 for r in markers.collect() if r.snapshot]
         return sorted(snaps, key=lambda s: s.snapshot, reverse=True)
 
     def latest(self, layer: str, required: tuple[str, ...] = ()) -> Snapshot | None:
-        for s in self.snapshots(layer):
-            if set(required) <= set(s.tables):
-                return s
-        return None
+        """The newest snapshot, or None if there is none or it lacks a required table."""
+        newest = next(iter(self.snapshots(layer)), None)
+        return newest if newest and set(required) <= set(newest.tables) else None
 
     def read(self, layer: str, name: str, snapshot: Snapshot | None = None) -> DataFrame:
         snap = snapshot or self.latest(layer, (name,))
         if snap is None:
-            raise FileNotFoundError(f"no published {layer} snapshot holds {name!r} under {self.root}")
-        return self.spark.read.parquet(self.table_path(layer, snap.snapshot, name))
+            raise FileNotFoundError(f"the newest {layer} snapshot under {self.root} holds no {name!r}")
+        return self.read_folders(layer, snap.folders[name])
+
+    def read_folders(self, layer: str, folders: list[str]) -> DataFrame:
+        return self.spark.read.parquet(*[f"{self.root}/{layer}/{f}" for f in folders])
 
     def row_counts(self, snapshot: Snapshot) -> DataFrame:
         """Row count of every table of a snapshot, read back from storage."""
@@ -99,25 +105,36 @@ class SnapshotWriter:
     """Tables of one unpublished snapshot.  Tables written earlier can be read
     back (cutting lineage) to build later ones from exactly what was stored."""
 
-    def __init__(self, lake: Lake, layer: str, snapshot: str):
+    def __init__(self, lake: Lake, layer: str, snapshot: str, base: Snapshot | None = None):
         self.lake, self.layer, self.snapshot = lake, layer, snapshot
-        self.tables: list[str] = []
+        self.folders: dict[str, list[str]] = dict(base.folders) if base else {}
+
+    def new_folder(self, name: str) -> str:
+        """Make `name` consist of one new folder; returns the path to write it to."""
+        self.folders[name] = [f"{self.snapshot}/{name}"]
+        return f"{self.lake.root}/{self.layer}/{self.snapshot}/{name}"
 
     def write(self, name: str, df: DataFrame) -> DataFrame:
-        path = self.lake.table_path(self.layer, self.snapshot, name)
-        df.write.mode("errorifexists").parquet(path)
-        self.tables.append(name)
-        return self.lake.spark.read.parquet(path)
+        """Replace a table; returns it as stored."""
+        df.write.mode("errorifexists").parquet(self.new_folder(name))
+        return self.read(name)
+
+    def append(self, name: str, df: DataFrame) -> DataFrame:
+        """Add rows to a table without writing its earlier rows again; returns all of it."""
+        earlier = self.folders.get(name, [])
+        df.write.mode("errorifexists").parquet(self.new_folder(name))
+        self.folders[name] = earlier + self.folders[name]
+        return self.read(name)
 
     def read(self, name: str) -> DataFrame:
-        return self.lake.spark.read.parquet(self.lake.table_path(self.layer, self.snapshot, name))
+        return self.lake.read_folders(self.layer, self.folders[name])
 
     def commit(self, meta: dict | None = None) -> Snapshot:
         marker = self.lake.spark.createDataFrame(
-            [(self.snapshot, list(self.tables), json.dumps(meta or {}, default=str))], MARKER_SCHEMA)
+            [(self.snapshot, self.folders, json.dumps(meta or {}, default=str))], MARKER_SCHEMA)
         marker.coalesce(1).write.mode("errorifexists").json(
             f"{self.lake.root}/{self.layer}/_published/{self.snapshot}")
-        return Snapshot(self.layer, self.snapshot, tuple(self.tables), meta or {})
+        return Snapshot(self.layer, self.snapshot, self.folders, meta or {})
 
 
 def default_lake_root(spark: SparkSession, raw_root: str) -> str:

@@ -3,6 +3,9 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession, types as T
 
 from seatwise.schemas import RAW_SCHEMAS, type_name
@@ -12,9 +15,12 @@ def raw_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def file_schema(spark: SparkSession, root: str, name: str) -> T.StructType:
-    """The schema stored in the files (reads Parquet footers only)."""
-    return spark.read.parquet(raw_path(root, name)).schema
+def file_schemas(spark: SparkSession, root: str, name: str) -> list[T.StructType]:
+    """The different schemas stored in a table's files (reads every Parquet footer, no rows)."""
+    files = [unquote(f) for f in read_raw(spark, root, name).inputFiles()]
+    with ThreadPoolExecutor(16) as pool:  # one small Spark job a file
+        found = pool.map(lambda f: spark.read.parquet(f).schema, files)
+        return list({s.json(): s for s in found}.values())
 
 
 def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -35,6 +41,16 @@ def schema_check_rows(name: str, declared: T.StructType, actual: T.StructType) -
     return rows
 
 
+def table_check_rows(spark: SparkSession, root: str, name: str) -> list[tuple]:
+    """The rows of schema_check_rows over all files: of each column the first that isn't ok, if any."""
+    worst = {}
+    for actual in file_schemas(spark, root, name):
+        for row in schema_check_rows(name, RAW_SCHEMAS[name], actual):
+            if worst.setdefault(row[1], row)[4] == "ok":
+                worst[row[1]] = row
+    return list(worst.values())
+
+
 SCHEMA_CHECK_SCHEMA = "table_name string, column_name string, expected_type string, actual_type string, status string"
 
 
@@ -43,7 +59,7 @@ def schema_validation(spark: SparkSession, root: str,
     """Compare each raw table's stored columns and types with its declared schema."""
     rows = []
     for n in names:
-        rows += schema_check_rows(n, RAW_SCHEMAS[n], file_schema(spark, root, n))
+        rows += table_check_rows(spark, root, n)
     return spark.createDataFrame(rows, SCHEMA_CHECK_SCHEMA)
 
 
@@ -56,8 +72,7 @@ def require_valid_schemas(spark: SparkSession, root: str, names: tuple[str, ...]
     drifted from its declared schema."""
     bad = []
     for n in names:
-        bad += [r for r in schema_check_rows(n, RAW_SCHEMAS[n], file_schema(spark, root, n))
-                if r[4] != "ok"]
+        bad += [r for r in table_check_rows(spark, root, n) if r[4] != "ok"]
     if bad:
         raise SchemaMismatch("raw schema check failed: " + "; ".join(
             f"{t}.{c}: {s} (declared {e}, found {a})" for t, c, e, a, s in bad))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from seatwise.plans import activity, gold, refresh
 from seatwise.plans.silver import SilverInputs
-from seatwise.sources.lake import Lake
+from seatwise.sources.lake import Lake, default_lake_root
 from seatwise.sources.raw import SchemaMismatch, require_valid_schemas, schema_check_rows
 from seatwise.schemas import RAW_ATTEMPTS
 from tests.compare import assert_same_rows, rows_of
@@ -54,10 +54,59 @@ def test_schema_drift_stops_the_run(spark, tmp_path):
 def test_incremental_merge_equals_full_silver(spark, tmp_path):
     root = data_dir("odd")
     full = rows_of(SilverInputs(spark, root).attempts)
-    got = refresh.attempts_incremental_merge(spark, root, lake_root=str(tmp_path / "lake"))
+    lake = Lake(spark, str(tmp_path / "lake"))
+    got = refresh.attempts_incremental_merge(spark, root, lake_root=lake.root)
     assert_same_rows(rows_of(got), full)
-    again = refresh.merge_attempts_batch(got, SilverInputs(spark, root).raw_attempts)
-    assert again.count() == len(full)
+    again = refresh.merge_attempts_batch(lake, SilverInputs(spark, root).raw_attempts)
+    assert_same_rows(rows_of(lake.read("silver", "attempts", again)), full)
+    assert lake.read_folders("silver", again.folders["attempts"][-1:]).count() == 0
+
+
+def test_single_table_jobs_leave_a_consistent_star(spark, tmp_path):
+    """Earlier tables are taken over, and the fact follows keys that move."""
+    root = data_dir("sf0.001")
+    lake = Lake(spark, str(tmp_path / "lake"))
+    refresh.refresh_layers(spark, root, lake.root)
+
+    def hours():
+        star = refresh.star_tables(lake)
+        return rows_of(star["fact_attempts"].join(star["dim_time"], "time_sk").join(star["dim_campus"], "campus_sk")
+                       .select("attempt_id", "event_time", "campus"))
+
+    before = hours()
+    stored = lake.latest("gold").folders["fact_attempts"]
+    attempts = refresh.silver_tables(lake)["attempts"]
+    refresh.replace_dimension(lake, "dim_time", gold.dim_time(attempts))
+    assert lake.latest("gold").folders["fact_attempts"] == stored       # same members, same keys
+    last = F.expr("count(*) over ()") + 1 - F.col("time_sk")
+    refresh.replace_dimension(lake, "dim_time", gold.dim_time(attempts).withColumn("time_sk", last))
+    assert lake.latest("gold").folders["fact_attempts"] != stored
+    assert_same_rows(hours(), before)
+    known = gold.dim_campus(attempts.where("campus = 'Central'"))
+    refresh.replace_dimension(lake, "dim_campus", known)
+    assert_same_rows(hours(), [r for r in before if r[2] == "Central"])
+    assert refresh.star_tables(lake)["fact_attempts"].count() == attempts.count()
+
+
+def test_silver_jobs_replace_what_readers_see(spark):
+    root = data_dir("odd")
+    report = refresh.silver_quality_report_job(spark, root)
+    lake = Lake(spark, default_lake_root(spark, root))
+    assert_same_rows(rows_of(lake.read("silver", "quality_report")), rows_of(report))
+    merged = refresh.student_upsert_job(spark, root)
+    assert_same_rows(rows_of(refresh.silver_tables(lake)["students"]), rows_of(merged))
+    plain = refresh.silver_students_job(spark, root)
+    assert_same_rows(rows_of(refresh.silver_tables(lake)["students"]), rows_of(plain))
+
+
+def test_drift_in_any_file_stops_the_run(spark, tmp_path):
+    good = spark.read.parquet(os.path.join(data_dir("sf0.001"), "courses.parquet"))
+    path = str(tmp_path / "raw dir%41" / "courses.parquet")
+    good.write.parquet(path)
+    require_valid_schemas(spark, str(tmp_path / "raw dir%41"), ("courses",))
+    good.drop("capacity").write.mode("append").parquet(path)
+    with pytest.raises(SchemaMismatch, match="capacity: missing"):
+        require_valid_schemas(spark, str(tmp_path / "raw dir%41"), ("courses",))
 
 
 def test_incremental_append_keeps_keys(spark, tmp_path):
@@ -67,6 +116,7 @@ def test_incremental_append_keeps_keys(spark, tmp_path):
     lake = Lake(spark, lake_root)
     snaps = lake.snapshots("gold")
     new, old = snaps[0], snaps[1]
+    assert all(new.folders[t][:-1] == old.folders[t] for t in old.tables)   # nothing stored is written again
     for dim, nat, sk in (("dim_time", "event_time", "time_sk"), ("dim_campus", "campus", "campus_sk"),
                          ("dim_outcome", "outcome", "outcome_sk")):
         before = {r[0]: r[1] for r in lake.read("gold", dim, old).select(nat, sk).collect()}
@@ -124,12 +174,18 @@ def test_bursts_match_brute_force(spark):
     assert got == sorted(want)
 
 
+@pytest.mark.parametrize("dataset", ["sf0.001", "sf0.01", "odd"])
+def test_distinct_students_of_every_hour_and_course(spark, dataset):
+    att = SilverInputs(spark, data_dir(dataset)).attempts
+    hour = F.date_trunc("hour", F.col("attempted_at").cast("timestamp")).cast("timestamp_ntz")
+    for got, key in ((activity.approx_distinct_students_per_hour(att), hour),
+                     (activity.approx_distinct_students_per_course(att), F.col("course_code"))):
+        want = att.groupBy(key).agg(F.count("*"), F.countDistinct("student_id"))
+        assert_same_rows(rows_of(got), rows_of(want))
+
+
 def test_sketches_within_stated_error(spark):
     att = SilverInputs(spark, data_dir("sf0.01")).attempts
-    exact = {r.course_code: r.n for r in att.groupBy("course_code")
-             .agg(F.countDistinct("student_id").alias("n")).collect()}
-    for r in activity.approx_distinct_students_per_course(att).collect():
-        assert abs(r.approx_students - exact[r.course_code]) <= 0.05 * exact[r.course_code]
     lat = {}
     for r in att.where(F.col("campus").isNotNull()).select("campus", "latency_ms").collect():
         lat.setdefault(r.campus, []).append(r.latency_ms)
