@@ -153,14 +153,15 @@ def _configurations(counts: np.ndarray, size: int, rounds: int) -> Counter:
     place = {int(x): i for i, x in enumerate(lengths)}
     for _ in range(rounds):
         # prices follow the share of each length in a sequence, raised where little is covered yet
-        price = lengths / size * np.exp(covered.mean() - covered)
+        price = lengths / size * np.exp(np.minimum(covered.mean() - covered, 690))  # e**690 is still a number
         _, take = _best_fill(price, lengths, size)
+        # the largest room within each that a further piece is taken for
+        used, take = np.maximum.accumulate(np.where(take > 0, np.arange(size + 1), 0)).tolist(), take.tolist()
         for first in lengths[::-1]:
-            room, filling = size - int(first), [int(first)]
-            while room > 0 and take[room]:
-                if take[room] > 0:
-                    filling.append(int(take[room]))
-                room -= max(1, int(take[room]))
+            room, filling = used[size - int(first)], [int(first)]
+            while room:
+                filling.append(take[room])
+                room = used[room - take[room]]
             lack = 1 - covered[place[int(first)]] * 1.0
             amount = need[place[int(first)]] / filling.count(int(first)) / rounds * max(lack, 0.05)
             use[tuple(sorted(filling, reverse=True))] += amount
