@@ -1,10 +1,12 @@
-"""Line deduplication by aligning documents that share lines.
-
-A line that occurs once in a document and is not too short is an anchor.  Every document is
-paired with the first holder of each anchor it shares, so even a line that half the corpus
-has gives only one pair per document.  Pairs are aligned by patience diff: the longest rising
-run of shared anchors, grown to both sides over equal lines.  Aligned blocks with enough words
-are cut from the document with the larger id.
+"""Line deduplication by aligning documents that share passages.
+
+A passage is a line with enough words, or as few neighbouring lines as have them together.
+Every document is paired with the first holder of each passage it shares, so even a line that
+half the corpus has gives only one pair per document.  Pairs are aligned by patience diff: the
+longest rising run of passages that both have once, then the gaps between these in the same
+way.  What is left of the later document is aligned again until the two share nothing more, so
+repeated passages and those in another order are found too.  Lines of aligned passages are cut
+from the document with the larger id.
 """
 
 from __future__ import annotations
@@ -21,80 +23,105 @@ from pyspark.sql.types import StringType
 from seatwise.llm.storage import keep
 from seatwise.llm.texts import WHITE_SPACE, Texts, chunks
 
-#: Words that an anchor, and a block that is cut, has at least.
+#: Words that a passage has at least.
 MIN_WORDS = 8
 
 
-def _lines(batches):
+def _passages(words: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First line and end of each passage, in order.
+
+    words: of each line; first: first line of each text.  From every line on, and up to every
+    line, the fewest lines with enough words: together they cover all that two texts share.
+    """
+    total = np.concatenate([[0], np.cumsum(words)])
+    line = np.arange(len(words))
+    owner = np.repeat(np.arange(len(first) - 1), np.diff(first))
+    end = np.searchsorted(total, total[:-1] + MIN_WORDS)
+    start = np.searchsorted(total, total[1:] - MIN_WORDS, "right") - 1
+    on, up = end <= first[1:][owner], start >= first[:-1][owner]
+    up[up] = end[start[up]] != line[up] + 1  # not the same passage again
+    starts, ends = np.concatenate([line[on], start[up]]), np.concatenate([end[on], line[up] + 1])
+    order = np.lexsort((ends, starts))
+    return starts[order], ends[order]
+
+
+def _describe(batches):
     for batch in chunks(batches):
         texts = Texts(batch["text"])
         starts, ends, first = texts.lines()
         word = texts.runs(WHITE_SPACE)[0]
-        words = np.searchsorted(word, ends) - np.searchsorted(word, starts)
-        hashes = texts.hashes(starts, ends).view(np.int64)
-        owner = np.repeat(np.arange(len(texts)), np.diff(first))
-        order = np.lexsort((hashes, owner))
-        same = (hashes[order][1:] == hashes[order][:-1]) & (owner[order][1:] == owner[order][:-1])
-        once = np.ones(len(order), bool)
-        once[order[1:][same]] = once[order[:-1][same]] = False
-        anchor = once & (words >= MIN_WORDS)
-        bounds = pa.array(first.astype(np.int32))
-        anchors = np.concatenate([[0], np.cumsum(anchor)])[first].astype(np.int32)
-        yield pa.RecordBatch.from_arrays(
-            [batch["doc_id"], pa.ListArray.from_arrays(bounds, pa.array(hashes)), pa.ListArray.from_arrays(bounds, pa.array(words.astype(np.int32))),
-             pa.ListArray.from_arrays(pa.array(anchors), pa.array(hashes[anchor]))], names=["doc_id", "lines", "words", "anchors"])
-
-
-def aligned_lines(later: list[int], earlier: list[int], words: list[int], min_words: int = MIN_WORDS) -> list[int]:
-    """Numbers of the lines of `later` in blocks that it has in common with `earlier`, by patience diff."""
-    def once(lines: list[int]) -> dict[int, int]:
-        places: dict[int, int] = {}
-        for i, line in enumerate(lines):
-            places[line] = -1 if line in places else i
-        return places
-
-    there = once(earlier)
-    anchors = [(i, there.get(line, -1)) for line, i in once(later).items() if i >= 0]
-    piles: list[int] = []  # last place in the earlier text of each pile
-    tops: list[tuple[int, int, int]] = []
-    chain: list[tuple[int, int, int]] = []  # place, place in the earlier text, chain entry before
-    for i, j in anchors:
-        if j < 0:
-            continue
+        begin, end = _passages(np.searchsorted(word, ends) - np.searchsorted(word, starts), first)
+        hashes = texts.hashes(starts[begin], ends[end - 1]).view(np.int64)
+        bounds = pa.array(np.searchsorted(begin, first).astype(np.int32))
+        line = first[:-1][np.searchsorted(first, begin, "right") - 1]  # lines are numbered within their text
+        lists = [pa.ListArray.from_arrays(bounds, pa.array(x)) for x in (hashes, (begin - line).astype(np.int32), (end - line).astype(np.int32))]
+        yield pa.RecordBatch.from_arrays([batch["doc_id"], *lists], names=["doc_id", "passages", "starts", "ends"])
+
+
+def _rising(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The longest run of pairs, sorted by their first number, in which the second one rises too."""
+    piles: list[int] = []  # lowest second number that ends a run of each length
+    tops: list[int] = []
+    before: list[int] = []
+    for n, (_, j) in enumerate(pairs):
         pile = bisect_left(piles, j)
-        entry = (i, j, tops[pile - 1][2] if pile else -1)
-        chain.append(entry)
-        top = (i, j, len(chain) - 1)
-        if pile == len(piles):
-            piles.append(j)
-            tops.append(top)
-        else:
-            piles[pile], tops[pile] = j, top
-    pairs = []
-    at = tops[-1][2] if tops else -1
+        before.append(tops[pile - 1] if pile else -1)
+        piles[pile:pile + 1], tops[pile:pile + 1] = [j], [n]
+    run, at = [], tops[-1] if tops else -1
     while at >= 0:
-        i, j, at = chain[at]
-        pairs.append((i, j))
-    found: list[int] = []
-    end_i = end_j = 0
-    pairs.reverse()
-    for n, (i, j) in enumerate(pairs):
-        if i < end_i or j < end_j:
-            continue
-        low_i, low_j = i, j
-        while low_i > end_i and low_j > end_j and later[low_i - 1] == earlier[low_j - 1]:
-            low_i, low_j = low_i - 1, low_j - 1
-        end_i, end_j = i + 1, j + 1
-        while end_i < len(later) and end_j < len(earlier) and later[end_i] == earlier[end_j]:
-            end_i, end_j = end_i + 1, end_j + 1
-        if sum(words[low_i:end_i]) >= min_words:
-            found += range(low_i, end_i)
-    return found
+        run.append(pairs[at])
+        at = before[at]
+    return run[::-1]
+
+
+def _places(passages: list[int], start: int, end: int) -> dict[int, list[int]]:
+    places: dict[int, list[int]] = {}
+    for i in range(start, end):
+        places.setdefault(passages[i], []).append(i)
+    return places
+
+
+def patience_diff(later: list[int], earlier: list[int]) -> list[tuple[int, int]]:
+    """Places of equal passages, rising in both.
+
+    Where none is left that both have once, copies are paired in their order.
+    """
+    found = []
+    gaps = [(0, len(later), 0, len(earlier))]
+    while gaps:
+        i, end_i, j, end_j = gaps.pop()
+        here, there = _places(later, i, end_i), _places(earlier, j, end_j)
+        both = [x for x in here if x in there]
+        once = [x for x in both if len(here[x]) == len(there[x]) == 1]
+        run = _rising(sorted(pair for x in once or both for pair in zip(here[x], there[x], strict=False)))
+        found += run
+        if len(both) > len(run):
+            for next_i, next_j in [*run, (end_i, end_j)]:
+                if i < next_i and j < next_j:
+                    gaps.append((i, next_i, j, next_j))
+                i, j = next_i + 1, next_j + 1
+    return sorted(found)
+
+
+def aligned_lines(later: list[int], earlier: list[int], starts: list[int], ends: list[int]) -> list[int]:
+    """Numbers of the lines of `later` in passages that it has in common with `earlier`.
+
+    starts, ends: first line and end of each passage of `later`.
+    """
+    lines: set[int] = set()
+    left = list(range(len(later)))
+    while pairs := patience_diff([later[i] for i in left], earlier):
+        aligned = {later[left[i]] for i, _ in pairs}  # further copies of these go with them
+        for i in left:
+            if later[i] in aligned:
+                lines.update(range(starts[i], ends[i]))
+        left = [i for i in left if later[i] not in aligned]
+    return sorted(lines)
 
 
 def _align(batches):
     for batch in batches:
-        found = [aligned_lines(*row) for row in zip(*[batch[x].to_pylist() for x in ("lines", "earlier_lines", "words")], strict=True)]
+        found = [aligned_lines(*row) for row in zip(*[batch[x].to_pylist() for x in ("passages", "earlier_passages", "starts", "ends")], strict=True)]
         yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(found, pa.list_(pa.int32()))], names=["doc_id", "removed"])
 
 
@@ -111,14 +138,14 @@ def _without(text: pd.Series, removed: pd.Series) -> pd.Series:
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """doc_id and the sorted numbers (from 0) of the lines to cut, for documents that have any."""
     texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
-    lines = keep(texts.mapInArrow(_lines, "doc_id long, lines array<long>, words array<int>, anchors array<long>"))
-    anchors = lines.select("doc_id", F.explode("anchors").alias("anchor"))
-    first = anchors.groupBy("anchor").agg(F.min("doc_id").alias("earlier"), F.max("doc_id").alias("last")).where("earlier < last").drop("last")
-    pairs = anchors.join(first, "anchor").where("doc_id > earlier").select("doc_id", "earlier").distinct()
-    single = lines.dropDuplicates(["doc_id"])
-    both = (pairs.join(single.select("doc_id", "lines", "words"), "doc_id")
-            .join(single.select(F.col("doc_id").alias("earlier"), F.col("lines").alias("earlier_lines")), "earlier"))
-    return (both.select("doc_id", "lines", "words", "earlier_lines").mapInArrow(_align, "doc_id long, removed array<int>")
+    described = keep(texts.mapInArrow(_describe, "doc_id long, passages array<long>, starts array<int>, ends array<int>"))
+    passages = described.select("doc_id", F.explode(F.array_distinct("passages")).alias("passage"))
+    first = passages.groupBy("passage").agg(F.min("doc_id").alias("earlier"), F.max("doc_id").alias("last")).where("earlier < last").drop("last")
+    pairs = passages.join(first, "passage").where("doc_id > earlier").select("doc_id", "earlier").distinct()
+    single = described.dropDuplicates(["doc_id"])
+    both = (pairs.join(single, "doc_id")
+            .join(single.select(F.col("doc_id").alias("earlier"), F.col("passages").alias("earlier_passages")), "earlier"))
+    return (both.select("doc_id", "passages", "starts", "ends", "earlier_passages").mapInArrow(_align, "doc_id long, removed array<int>")
             .groupBy("doc_id").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("removed")))).alias("removed"))
             .where(F.size("removed") > 0))
 
@@ -127,7 +154,7 @@ def line_dedup(docs: DataFrame) -> DataFrame:
     """All rows of `docs` (doc_id, text and any others) with `text` lacking repeated lines, and
     `removed_lines`, the numbers of the lines that are gone.
 
-    The first holder of a block keeps it.  A null text stays null, and rows without an id stay
+    The first holder of a passage keeps it.  A null text stays null, and rows without an id stay
     as they are.  Rows that share an id are cut alike and never compared with each other.
     """
     removed = keep(repeated_lines(docs)).select(F.col("doc_id").alias("_id"), F.col("removed").alias("_removed"))

@@ -178,6 +178,24 @@ def test_lines_of_the_later_document_go(spark, empty):
     assert line_dedup.line_dedup(empty).count() == 0
 
 
+def check_lines(spark, texts):
+    """Lines go if they lie in neighbouring lines of eight words or more that an earlier text has."""
+    seen, want = set(), {}
+    for i, text in enumerate(texts):
+        lines = text.split("\n")
+        spans = [(a, b) for a in range(len(lines)) for b in range(a + 1, len(lines) + 1) if len(white_words("\n".join(lines[a:b]))) >= 8]
+        want[i] = sorted({x for a, b in spans if tuple(lines[a:b]) in seen for x in range(a, b)})
+        seen |= {tuple(lines[a:b]) for a, b in spans}
+    got = {x.doc_id: x.removed_lines for x in line_dedup.line_dedup(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert got == want and any(want.values())
+
+
+def test_repeated_and_reordered_lines_go(spark):
+    rng = random.Random(3)
+    lines = [prose(rng, 9) for _ in range(12)]
+    check_lines(spark, ["\n".join(rng.choices(lines, k=rng.randrange(1, 9)) + [prose(rng, 10)]) for _ in range(12)])
+
+
 def test_licenses(spark, empty):
     texts = [(1, "Released under the MIT License. All rights reserved"), (2, "CC-BY cc by"), (3, None), (4, "GNU Lesser General Public License"),
              (5, "SPDX-License-Identifier: Apache-2.0")]
