@@ -196,6 +196,12 @@ def test_repeated_and_reordered_lines_go(spark):
     check_lines(spark, ["\n".join(rng.choices(lines, k=rng.randrange(1, 9)) + [prose(rng, 10)]) for _ in range(12)])
 
 
+def test_passages_of_short_lines_go(spark):
+    rng = random.Random(4)
+    lines = ["", *[prose(rng, n) for n in (1, 1, 2, 3, 3, 4, 5, 7, 9)]]
+    check_lines(spark, ["\n".join(rng.choices(lines, k=rng.randrange(1, 14))) for _ in range(40)])
+
+
 def test_licenses(spark, empty):
     texts = [(1, "Released under the MIT License. All rights reserved"), (2, "CC-BY cc by"), (3, None), (4, "GNU Lesser General Public License"),
              (5, "SPDX-License-Identifier: Apache-2.0")]
