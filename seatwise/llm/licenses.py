@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 #: Phrases that always count, and their labels.
 BASE = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
-#: label: keyword: name, as a regular expression over words.
+#: label: keyword: name, as a regular expression over words.  The keyword is part of a word in
+#: whatever the name matches.
 NAMES = r"""
-0bsd: 0bsd: 0bsd|zero clause bsd
+0bsd: bsd: 0bsd|zero clause bsd
 afl-3.0: academic: academic free( software)?( 3 0)?
 agpl-3.0: affero: (gnu )?affero general public|gnu affero
 agpl-3.0: agpl: agpl( ?v?3)?( 0)?
@@ -34,11 +35,17 @@ bsd: bsd: bsd( style)?
 bsl-1.0: boost: boost( software)?( 1 0)?
 busl-1.1: business: business source( 1 1)?
 cc-by: attribution: (creative commons )?attribution( [1-4] [05])?( international| unported)?
-cc-by-nc: noncommercial: (creative commons )?attribution non ?commercial( [1-4] [05])?( international| unported)?
-cc-by-nc-nd: noderiv: (creative commons )?attribution non ?commercial no ?deriv(s|atives)( [1-4] [05])?
-cc-by-nc-sa: sharealike: (creative commons )?attribution non ?commercial share ?alike( [1-4] [05])?
-cc-by-nd: noderiv: (creative commons )?attribution no ?deriv(s|atives)( [1-4] [05])?
-cc-by-sa: sharealike: (creative commons )?attribution share ?alike( [1-4] [05])?( international| unported)?
+cc-by: by: (cc|creative commons) by( [1-4] [05])?( international| unported)?
+cc-by-nc: commercial: (creative commons )?attribution non ?commercial( [1-4] [05])?( international| unported)?
+cc-by-nc: by: (cc|creative commons) by nc( [1-4] [05])?( international| unported)?
+cc-by-nc-nd: deriv: (creative commons )?attribution non ?commercial no ?deriv(s|atives)( [1-4] [05])?( international| unported)?
+cc-by-nc-nd: by: (cc|creative commons) by nc nd( [1-4] [05])?( international| unported)?
+cc-by-nc-sa: alike: (creative commons )?attribution non ?commercial share ?alike( [1-4] [05])?( international| unported)?
+cc-by-nc-sa: by: (cc|creative commons) by nc sa( [1-4] [05])?( international| unported)?
+cc-by-nd: deriv: (creative commons )?attribution no ?deriv(s|atives)( [1-4] [05])?( international| unported)?
+cc-by-nd: by: (cc|creative commons) by nd( [1-4] [05])?( international| unported)?
+cc-by-sa: alike: (creative commons )?attribution share ?alike( [1-4] [05])?( international| unported)?
+cc-by-sa: by: (cc|creative commons) by sa( [1-4] [05])?( international| unported)?
 cc: creative: creative commons
 cc0-1.0: cc0: cc0( 1 0)?( universal)?
 cddl-1.0: common: common development and distribution
@@ -64,7 +71,8 @@ ipl-1.0: ibm: ibm public
 isc: isc: isc
 lgpl-2.1: lgpl: (gnu )?lgpl( version)? v?2( 1)?|lgplv2
 lgpl-3.0: lgpl: (gnu )?lgpl( version)? v?3( 0)?|lgplv3
-lgpl: lesser: (gnu )?(lesser|library) general public
+lgpl: lesser: (gnu )?lesser general public
+lgpl: library: (gnu )?library general public
 lgpl: lgpl: (gnu )?lgpl
 lppl-1.3c: latex: latex project public
 lucent: lucent: lucent public
@@ -93,7 +101,8 @@ unlicense: unlicense: unlicense
 upl-1.0: universal: universal permissive
 vim: vim: vim
 w3c: w3c: w3c( software)?
-wtfpl: want: do what the fuck you want to public|wtfpl
+wtfpl: want: do what the fuck you want to public
+wtfpl: wtfpl: wtfpl
 x11: x11: x11
 zlib: zlib: zlib( libpng)?
 zpl: zope: zope public
@@ -114,6 +123,7 @@ OTHERS = (
     ("proprietary", "proprietary", 2, "proprietary and confidential( copyright)?"),
     ("public-domain", "domain", 1, "public domain"),
     ("public-domain", "domain", 2, "(dedicated to|released into|placed in) the public domain"),
+    *[(f"cc-by-{terms}".replace(" ", "-"), "cc", 1, f"cc by {terms}") for terms in ("nc", "nc nd", "nc sa", "nd", "sa")],
 )
 
 #: No rule matches a text without any of these.

@@ -214,6 +214,43 @@ def test_licenses(spark, empty):
     assert licenses.license_scan(empty).count() == 0
 
 
+def ways(parsed):
+    """A text for each way through a parsed regular expression."""
+    out = [""]
+    for kind, value in parsed:
+        name = str(kind)
+        if name == "LITERAL":
+            more = [chr(value)]
+        elif name == "IN":
+            more = [chr(value[0][1] if str(value[0][0]) == "LITERAL" else value[0][1][0])]
+        elif name == "BRANCH":
+            more = [x for branch in value[1] for x in ways(branch)]
+        elif name == "SUBPATTERN":
+            more = ways(value[3])
+        else:
+            assert name == "MAX_REPEAT" and value[0] == 0
+            more = ["", *ways(value[2])]
+        out = [a + b for a in out for b in more]
+    return out
+
+
+def test_every_license_name_is_found(spark):
+    names = [line.split(": ", 2) for line in licenses.NAMES.strip().splitlines()]
+    texts = [(label, f"{name} license") for label, _, pattern in names for name in ways(re._parser.parse(pattern))]
+    frame = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(texts)], "doc_id long, text string")
+    got = {x.doc_id: x.rule_labels for x in licenses.license_scan(frame).collect()}
+    every = {text: {a for a, b in texts if b == text} for _, text in texts}  # a few names stand for two versions
+    assert [(x, got[i]) for i, x in enumerate(texts) if not every[x[1]] & set(got[i])] == []
+
+
+def test_short_creative_commons_names(spark):
+    texts = ["Licensed under CC BY-NC 4.0.", "CC-BY-NC-SA 4.0", "SPDX-License-Identifier: CC-BY-ND-4.0", "Licensed under Creative Commons BY 4.0",
+             "Attribution Non-Commercial License", "WTFPL license", "Library General Public License", "Zero Clause BSD License"]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = [(x.rule_labels, round(3 * x.score)) for x in licenses.license_scan(frame).orderBy("doc_id").collect()]
+    assert got == [(["cc-by-nc"], 2), (["cc-by-nc-sa"], 1), (["cc-by-nd"], 3), (["cc-by"], 2), (["cc-by-nc"], 1), (["wtfpl"], 1), (["lgpl"], 1), (["0bsd"], 1)]
+
+
 def test_toxicity_of_held_out_documents(spark, empty):
     rng = random.Random(2)
     texts = [(i, prose(rng, 40) + (" zorgle" + rng.choice("abc") if i % 5 == 0 else ""), int(i % 5 == 0)) for i in range(400)]  # an invented insult
