@@ -48,6 +48,7 @@ class Encoder:
     The tokenizer never joins characters across a single space between two others, so a text
     is encoded space by space, and each such part only once.  Latin parts are merged by rank,
     which gives the same ids several times faster; all others go through the tokenizer itself.
+    So do whole texts that hold one of its added tokens, such as <|endoftext|>.
     """
 
     def __init__(self, folder: str):
@@ -66,7 +67,8 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(os.path.join(self.folder, "byte_bpe_50k.json"))
-        self.tokenizer.encode_special_tokens = True
+        added = [re.escape(token.content) for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.has_added = re.compile("|".join(added) or "(?!)").search
         with open(os.path.join(self.folder, "byte_bpe_50k.tiktoken"), "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self.by_rank = tiktoken.Encoding("ranks", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
@@ -93,7 +95,7 @@ class Encoder:
             self._load()
         if len(self.known) > _REMEMBER:
             self.known.clear()
-        split = [text.split(" ") for text in texts]
+        split = [[text] if self.has_added(text) else text.split(" ") for text in texts]
         found = [list(map(self.known.get, parts[1:])) for parts in split]
         missing = [[i for i, known in enumerate(ids, 1) if known is None] for ids in found]
         fresh = {parts[i] for parts, places in zip(split, missing, strict=True) for i in places}

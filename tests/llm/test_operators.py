@@ -161,6 +161,16 @@ def test_packing_keeps_every_token(docs, rows, empty):
     assert packing.pack(empty, folder).count() == 0
 
 
+def test_added_tokens_are_encoded_like_the_tokenizer_does():
+    from tokenizers import Tokenizer
+
+    folder = os.environ["TOKENIZER_DIR"]
+    tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    texts = ["a <|endoftext|> b", "x<|endoftext|>y z", "<|endoftext|>", "a b", "a <|endoftext| > b"]
+    want = [b"".join(t.to_bytes(4, "little") for t in tokenizer.encode(x, add_special_tokens=False).ids) for x in texts]
+    assert len(want[0]) == 4 * 4 and packing.Encoder(folder).encode(texts) == want
+
+
 def test_shards_are_even_and_keep_copies_together(docs, rows, empty):
     got = sharding.balanced_shards(docs, 4).collect()
     shard = {x.doc_id: x.shard for x in got}
