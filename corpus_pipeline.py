@@ -20,18 +20,28 @@ def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     return quality.good_documents(docs, quality.trusted_ids(spark.read.parquet(f"{root}/labels.parquet")))
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """A stored copy of `docs` with `_row`, a number for each row that rises with doc_id; rows without an id come last.
+
+    Ids may be missing or come again, with the same text or another one.
+    """
+    return keep_table(docs.sort(F.col("doc_id").asc_nulls_last(), F.xxhash64("text")).withColumn("_row", F.monotonically_increasing_id()))
+
+
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Cut lines that an earlier document has; documents of which nothing is left go."""
-    cut = line_dedup.line_dedup(docs).where((F.size("removed_lines") == 0) | (F.trim("text") != ""))
+    """Cut lines that an earlier row has; rows of which nothing is left go."""
+    rows = _numbered(docs).withColumnsRenamed({"doc_id": "_doc_id", "_row": "doc_id"})
+    cut = line_dedup.line_dedup(rows).where((F.size("removed_lines") == 0) | (F.trim("text") != ""))
     changed = F.when(F.size("removed_lines") > 0, F.length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars"))
-    return cut.withColumn("n_chars", changed).select(docs.columns)
+    return cut.withColumn("n_chars", changed).drop("doc_id").withColumnRenamed("_doc_id", "doc_id").select(docs.columns)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Of documents that are linked by similarity, keep the one with the smallest id."""
-    groups = ngram_join.similar_documents(docs)
-    gone = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("_id")).distinct()
-    return docs.join(gone, F.col("doc_id") == F.col("_id"), "left_anti")
+    """Of rows that are linked by similarity, keep the one with the smallest id."""
+    rows = _numbered(docs)
+    groups = ngram_join.similar_documents(rows.select(F.col("_row").alias("doc_id"), "text"))
+    gone = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("_row"))
+    return rows.join(gone, "_row", "left_anti").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -9,6 +9,7 @@ from collections import Counter
 
 import pytest
 
+import corpus_pipeline
 from seatwise.llm import (
     decontamination, licenses, line_dedup, ngram_join, packing, quality, sharding, suffix_dedup, toxicity, warc,
 )
@@ -284,3 +285,15 @@ def test_warc_records_refer_to_their_source(spark):
     about = next(x for x in got if x.warc_type == "metadata" and x.refers_to)
     assert text.block == "T & t\nOne two\nx" and text.source_payload_digest == warc.digest(page.encode()) == about.source_payload_digest
     assert "outlink: http://a.example/x\r\n" in about.block and about.block_digest == warc.digest(about.block.encode())
+
+
+def test_pipeline_keeps_one_row_of_each_text(spark):
+    rng = random.Random(6)
+    a, b, c, d, line = [prose(rng, 40) for _ in range(5)]
+    rows = [(1, a), (1, a), (2, b), (3, b), (3, c), (None, d), (None, d), (None, a), (4, f"{line}\n{prose(rng, 30)}"), (4, f"{prose(rng, 30)}\n{line}")]
+    docs = spark.createDataFrame([(i, text, len(text)) for i, text in rows], "doc_id long, text string, n_chars long")
+    similar = corpus_pipeline.keep_one_of_similar(spark, docs, "").collect()
+    assert Counter((x.doc_id, x.text) for x in similar) == Counter([(1, a), (2, b), (3, c), (None, d), *rows[-2:]])
+    cut = corpus_pipeline.cut_repeated_lines(spark, docs, "").collect()
+    assert Counter(line for x in cut for line in x.text.split("\n")) == Counter({line for _, text in rows for line in text.split("\n")})
+    assert all(x.n_chars == len(x.text) for x in cut)
