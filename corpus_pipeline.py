@@ -37,9 +37,9 @@ def cut_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataF
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Of rows that are linked by similarity, keep the one with the smallest id."""
+    """Of rows that are linked by sharing 80% of their five-word shingles, keep the one with the smallest id."""
     rows = _numbered(docs)
-    groups = ngram_join.similar_documents(rows.select(F.col("_row").alias("doc_id"), "text"))
+    groups = ngram_join.similar_documents(rows.select(F.col("_row").alias("doc_id"), "text"), n=5, percent=80)
     gone = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("_row"))
     return rows.join(gone, "_row", "left_anti").select(docs.columns)
 

@@ -297,3 +297,11 @@ def test_pipeline_keeps_one_row_of_each_text(spark):
     cut = corpus_pipeline.cut_repeated_lines(spark, docs, "").collect()
     assert Counter(line for x in cut for line in x.text.split("\n")) == Counter({line for _, text in rows for line in text.split("\n")})
     assert all(x.n_chars == len(x.text) for x in cut)
+
+
+def test_pipeline_drops_copies_with_scattered_changes(spark):
+    words = [f"w{i}" for i in range(1000)]
+    copy = [f"x{i}" if i % 45 == 20 and i < 950 else word for i, word in enumerate(words)]
+    assert sum(a != b for a, b in zip(words, copy, strict=True)) == 21
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(copy))], "doc_id long, text string")
+    assert [x.doc_id for x in corpus_pipeline.keep_one_of_similar(spark, docs, "").collect()] == [1]
