@@ -24,8 +24,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seatwise.llm.graph import components
+from seatwise.llm.shingles import HASH_BITS, packed, set_ids, shingle_sets, unpacked
 from seatwise.llm.storage import keep
-from seatwise.llm.texts import WHITE_SPACE, Texts, chunks, mix, window_starts, windows
+from seatwise.llm.texts import chunks, mix
 
 SHINGLE = 4
 PERCENT = 85
@@ -34,39 +35,13 @@ BLOCK = 200
 #: Counters for how often shingles occur; they only decide the order of shingles.
 COUNTERS = 1 << 20
 _PIECE = 1 << 13
-#: Bits of a shingle's hash.
-_BITS = 50
-
-
-def _shingle_sets(column: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted distinct shingles of all texts, and where each text's begin."""
-    texts = Texts(column, lower=True)
-    starts, ends, first = texts.runs(WHITE_SPACE)
-    words = texts.hashes(starts, ends)
-    at, owner = window_starts(first, n)
-    shingles = windows(words, n)[at] if len(at) else np.zeros(0, np.uint64)
-    n_words = np.diff(first)
-    for i in np.flatnonzero((n_words > 0) & (n_words < n)):
-        own = words[first[i]:first[i + 1]]
-        shingles, owner = np.append(shingles, windows(own, len(own))[0] ^ np.uint64(len(own))), np.append(owner, i)
-    # one sort by text and shingle: rows of a chunk number fewer than 2**14
-    keys = np.sort((owner.astype(np.uint64) << np.uint64(_BITS)) | (shingles >> np.uint64(64 - _BITS)))
-    keys = keys[np.concatenate([np.ones(min(1, len(keys)), bool), keys[1:] != keys[:-1]])]
-    bounds = np.searchsorted(keys, np.arange(len(texts) + 1, dtype=np.uint64) << np.uint64(_BITS))
-    return keys & np.uint64((1 << _BITS) - 1), bounds
-
-
-def _set_ids(shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """One hash for each set."""
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(shingles ^ np.uint64(0xA5A5A5A5)))])
-    return mix(sums[bounds[1:]] - sums[bounds[:-1]] + np.diff(bounds).astype(np.uint64)).view(np.int64)
 
 
 def _describe(n: int):
     def describe(batches):
         for batch in chunks(batches):
-            shingles, bounds = _shingle_sets(batch["text"], n)
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(np.diff(bounds)), pa.array(_set_ids(shingles, bounds))], names=["doc_id", "n_shingles", "set_id"])
+            shingles, bounds = shingle_sets(batch["text"], n)
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(np.diff(bounds)), pa.array(set_ids(shingles, bounds))], names=["doc_id", "n_shingles", "set_id"])
     return describe
 
 
@@ -76,8 +51,8 @@ def _count(n: int):
         counts = np.zeros(COUNTERS, np.uint32)
         seen = np.zeros(0, np.int64)
         for batch in chunks(batches):
-            shingles, bounds = _shingle_sets(batch["text"], n)
-            ids = _set_ids(shingles, bounds)
+            shingles, bounds = shingle_sets(batch["text"], n)
+            ids = set_ids(shingles, bounds)
             fresh = np.zeros(len(ids), bool)
             fresh[np.unique(ids, return_index=True)[1]] = True  # copies in one task count once
             fresh &= ~np.isin(ids, seen)
@@ -110,8 +85,8 @@ def _prefixes(shared, n: int, percent: int):
     def prefixes(batches):
         seen = np.zeros(0, np.int64)
         for batch in chunks(batches):
-            shingles, bounds = _shingle_sets(batch["text"], n)
-            ids, sizes = _set_ids(shingles, bounds), np.diff(bounds)
+            shingles, bounds = shingle_sets(batch["text"], n)
+            ids, sizes = set_ids(shingles, bounds), np.diff(bounds)
             fresh = np.zeros(len(ids), bool)
             fresh[np.unique(ids, return_index=True)[1]] = True
             fresh &= ~np.isin(ids, seen) & (sizes > 0)
@@ -119,7 +94,7 @@ def _prefixes(shared, n: int, percent: int):
             owner = np.repeat(np.arange(len(sizes)), sizes)
             often = shared.value[(shingles % np.uint64(COUNTERS)).astype(np.int64)]
             rarity = np.minimum(16 * np.log2(often + 1), 1023).astype(np.uint64)
-            order = np.argsort((owner.astype(np.uint64) << np.uint64(50)) | (rarity << np.uint64(40)) | (shingles >> np.uint64(_BITS - 40)))
+            order = np.argsort((owner.astype(np.uint64) << np.uint64(50)) | (rarity << np.uint64(40)) | (shingles >> np.uint64(HASH_BITS - 40)))
             place = np.arange(len(order)) - bounds[:-1][owner]
             first = (place <= sizes[owner] - -(-sizes[owner] * percent // 100)) & fresh[owner]
             yield pa.RecordBatch.from_arrays(
@@ -245,7 +220,7 @@ def _search(percent: int):
     def links(rows) -> list[tuple[int, int]]:
         if len(rows) < 2:
             return []
-        found = divide_skip([_unpacked(x["shingles"]) for x in rows], [x["asks"] for x in rows], percent)
+        found = divide_skip([unpacked(x["shingles"]) for x in rows], [x["asks"] for x in rows], percent)
         return [(rows[a]["doc_id"], rows[b]["doc_id"]) for a, b in found]
 
     def search(batches):
@@ -264,22 +239,11 @@ def _search(percent: int):
     return search
 
 
-def _packed(shingles: np.ndarray) -> bytes:
-    """Sorted shingles byte by byte, which compresses well."""
-    return shingles.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :7].T.tobytes()
-
-
-def _unpacked(data: bytes) -> np.ndarray:
-    wide = np.zeros((len(data) // 7, 8), np.uint8)
-    wide[:, :7] = np.frombuffer(data, np.uint8).reshape(7, -1).T
-    return wide.view("<u8").reshape(-1)
-
-
 def _shingles(n: int):
     def shingles(batches):
         for batch in chunks(batches):
-            found, bounds = _shingle_sets(batch["text"], n)
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array([_packed(found[a:b]) for a, b in zip(bounds[:-1], bounds[1:], strict=True)], pa.binary())],
+            found, bounds = shingle_sets(batch["text"], n)
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array([packed(found[a:b]) for a, b in zip(bounds[:-1], bounds[1:], strict=True)], pa.binary())],
                                              names=["doc_id", "shingles"])
     return shingles
 

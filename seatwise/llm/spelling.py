@@ -9,8 +9,8 @@ found a neighbour.  The longer of two neighbours finds the shorter one.
 Two neighbours agree in one half of the word at least.  So the search starts in the middle,
 in a trie of the words for an edit in the second half and in one of the reversed words for an
 edit in the first.  There few letters can follow, and the search needs half the steps.  It
-also ends early: below some letter there is often one word left, whose rest is then compared
-at once.
+also ends early: each edge has a bit map of how the words below it go on, which few edited
+states pass by chance, and where one word is left, its rest is compared at once.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from collections import Counter
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seatwise.llm.storage import keep, keep_table
@@ -71,6 +71,11 @@ def _node(depth: Column) -> Column:
     return F.xxhash64("back", F.substring("letters", F.lit(1), depth))
 
 
+def _bit(rest: str) -> Column:
+    """One of 64 bits for a hash."""
+    return F.expr(f"shiftleft(1L, cast(pmod({rest}, 64) as int))")
+
+
 def _spelled(words: DataFrame) -> DataFrame:
     """Each word (id, word) forwards and backwards."""
     ways = F.array(F.struct(F.lit(False).alias("back"), F.col("word").alias("letters")),
@@ -79,12 +84,16 @@ def _spelled(words: DataFrame) -> DataFrame:
 
 
 def trie(words: DataFrame, least: int) -> DataFrame:
-    """The edges of the tries from `least` letters on: node, letter and next node, and how many
-    `words` go that way; where it is one, its id and a hash of the rest of it."""
+    """The edges of the tries from `least` letters on, at nodes that at least two words pass.
+
+    node, letter and next node; how many `words` go that way, and a bit for each `rest` that
+    they have; where it is one word, its id and a hash of its rest."""
     depth = F.col("depth")
     steps = _spelled(words).withColumn("depth", F.explode(F.sequence(F.lit(least), F.length("letters"))))
     return (steps.select(_node(depth).alias("node"), _letter(depth).alias("letter"), _node(depth + 1).alias("next"), _rest(depth + 1).alias("rest"), "id")
-            .groupBy("node", "letter").agg(F.max("next").alias("next"), F.count("*").alias("words"), F.max("rest").alias("rest"), F.max("id").alias("other")))
+            .groupBy("node", "letter").agg(F.max("next").alias("next"), F.count("*").alias("words"), F.bit_or(_bit("rest")).alias("rests"),
+                                           F.max("rest").alias("rest"), F.max("id").alias("other"))
+            .withColumn("passing", F.sum("words").over(Window.partitionBy("node"))).where("passing > 1").drop("passing"))
 
 
 def _step(states: DataFrame, edges: DataFrame) -> DataFrame:
@@ -95,8 +104,9 @@ def _step(states: DataFrame, edges: DataFrame) -> DataFrame:
         # the other letter is the larger one, so that only one of two neighbours finds the other
         F.when(~edited & (own != "") & (letter > own), F.struct((at + 1).alias("to"), F.lit(True).alias("now_edited"))),
         F.when(~edited & (own != "") & (letter == _letter(at + 1)), F.struct((at + 2).alias("to"), F.lit(True).alias("now_edited")))))
-    moved = states.join(edges, "node").select("id", "letters", "next", "words", "rest", "other", F.inline(moves))
-    return (moved.where((F.col("words") > 1) | (F.col("now_edited") & (_rest(F.col("to")) == F.col("rest"))))
+    moved = states.join(edges, "node").select("id", "letters", "next", "words", "rests", "rest", "other", F.inline(moves)).withColumn("own_rest", _rest(F.col("to")))
+    goes_on = F.when(F.col("words") > 1, ~F.col("now_edited") | (F.col("rests").bitwiseAND(_bit("own_rest")) != 0))
+    return (moved.where(goes_on.otherwise(F.col("now_edited") & (F.col("own_rest") == F.col("rest"))))
             .select("id", "letters", F.col("to").alias("at"), F.col("next").alias("node"), F.col("now_edited").alias("edited"), "words", "other"))
 
 
