@@ -20,7 +20,7 @@ def half_up_ratio(num: Column, den: Column, places: int = 2) -> Column:
     scale = 10 ** places
     n = num.cast("decimal(38,0)")
     d = den.cast("decimal(38,0)")
-    q = F.floor((n * F.lit(2 * scale) + d) / (d * F.lit(2)))
+    q = F.call_function("div", n * F.lit(2 * scale) + d, d * F.lit(2))  # whole numbers: a decimal quotient would be rounded first
     return F.when(den > 0, q.cast("double") / F.lit(float(scale)))
 
 

@@ -9,18 +9,20 @@ from pyspark.sql import DataFrame, functions as F, types as T
 from seatwise.functions import parse_decimal, to_event_time, to_flag, to_integer, trim_unicode
 
 
-def conform_schema(df: DataFrame, schema: T.StructType, strict: bool = True) -> DataFrame:
+def conform_schema(df: DataFrame, schema: T.StructType, strict: bool = True, as_delivered: bool = False) -> DataFrame:
     """Cast every column named in `schema` to its type: text is trimmed,
     integers truncate (strict: malformed input stops the job), decimals parse
     to NULL when malformed, flags default to false, timestamps parse (strict:
-    a malformed non-null value stops the job).  Other columns pass through."""
+    a malformed non-null value stops the job).  Other columns pass through.
+
+    `as_delivered` changes no value: text isn't trimmed, and missing or malformed flags are NULL."""
     rules = {
-        T.StringType: lambda c: trim_unicode(c),
+        T.StringType: lambda c: F.col(c) if as_delivered else trim_unicode(c),
         T.LongType: lambda c: to_integer(c, strict),
         T.IntegerType: lambda c: to_integer(c, strict).cast("int"),
         T.DoubleType: lambda c: (F.col(c).cast("double") if isinstance(df.schema[c].dataType, T.NumericType)
                                  else parse_decimal(F.col(c).cast("string"))),
-        T.BooleanType: lambda c: to_flag(c),
+        T.BooleanType: lambda c: F.col(c).try_cast("boolean") if as_delivered else to_flag(c),
         T.TimestampNTZType: lambda c: (F.col(c) if isinstance(df.schema[c].dataType, T.TimestampNTZType)
                                        else to_event_time(c, strict)),
     }

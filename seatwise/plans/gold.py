@@ -76,7 +76,7 @@ def dim_outcome(attempts: DataFrame, start: int = 0) -> DataFrame:
 
 
 #: Per dimension: the column of clean attempts that names its member, the member's column and its key.
-_LOOKUPS = {"dim_time": ("attempted_at", "event_time", "time_sk"),
+LOOKUPS = {"dim_time": ("attempted_at", "event_time", "time_sk"),
             "dim_student": ("student_id", "student_id", "student_sk"),
             "dim_course": ("course_code", "course_code", "course_sk"),
             "dim_campus": ("campus", "campus", "campus_sk"),
@@ -89,7 +89,7 @@ def fact_attempts(attempts: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     Orphans keep their row with a NULL key; a NULL campus matches the NULL
     member of the campus dimension."""
     f, keys = attempts, []
-    for name, (column, member, key) in _LOOKUPS.items():
+    for name, (column, member, key) in LOOKUPS.items():
         if name in dims:
             d = dims[name].select(F.col(member).alias(f"_{key}"), key)
             same = F.col(column).eqNullSafe(F.col(f"_{key}")) if name == "dim_campus" else F.col(column) == F.col(f"_{key}")

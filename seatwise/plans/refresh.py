@@ -11,11 +11,13 @@ same tables; a stopped run publishes nothing.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from seatwise.plans import gold
+from seatwise.plans.dashboard import saved_views, wide_for
 from seatwise.plans.quality import quality_report
 from seatwise.plans.reports import REPORTS, run_report
 from seatwise.plans.silver import (
@@ -48,14 +50,18 @@ def table_counts(tables: dict[str, DataFrame], names) -> list[tuple[str, int]]:
 
 # ---------------------------------------------------------------- Silver
 
-def silver_refresh(spark: SparkSession, raw_root: str, lake_root: str | None = None) -> tuple[Snapshot, DataFrame]:
+def silver_refresh(spark: SparkSession, raw_root: str, lake_root: str | None = None,
+                   received_before: dt.datetime | None = None) -> tuple[Snapshot, DataFrame]:
     """Validate raw schemas, then write Silver students, courses and attempts,
-    the attempts quarantine and the quality report as one snapshot.
+    the attempts quarantine and the quality report as one snapshot.  With
+    `received_before`, later deliveries of attempts are left out.
 
     Returns the snapshot and (table_name, bronze_rows, silver_rows)."""
     require_valid_schemas(spark, raw_root, RAW_FOR_SILVER)
     lake = _lake(spark, raw_root, lake_root)
     raw = {n: read_raw(spark, raw_root, n) for n in RAW_FOR_SILVER}
+    if received_before is not None:
+        raw["attempts"] = raw["attempts"].where(F.col("received_at") < F.lit(received_before).cast("timestamp_ntz"))
     w = lake.begin(SILVER)
     silver = {
         "students": w.write("students", clean_students(raw["students"])),
@@ -134,6 +140,42 @@ def refresh_layers(spark: SparkSession, raw_root: str, lake_root: str | None = N
             .unionByName(gcounts.select(F.lit("gold").alias("layer"), "table_name", "rows")))
 
 
+def dashboard_saved_views_job(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Refresh both layers, then all saved dashboard views from this one Gold build."""
+    lake = _lake(spark, raw_root, None)
+    silver_snapshot, _ = silver_refresh(spark, raw_root, lake.root)
+    star = star_tables(lake, gold_refresh(spark, lake, silver_snapshot)[0])
+    return saved_views(wide_for(star, "course_code", "hour"))
+
+
+DEFAULT_CUTOFFS = (dt.datetime(2026, 7, 22), dt.datetime(2026, 7, 24), dt.datetime(2026, 8, 1))
+
+
+def layer_build_retention(spark: SparkSession, raw_root: str, cutoffs: Sequence[dt.datetime] = DEFAULT_CUTOFFS,
+                          keep: int = 2, lake_root: str | None = None) -> DataFrame:
+    """Publish a build of both layers for each cutoff, from the attempts received before it,
+    then keep the newest `keep` builds and expire the older ones (see Lake.expire).
+
+    Returns (cutoff, layer, table_name, rows, kept).  A Silver build that a kept Gold build
+    was made from is kept as well."""
+    lake = _lake(spark, raw_root, lake_root)
+    built = []
+    for cutoff in cutoffs:
+        silver, _ = silver_refresh(spark, raw_root, lake.root, received_before=cutoff)
+        star, _ = gold_refresh(spark, lake, silver)
+        rows = [(SILVER, silver.snapshot, name, n) for name, _, n in silver.meta["counts"]]
+        built += [(cutoff, *row) for row in rows + [(GOLD, star.snapshot, name, n) for name, n in star.meta["counts"]]]
+    lake.expire(GOLD, keep)
+    lake.expire(SILVER, keep, {snap.meta.get("silver_snapshot") for snap in lake.snapshots(GOLD)})
+    left = {(layer, snap.snapshot) for layer in (SILVER, GOLD) for snap in lake.snapshots(layer)}
+    return spark.createDataFrame([(cutoff, layer, name, n, (layer, snapshot) in left) for cutoff, layer, snapshot, name, n in built],
+                                 "cutoff timestamp_ntz, layer string, table_name string, rows bigint, kept boolean")
+
+
+def layer_build_retention_job(spark: SparkSession, raw_root: str) -> DataFrame:
+    return layer_build_retention(spark, raw_root)
+
+
 def refresh_layers_job(spark: SparkSession, raw_root: str) -> DataFrame:
     return refresh_layers(spark, raw_root)
 
@@ -312,14 +354,15 @@ def gold_incremental_append(spark: SparkSession, raw_root: str, cutoff: dt.datet
                           {"raw_root": raw_root, "received_before": cutoff}, lake.latest(SILVER))
     base, _ = gold_refresh(spark, lake, before)
     old = star_tables(lake, base)
-    after = silver_tables(lake, lake.publish(SILVER, {"attempts": clean_attempts(raw)}, {"raw_root": raw_root}, before))
+    now = lake.publish(SILVER, {"attempts": clean_attempts(raw)}, {"raw_root": raw_root}, before)
+    after = silver_tables(lake, now)
 
     w = lake.begin(GOLD, base)
     fresh = after["attempts"].join(old["fact_attempts"].select("attempt_id"), "attempt_id", "left_anti")
     rebuilt = gold.build_dimensions(after["attempts"], after["students"], after["courses"])
     dims = {n: w.append(n, new_members(n, old[n], rebuilt[n])) for n in DIM_KEYS}
     fact = w.append("fact_attempts", gold.fact_attempts(fresh, dims))
-    w.commit({"raw_root": raw_root, "appended_after": cutoff})
+    w.commit({"raw_root": raw_root, "appended_after": cutoff, "silver_snapshot": now.snapshot})
     return fact
 
 
@@ -366,6 +409,19 @@ def attempts_incremental_merge_job(spark: SparkSession, raw_root: str) -> DataFr
 
 # ---------------------------------------------------------------- synthetic load
 
+DEFAULT_HOT_CODES = ("QNT110", "ALG205", "NET330", "ANT140", "CIV220")
+
+
+def synthetic_course_catalogue_job(spark: SparkSession, raw_root: str, n: int = 100_000, seed: int = 42,
+                                   hot_codes: Sequence[str] = DEFAULT_HOT_CODES) -> DataFrame:
+    """A catalogue of n generated courses over the faculties of the given one."""
+    from seatwise.sources.synthetic import generate_courses
+
+    courses = clean_courses(read_raw(spark, raw_root, "courses"))
+    faculties = [r[0] for r in courses.select("faculty").where("faculty is not null").distinct().orderBy("faculty").collect()]
+    return generate_courses(spark, n, list(hot_codes), seed, faculties=faculties).drop("loaded_at")
+
+
 def synthetic_bronze_tables_job(spark: SparkSession, raw_root: str, scale: float = 1.0) -> DataFrame:
     """Generate raw tables shaped like a registration week over the given
     catalogue, sized `scale` times the given raw tables, and land them in the

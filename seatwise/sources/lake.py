@@ -17,12 +17,17 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections import defaultdict
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+#: Table folders that this process has published, by lake and layer; no others are ever removed.
+_WRITTEN: dict[tuple[str, str], set[str]] = defaultdict(set)
+
 MARKER_SCHEMA = "snapshot string, folders map<string, array<string>>, meta string"
 
 
@@ -90,6 +95,30 @@ class Lake:
     def read_folders(self, layer: str, folders: list[str]) -> DataFrame:
         return self.spark.read.parquet(*[f"{self.root}/{layer}/{f}" for f in folders])
 
+    def expire(self, layer: str, keep: int, needed: Collection[str] = ()) -> None:
+        """Withdraw all snapshots of a layer but the newest `keep` and those `needed`, and
+        delete the folders that no remaining snapshot lists.
+
+        Only what this process has published is removed; snapshots of earlier runs stay
+        readable and keep the folders they list.  A snapshot is withdrawn before its data
+        goes, so a stop in between harms no reader, and the next call removes the rest."""
+        written = _WRITTEN[self.root, layer]
+        for old in self.snapshots(layer)[keep:]:
+            if old.snapshot not in needed and any(f.startswith(f"{old.snapshot}/") for f in written):
+                self._remove(f"{self.root}/{layer}/_published/{old.snapshot}")
+        listed = {f for snap in self.snapshots(layer) for folders in snap.folders.values() for f in folders}
+        for folder in written - listed:
+            self._remove(f"{self.root}/{layer}/{folder}")
+            written.discard(folder)
+            snapshot = folder.split("/")[0]
+            if not any(f.startswith(f"{snapshot}/") for f in written):
+                self._remove(f"{self.root}/{layer}/{snapshot}")
+
+    def _remove(self, folder: str) -> None:
+        """Delete a folder wherever it is stored; one that is gone already is fine."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+
     def row_counts(self, snapshot: Snapshot) -> DataFrame:
         """Row count of every table of a snapshot, read back from storage."""
         parts = [self.read(snapshot.layer, n, snapshot)
@@ -134,6 +163,7 @@ class SnapshotWriter:
             [(self.snapshot, self.folders, json.dumps(meta or {}, default=str))], MARKER_SCHEMA)
         marker.coalesce(1).write.mode("errorifexists").json(
             f"{self.lake.root}/{self.layer}/_published/{self.snapshot}")
+        _WRITTEN[self.lake.root, self.layer] |= {f for own in self.folders.values() for f in own if f.startswith(f"{self.snapshot}/")}
         return Snapshot(self.layer, self.snapshot, self.folders, meta or {})
 
 

@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
@@ -92,7 +93,8 @@ def generate_students(spark: SparkSession, n: int, seed: int = 42,
 
 
 def generate_courses(spark: SparkSession, n: int, hot_codes: list[str], seed: int = 42,
-                     loaded_at: dt.datetime = dt.datetime(2026, 6, 1, 3, 0, 0)) -> DataFrame:
+                     loaded_at: dt.datetime = dt.datetime(2026, 6, 1, 3, 0, 0),
+                     faculties: Sequence[str] = FACULTIES) -> DataFrame:
     """A catalogue of n courses with ids 1..n: the first courses carry the
     given hot codes and 40 seats; the others get "CUR" plus their zero-based
     index padded to three digits and 20..60 seats.  Faculties are uniform."""
@@ -104,8 +106,8 @@ def generate_courses(spark: SparkSession, n: int, hot_codes: list[str], seed: in
             if hot_codes else format_code(idx, "CUR", 3))
     seats = F.when(is_hot, F.lit(40)).otherwise(F.floor(draw(seed, "seats", cid) * 41) + 20).cast("long")
     return spark.range(1, n + 1).withColumnRenamed("id", "course_id").select(
-        "course_id", code.alias("course_code"), F.concat(F.lit("Course "), code).alias("course_name"),
-        pick(draw(seed, "cfaculty", cid), FACULTIES).alias("faculty"), seats.alias("capacity"),
+        "course_id", code.alias("course_code"), F.concat(F.lit("Curso "), code).alias("course_name"),
+        pick(draw(seed, "cfaculty", cid), list(faculties)).alias("faculty"), seats.alias("capacity"),
         F.timestamp_add("MINUTE", idx, F.lit(loaded_at).cast("timestamp_ntz")).alias("loaded_at"))
 
 

@@ -13,6 +13,12 @@ from seatwise.operators.conform import conform_schema, drop_incomplete
 from seatwise.sources.synthetic import generate_courses, generate_students
 
 
+def test_percentages_just_below_a_half_round_down(spark):
+    cases = [(5_789_511, 10_000_019, 57.89), (150, 3_000_001, 0.0), (85_715_006, 100_000_007, 85.71), (857_150_006, 1_000_000_007, 85.71), (1, 8, 12.5), (1, 0, None)]
+    frame = spark.createDataFrame([x[:2] for x in cases], "part long, whole long")
+    assert [r[0] for r in frame.select(pct_half_up(F.col("part"), F.col("whole"))).collect()] == [x[2] for x in cases]
+
+
 def test_strict_and_lenient_integers(spark):
     df = spark.createDataFrame([("7",), (" 2.7 ",), ("-2.7",), ("x",), (None,)], "v string")
     assert [r[0] for r in df.select(to_integer("v", strict=False)).collect()] == [7, 2, -2, None, None]
