@@ -6,20 +6,23 @@ block.  There, signatures are compared 32 values at a time: given the equal valu
 how likely is it that the two are similar enough?  A pair leaves once that falls below MISS.
 What is left is checked on the full sets.
 
-To join a group of similar documents not every pair in it is needed.  So each document first
-asks for the exact check of its few most similar partners alone.  Blocks that are still in
-more than one component are compared again, for ever more partners, until no pair between
-two components is left unchecked.  Blocks of many documents are compared in parts: at first
-each part on its own, then all outside the largest component with everyone.
+Only what joins documents matters, not every pair.  So the pairs left in a block are handed on
+as few links that keep its groups together.  Each of the groups that form over all blocks then
+gets the full shingle sets, once for each document, and pairs of it are checked exactly, the
+most similar first, unless links found before join them already.
+
+Blocks and groups of many documents are compared in parts: at first each part on its own, then
+all outside the largest component with everyone.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seatwise.llm.graph import components
@@ -35,7 +38,7 @@ STEP = 32
 #: Below this chance of being similar enough, a pair is given up.
 MISS = 1e-6
 #: Documents compared with each other in one go.
-BLOCK = 1000
+BLOCK = 500
 _PAIRS = 1 << 19
 
 _SEEDS = mix(np.arange(1, 2 * BANDS * ROWS + 1, dtype=np.uint64)).astype(np.uint32).reshape(2, -1)
@@ -70,8 +73,8 @@ def _sign(n: int):
             shingles, bounds = shingle_sets(batch["text"], n)
             ids, sizes = set_ids(shingles, bounds), np.diff(bounds)
             fresh = np.zeros(len(ids), bool)
-            fresh[np.unique(ids, return_index=True)[1]] = True
-            fresh &= ~np.isin(ids, seen) & (sizes > 0) & batch["doc_id"].is_valid().to_numpy(zero_copy_only=False)
+            new = np.flatnonzero(~np.isin(ids, seen) & (sizes > 0) & batch["doc_id"].is_valid().to_numpy(zero_copy_only=False))
+            fresh[new[np.unique(ids[new], return_index=True)[1]]] = True
             seen = np.union1d(seen, ids[fresh])
             some = np.flatnonzero(fresh)
             bands, sketches = [None] * len(ids), [None] * len(ids)
@@ -114,55 +117,78 @@ def survivors(block: np.ndarray, component: np.ndarray, asks: np.ndarray, sketch
     return tuple(np.concatenate(x) for x in zip(*found, strict=True))
 
 
-def _best(a: np.ndarray, b: np.ndarray, same: np.ndarray, top: int) -> np.ndarray:
-    """Is the pair among the `top` most similar ones of either row?"""
-    row, score, pair = np.concatenate([a, b]), np.tile(same, 2), np.tile(np.arange(len(a)), 2)
-    order = np.lexsort((pair, -score, row))
-    rank = np.arange(len(order)) - np.searchsorted(row[order], row[order])
-    best = np.zeros(len(a), bool)
-    best[pair[order[rank < top]]] = True
-    return best
+def _whole_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The same rows, sorted by block, with no block cut in two."""
+    left = None
+    for batch in batches:
+        rows = pa.concat_tables([left, pa.Table.from_batches([batch])]) if left else pa.Table.from_batches([batch])
+        if rows.num_rows:
+            block = rows["block"].to_numpy()
+            whole = int(np.searchsorted(block, block[-1]))  # the last block may go on
+            if whole:
+                yield rows.slice(0, whole)
+            left = rows.slice(whole).combine_chunks()
+    if left:
+        yield left
+
+
+def _survivors(rows: pa.Table, least: list[int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    sketch = np.frombuffer(b"".join(rows["sketch"].to_pylist()), np.uint8).reshape(rows.num_rows, -1)
+    return survivors(*(rows[x].to_numpy() for x in ("block", "component", "asks")), sketch, least)
+
 
+def _pairs(a: np.ndarray | list, b: np.ndarray | list) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
 
-def _candidates(percent: int, top: int):
-    """From rows sorted by block: pairs to check; one without ids says that there are more."""
+
+def _likely(percent: int):
+    """Links that keep together what may be similar enough, fewer than there are rows."""
+    least = least_equal(percent)
+
+    def likely(batches):
+        for rows in _whole_blocks(batches):
+            a, b, _ = _survivors(rows, least)
+            first, before = np.arange(rows.num_rows), None
+            while before is None or (first != before).any():
+                before = first.copy()
+                low = np.minimum(first[a], first[b])
+                np.minimum.at(first, a, low)
+                np.minimum.at(first, b, low)
+                first = first[first]
+            sets, later = rows["set_id"].to_numpy(), np.flatnonzero(first != np.arange(len(first)))
+            yield _pairs(sets[later], sets[first[later]])
+    return likely
+
+
+def _certain(percent: int):
+    """Links between documents whose full sets are similar enough, fewer than there are rows."""
     least = least_equal(percent)
 
-    def pairs(rows: pa.Table) -> pa.RecordBatch:
-        sets, block, component, asks = (rows[x].to_numpy() for x in ("set_id", "block", "component", "asks"))
-        sketch = np.frombuffer(b"".join(rows["sketch"].to_pylist()), np.uint8).reshape(len(sets), -1)
-        a, b, same = survivors(block, component, asks, sketch, least) if len(sets) else (np.zeros(0, np.int64),) * 3
-        best = _best(a, b, same, top)
-        a, b = sets[a[best]], sets[b[best]]
-        low, high = np.minimum(a, b).tolist(), np.maximum(a, b).tolist()
-        more = [] if best.all() else [None]
-        return pa.RecordBatch.from_arrays([pa.array(low + more, pa.int64()), pa.array(high + more, pa.int64())], names=["a", "b"])
-
-    def candidates(batches):
-        left = None
-        for batch in batches:
-            rows = pa.concat_tables([left, pa.Table.from_batches([batch])]) if left else pa.Table.from_batches([batch])
-            if rows.num_rows:
-                block = rows["block"].to_numpy()
-                whole = int(np.searchsorted(block, block[-1]))  # the last block may go on
-                yield pairs(rows.slice(0, whole))
-                left = rows.slice(whole).combine_chunks()
-        if left:
-            yield pairs(left)
-    return candidates
-
-
-def _linked(percent: int):
-    """Pairs whose full sets are similar enough."""
-    def linked(batches):
-        for batch in batches:
-            yes = []
-            for a, b in zip(batch["of_a"], batch["of_b"], strict=True):
-                a, b = unpacked(a.as_py()), unpacked(b.as_py())
-                both = len(np.intersect1d(a, b, assume_unique=True))
-                yes.append(100 * both >= percent * (len(a) + len(b) - both))
-            yield batch.select(["a", "b"]).filter(pa.array(yes, pa.bool_()))
-    return linked
+    def certain(batches):
+        for rows in _whole_blocks(batches):
+            a, b, same = _survivors(rows, least)
+            sets, (_, own) = rows["set_id"].to_numpy(), np.unique(rows["component"].to_numpy(), return_inverse=True)
+            root, full, links = list(range(len(sets))), {}, []
+
+            def find(x: int) -> int:
+                while root[x] != x:
+                    root[x] = x = root[root[x]]
+                return x
+
+            def shingles(x: int) -> np.ndarray:
+                if x not in full:
+                    full[x] = unpacked(rows["shingles"][x].as_py())
+                return full[x]
+
+            order = np.argsort(-same, kind="stable")
+            for x, y in zip(a[order].tolist(), b[order].tolist(), strict=True):
+                if find(own[x]) != find(own[y]):
+                    both = len(np.intersect1d(shingles(x), shingles(y), assume_unique=True))
+                    if 100 * both >= percent * (len(shingles(x)) + len(shingles(y)) - both):
+                        root[find(own[x])] = find(own[y])
+                        links.append((sets[x], sets[y]))
+            yield _pairs([x for x, _ in links], [y for _, y in links])
+    return certain
 
 
 def _shingles(n: int):
@@ -185,23 +211,38 @@ def _numbers(count: str):
     return F.explode(F.sequence(F.lit(0).cast("long"), F.col(count).cast("long") - 1))
 
 
-def _dealt(met: DataFrame, found: DataFrame | None) -> DataFrame:
-    """block, set_id, component and asks: what is to be compared, given the components so far."""
-    part = F.pmod(F.xxhash64("set_id"), F.ceil(F.col("size") / BLOCK))
-    if found is None:
-        return met.select(F.xxhash64("block", part).alias("block"), "set_id", F.col("set_id").alias("component"), F.lit(True).alias("asks"))
+def _part() -> Column:
+    return F.pmod(F.xxhash64("set_id"), F.ceil(F.col("size") / BLOCK))
+
+
+def _parts(met: DataFrame) -> DataFrame:
+    """block, set_id, component and asks: each part of a block on its own."""
+    return met.select(F.xxhash64("block", _part()).alias("block"), "set_id", F.col("set_id").alias("component"), F.lit(True).alias("asks"))
+
+
+def _outsiders(met: DataFrame, found: DataFrame) -> DataFrame:
+    """Everyone outside the largest component of a block, to be compared with each part of it."""
     named = met.join(found.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     sizes = named.groupBy("block", "component").agg(F.count("*").alias("n"))
     mixed = sizes.groupBy("block").agg(F.max(F.struct("n", "component"))["component"].alias("largest"), F.max("n").alias("most"), F.count("*").alias("components"))
-    named = named.join(mixed.where("components > 1").drop("components"), "block")
-    few = named.where(F.col("size") <= BLOCK).select("block", "set_id", "component", F.lit(True).alias("asks"))
-    many = (named.where(F.col("size") > BLOCK)
+    many = (named.join(mixed.where("components > 1").drop("components"), "block")
             .withColumns({"parts": F.ceil(F.col("size") / BLOCK), "groups": F.ceil((F.col("size") - F.col("most")) / BLOCK)}))
     asking = (many.where("component <> largest").withColumn("group", F.pmod(F.xxhash64("set_id"), F.col("groups")))
               .select("block", "group", _numbers("parts").alias("part"), "set_id", "component", F.lit(True).alias("asks")))
-    asked = many.withColumn("part", part).select("block", _numbers("groups").alias("group"), "part", "set_id", "component", F.lit(False).alias("asks"))
-    both = asking.unionAll(asked).groupBy(F.xxhash64("block", "group", "part").alias("block"), "set_id").agg(F.first("component").alias("component"), F.max("asks").alias("asks"))
-    return few.unionAll(both)
+    asked = many.withColumn("part", _part()).select("block", _numbers("groups").alias("group"), "part", "set_id", "component", F.lit(False).alias("asks"))
+    return asking.unionAll(asked).groupBy(F.xxhash64("block", "group", "part").alias("block"), "set_id").agg(
+        F.first("component").alias("component"), F.max("asks").alias("asks"))
+
+
+def _joined(met: DataFrame, values: DataFrame, compare) -> DataFrame:
+    """The components (node, component) of `met` (block, set_id, size) over the links that `compare` finds in blocks."""
+    def links(dealt: DataFrame) -> DataFrame:
+        rows = dealt.join(values, "set_id").repartition("block").sortWithinPartitions("block")
+        return rows.select("block", "set_id", "component", "asks", *values.drop("set_id").columns).mapInArrow(compare, "a long, b long")
+
+    first = keep(links(_parts(met)).distinct())
+    found, crowds = components(first), met.where(F.col("size") > BLOCK)
+    return found if crowds.isEmpty() else components(first.unionAll(links(_outsiders(crowds, found))))
 
 
 def near_duplicates(docs: DataFrame, n: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
@@ -218,22 +259,13 @@ def near_duplicates(docs: DataFrame, n: int = SHINGLE, percent: int = PERCENT) -
     signed = keep_table(texts.mapInArrow(_sign(n), "doc_id long, n_shingles long, set_id long, bands array<long>, sketch binary"))
     sketches = keep_table(signed.where("sketch is not null").select("set_id", "bands", "sketch").dropDuplicates(["set_id"]))
     met = keep(_blocks(sketches))
-    wanted = met.select("set_id").distinct()
-    sets = keep_table(texts.where("doc_id is not null").select("text").mapInArrow(_shingles(n), "set_id long, shingles binary")
-                      .join(wanted, "set_id", "left_semi").dropDuplicates(["set_id"]))
-
-    links = tested = met.sparkSession.createDataFrame([], "a long, b long")
-    found, top = None, 2
-    while True:
-        dealt = _dealt(met, found).join(sketches.select("set_id", "sketch"), "set_id")
-        pairs = keep(dealt.repartition("block").sortWithinPartitions("block").select("block", "set_id", "component", "asks", "sketch")
-                     .mapInArrow(_candidates(percent, top), "a long, b long").distinct().join(tested, ["a", "b"], "left_anti"))
-        if found is not None and pairs.isEmpty():
-            break
-        full = pairs.join(sets.toDF("a", "of_a"), "a").join(sets.toDF("b", "of_b"), "b")
-        links = keep(links.unionAll(full.select("a", "b", "of_a", "of_b").mapInArrow(_linked(percent), "a long, b long")))
-        tested = tested.unionAll(pairs.where("a is not null"))
-        found, top = components(links), 8 * top
+    likely = _joined(met, sketches.select("set_id", "sketch"), _likely(percent))
+
+    sizes = likely.groupBy("component").agg(F.count("*").alias("size"))
+    groups = keep(likely.join(sizes, "component").select(F.col("component").alias("block"), F.col("node").alias("set_id"), "size"))
+    sets = (texts.where("doc_id is not null").select("text").mapInArrow(_shingles(n), "set_id long, shingles binary")
+            .join(groups.select("set_id"), "set_id", "left_semi").dropDuplicates(["set_id"]))
+    found = _joined(groups, keep_table(sets.join(sketches.select("set_id", "sketch"), "set_id")), _certain(percent))
 
     first = signed.where("n_shingles > 0 and doc_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("first_id"))
     named = first.join(found.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))

@@ -49,7 +49,7 @@ def test_equals_comparing_all_pairs(spark, corpus, monkeypatch, block):
 
 
 def test_odd_rows(spark):
-    rows = [(7, "a b c d e f"), (7, "a b c d e f"), (7, "x y z"), (None, "a b c d e f"), (9, "X y z")]
+    rows = [(None, "a b c d e f"), (7, "a b c d e f"), (7, "a b c d e f"), (7, "x y z"), (9, "X y z")]
     got = minhash.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
     assert sorted((x.doc_id or 0, x.component_id, x.kept) for x in got.collect()) == [(0, None, False), (7, 7, True), (7, 7, True), (7, 7, True), (9, 7, False)]
     assert minhash.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
