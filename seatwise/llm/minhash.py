@@ -142,33 +142,34 @@ def _pairs(a: np.ndarray | list, b: np.ndarray | list) -> pa.RecordBatch:
 
 
 def _likely(percent: int):
-    """Links that keep together what may be similar enough, fewer than there are rows."""
+    """Links of components that may have similar enough documents, each to the smallest of those in a block."""
     least = least_equal(percent)
 
     def likely(batches):
         for rows in _whole_blocks(batches):
             a, b, _ = _survivors(rows, least)
-            first, before = np.arange(rows.num_rows), None
+            names, own = np.unique(rows["component"].to_numpy(), return_inverse=True)
+            a, b, first, before = own[a], own[b], np.arange(len(names)), None
             while before is None or (first != before).any():
                 before = first.copy()
                 low = np.minimum(first[a], first[b])
                 np.minimum.at(first, a, low)
                 np.minimum.at(first, b, low)
                 first = first[first]
-            sets, later = rows["set_id"].to_numpy(), np.flatnonzero(first != np.arange(len(first)))
-            yield _pairs(sets[later], sets[first[later]])
+            later = np.flatnonzero(first != np.arange(len(first)))
+            yield _pairs(names[later], names[first[later]])
     return likely
 
 
 def _certain(percent: int):
-    """Links between documents whose full sets are similar enough, fewer than there are rows."""
+    """Links of components with documents whose full sets are similar enough, each to the smallest of those in a block."""
     least = least_equal(percent)
 
     def certain(batches):
         for rows in _whole_blocks(batches):
             a, b, same = _survivors(rows, least)
-            sets, (_, own) = rows["set_id"].to_numpy(), np.unique(rows["component"].to_numpy(), return_inverse=True)
-            root, full, links = list(range(len(sets))), {}, []
+            names, own = np.unique(rows["component"].to_numpy(), return_inverse=True)
+            root, full = list(range(len(names))), {}
 
             def find(x: int) -> int:
                 while root[x] != x:
@@ -182,12 +183,13 @@ def _certain(percent: int):
 
             order = np.argsort(-same, kind="stable")
             for x, y in zip(a[order].tolist(), b[order].tolist(), strict=True):
-                if find(own[x]) != find(own[y]):
+                low, high = sorted((find(own[x]), find(own[y])))
+                if low != high:
                     both = len(np.intersect1d(shingles(x), shingles(y), assume_unique=True))
                     if 100 * both >= percent * (len(shingles(x)) + len(shingles(y)) - both):
-                        root[find(own[x])] = find(own[y])
-                        links.append((sets[x], sets[y]))
-            yield _pairs([x for x, _ in links], [y for _, y in links])
+                        root[high] = low
+            later = [x for x in range(len(names)) if find(x) != x]
+            yield _pairs(names[later], names[[find(x) for x in later]])
     return certain
 
 
@@ -240,9 +242,15 @@ def _joined(met: DataFrame, values: DataFrame, compare) -> DataFrame:
         rows = dealt.join(values, "set_id").repartition("block").sortWithinPartitions("block")
         return rows.select("block", "set_id", "component", "asks", *values.drop("set_id").columns).mapInArrow(compare, "a long, b long")
 
-    first = keep(links(_parts(met)).distinct())
-    found, crowds = components(first), met.where(F.col("size") > BLOCK)
-    return found if crowds.isEmpty() else components(first.unionAll(links(_outsiders(crowds, found))))
+    found = components(links(_parts(met)))
+    crowds = met.where(F.col("size") > BLOCK)
+    further = None if crowds.isEmpty() else keep(links(_outsiders(crowds, found)))
+    if further is None or further.isEmpty():
+        return found
+    # these links join the components found so far, and documents that were in none
+    larger = keep(components(further)).toDF("component", "larger")
+    alone = larger.join(found.select("component").distinct(), "component", "left_anti").toDF("node", "component")
+    return found.join(larger, "component", "left").select("node", F.coalesce("larger", "component").alias("component")).unionAll(alone)
 
 
 def near_duplicates(docs: DataFrame, n: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
