@@ -1,9 +1,10 @@
 """Operational reports over the Gold star, and the hourly latency query over
 both Silver and Gold.
 
-Fact rows are aggregated by surrogate key before they meet a dimension, so
+Fact rows are aggregated by surrogate key before they meet a small dimension, so
 each join sees one row per group instead of one per attempt: hot courses cost
-nothing extra and the join input no longer grows with the fact.  Sums of
+nothing extra and the join input no longer grows with the fact.  Only the time
+dimension, nearly as large as the fact, is joined first.  Sums of
 latency are exact hundredths, so means do not depend on partitioning.
 """
 
@@ -42,10 +43,10 @@ def _mean_2dp(cents: str = "_cents", n: str = "_n") -> F.Column:
 def peak_hours(fact: DataFrame, dim_time: DataFrame, k: int = 10) -> DataFrame:
     """The k (date, hour) groups with most attempts, ties to the earlier date and hour."""
     t = dim_time.select("time_sk", F.to_date("event_time").alias("attempt_date"), "hour")
-    parts = _fact_parts(fact.where(F.col("time_sk").isNotNull()), "time_sk")
-    g = parts.join(t, "time_sk").groupBy("attempt_date", "hour").agg(
-        *[F.sum(c).cast("long").alias(c) for c in
-          ("attempts", "successes", "rejections", "retries", "timeouts")])
+    # timestamps are nearly unique: counting by time_sk before the join would only move the fact once more
+    g = fact.join(t, "time_sk").groupBy("attempt_date", "hour").agg(
+        F.count(F.lit(1)).alias("attempts"), F.count_if("is_success").alias("successes"), F.count_if("is_rejected").alias("rejections"),
+        F.count_if("had_retry").alias("retries"), F.count_if("had_timeout").alias("timeouts"))
     return top_k(g, [F.col("attempts").desc(), F.col("attempt_date").asc(), F.col("hour").asc()], k)
 
 

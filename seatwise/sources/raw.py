@@ -3,10 +3,17 @@
 
 from __future__ import annotations
 
+import json
+import re
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession, types as T
+import pyarrow as pa
+import pyarrow.fs
+import pyarrow.parquet
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from seatwise.schemas import RAW_SCHEMAS, type_name
 
@@ -15,12 +22,42 @@ def raw_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+#: Up to so many files are looked at one by one, which is faster than a job over all of them.
+FEW_FILES = 16
+
+
+def _footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The schema in each file's footer, null where this Python process can't open the store."""
+    from pyspark.sql.pandas.types import from_arrow_schema
+
+    def schema(uri: str) -> str | None:
+        try:
+            store, path = pa.fs.FileSystem.from_uri(re.sub("^file:/+", "file:///", uri))
+            return from_arrow_schema(pa.parquet.read_schema(path, filesystem=store), prefer_timestamp_ntz=True).json()
+        except (OSError, ValueError, PySparkException):
+            return None
+
+    for batch in batches:
+        files = batch["file"].to_pylist()
+        yield pa.RecordBatch.from_arrays([batch["file"], pa.array([schema(f) for f in files], pa.string())], names=["file", "schema"])
+
+
 def file_schemas(spark: SparkSession, root: str, name: str) -> list[T.StructType]:
-    """The different schemas stored in a table's files (reads every Parquet footer, no rows)."""
-    files = [unquote(f) for f in read_raw(spark, root, name).inputFiles()]
-    with ThreadPoolExecutor(16) as pool:  # one small Spark job a file
-        found = pool.map(lambda f: spark.read.parquet(f).schema, files)
-        return list({s.json(): s for s in found}.values())
+    """The different schemas stored in a table's files (reads every Parquet footer, no rows).
+
+    The footers of many files are read in one job on the executors.  Files that only Spark
+    can open are looked at one by one."""
+    files = read_raw(spark, root, name).inputFiles()
+    schemas: dict[str, T.StructType] = {}
+    if len(files) > FEW_FILES:
+        tasks = min(len(files) // FEW_FILES, 10 * spark.sparkContext.defaultParallelism)
+        found = spark.createDataFrame([(f,) for f in files], "file string").repartition(tasks).mapInArrow(_footers, "file string, schema string")
+        groups = found.groupBy("schema").agg(F.collect_list(F.when(F.col("schema").isNull(), F.col("file"))).alias("unread")).collect()
+        schemas = {g.schema: T.StructType.fromJson(json.loads(g.schema)) for g in groups if g.schema}
+        files = [f for g in groups for f in g.unread]
+    with ThreadPoolExecutor(16) as pool:
+        schemas |= {s.json(): s for s in pool.map(lambda f: spark.read.parquet(unquote(f)).schema, files)}
+    return list(schemas.values())
 
 
 def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:

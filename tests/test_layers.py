@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from seatwise.plans import activity, gold, refresh
 from seatwise.plans.silver import SilverInputs
+from seatwise.sources import raw
 from seatwise.sources.lake import Lake, default_lake_root
 from seatwise.sources.raw import SchemaMismatch, require_valid_schemas, schema_check_rows
 from seatwise.schemas import RAW_ATTEMPTS
@@ -109,6 +110,18 @@ def test_drift_in_any_file_stops_the_run(spark, tmp_path):
         require_valid_schemas(spark, str(tmp_path / "raw dir%41"), ("courses",))
 
 
+def test_many_files_are_checked_in_one_job(spark, tmp_path, monkeypatch):
+    root = str(tmp_path / "raw dir%41")
+    good = spark.read.parquet(os.path.join(data_dir("sf0.001"), "attempts.parquet"))
+    good.repartition(40).write.parquet(f"{root}/attempts.parquet")
+    with monkeypatch.context() as patch:
+        patch.setattr(raw, "unquote", None)      # looking at a file by itself would fail
+        require_valid_schemas(spark, root, ("attempts",))
+    good.withColumn("student_id", F.col("student_id").cast("int")).drop("campus").coalesce(1).write.mode("append").parquet(f"{root}/attempts.parquet")
+    with pytest.raises(SchemaMismatch, match="student_id: type_mismatch.*campus: missing"):
+        require_valid_schemas(spark, root, ("attempts",))
+
+
 def test_incremental_append_keeps_keys(spark, tmp_path):
     root = data_dir("sf0.01")
     lake_root = str(tmp_path / "lake")
