@@ -7,8 +7,9 @@ in the long ones.
 
 The search runs in blocks.  A document's shingles are ordered from rare to frequent; two
 documents that are similar enough have one in common among their first few.  Documents that
-meet on such a shingle form a block, small enough for one task.  Where thousands meet, each
-block gets a part of them and the most typical one of all; once components are known from
+meet on such a shingle form a block, small enough for one task.  Small bit maps of the sets show
+which of them can't be similar, so that only the others' shingles go to the block.  Where
+thousands meet, each block gets a part of them and the most typical one of all; once components are known from
 these, whoever stayed outside the largest is searched for among all who met.  So no link
 between different texts is lost, and copies are never paired with each other.
 """
@@ -24,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seatwise.llm.graph import components
-from seatwise.llm.shingles import HASH_BITS, packed, set_ids, shingle_sets, unpacked
+from seatwise.llm.shingles import HASH_BITS, folded, packed, parities, set_ids, shingle_sets, unpacked
 from seatwise.llm.storage import keep
 from seatwise.llm.texts import chunks, mix
 
@@ -41,7 +42,8 @@ def _describe(n: int):
     def describe(batches):
         for batch in chunks(batches):
             shingles, bounds = shingle_sets(batch["text"], n)
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(np.diff(bounds)), pa.array(set_ids(shingles, bounds))], names=["doc_id", "n_shingles", "set_id"])
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(np.diff(bounds)), pa.array(set_ids(shingles, bounds)),
+                                              pa.array(parities(shingles, bounds), pa.binary())], names=["doc_id", "n_shingles", "set_id", "parity"])
     return describe
 
 
@@ -170,6 +172,61 @@ def _meet(batches, percent: int):
     yield from finish(*left, True)
 
 
+def likely_groups(sizes: np.ndarray, maps: list[np.ndarray], asks: np.ndarray, percent: int) -> list[np.ndarray]:
+    """The sets of a block, apart where their bit maps show that no chain of links can join them.
+
+    A group has two sets at least.  A pair counts if either of the two is searched for."""
+    group = np.arange(len(maps))
+    width = np.array([len(x) for x in maps])
+    for w in np.unique(width):
+        # similar sets have maps of the same width, or one of twice the other's
+        at = np.flatnonzero((width == w) | (width == 2 * w))
+        table = np.stack([maps[i] if width[i] == w else folded(maps[i]) for i in at])
+        for row in np.flatnonzero(width[at] == w):
+            apart = np.bitwise_count(table ^ table[row]).sum(1, dtype=np.int64)
+            both, least = sizes[at] + sizes[at[row]], np.minimum(sizes[at], sizes[at[row]])
+            near = (apart * (100 + percent) <= both * (100 - percent)) & (least * (100 + percent) >= both * percent) & (asks[at] | asks[at[row]])
+            joined = np.unique(group[at[near]])
+            if len(joined) > 1:
+                group[np.isin(group, joined)] = joined[0]
+    order = np.argsort(group, kind="stable")
+    parts = np.split(order, np.flatnonzero(np.diff(group[order])) + 1)
+    return [x for x in parts if len(x) > 1]
+
+
+def _likely(percent: int):
+    """From rows sorted by block: its groups, as blocks whose numbers follow from who is in them."""
+    def split(rows: pa.Table) -> Iterator[pa.RecordBatch]:
+        block = rows["block"].to_numpy()
+        docs, sizes, asks = (rows[x].to_numpy() for x in ("doc_id", "n_shingles", "asks"))
+        starts = np.flatnonzero(np.concatenate([[True], block[1:] != block[:-1]]))
+        parity = rows["parity"].combine_chunks()
+        found: list[np.ndarray] = []
+        for a, b in zip(starts.tolist(), [*starts[1:].tolist(), len(block)], strict=True):
+            if b - a > 1:
+                maps = [np.frombuffer(x.as_buffer(), np.uint8) for x in parity[a:b]]
+                found += [x + a for x in likely_groups(sizes[a:b], maps, asks[a:b], percent)]
+        if found:
+            at = np.concatenate(found)
+            begin = np.cumsum([0, *[len(x) for x in found[:-1]]])
+            members = mix(docs[at].view(np.uint64) * np.uint64(2) + asks[at].astype(np.uint64) + np.uint64(1))
+            number = mix(np.add.reduceat(members, begin)).view(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(np.repeat(number, [len(x) for x in found])), pa.array(docs[at]), pa.array(asks[at])],
+                                             names=["block", "doc_id", "asks"])
+
+    def likely(batches):
+        left = None
+        for batch in batches:
+            rows = pa.Table.from_batches([batch])
+            rows = rows if left is None else pa.concat_tables([left, rows])
+            block = rows["block"].to_numpy()
+            done = int(np.searchsorted(block, block[-1])) if len(block) else 0
+            yield from split(rows.slice(0, done)) if done else ()
+            left = rows.slice(done)
+        yield from split(left) if left is not None and len(left) else ()
+    return likely
+
+
 def divide_skip(sets: list[np.ndarray], asks: list[bool], percent: int = PERCENT) -> list[tuple[int, int]]:
     """Links that join all similar sets, as pairs of numbers: at most one fewer than there are sets.
 
@@ -264,8 +321,9 @@ def similar_documents(docs: DataFrame, n: int = SHINGLE, percent: int = PERCENT)
     """
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    described = keep(texts.mapInArrow(_describe(n), "doc_id long, n_shingles long, set_id long"))
+    described = keep(texts.mapInArrow(_describe(n), "doc_id long, n_shingles long, set_id long, parity binary"))
     first = described.where("n_shingles > 0 and doc_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("first_id"))
+    parity = described.select("doc_id", "n_shingles", "parity").dropDuplicates(["doc_id"])
 
     often = spark.sparkContext.broadcast(_frequencies(texts, n))
     rare = texts.where("doc_id is not null").select("text").mapInArrow(_prefixes(often, n, percent), "shingle long, set_id long, place int, size int")
@@ -274,11 +332,12 @@ def similar_documents(docs: DataFrame, n: int = SHINGLE, percent: int = PERCENT)
     met = keep(met.groupBy("block", "set_id", "crowd").agg(F.min("place").alias("place")))
     met = keep(met.join(first, "set_id").select("block", F.col("first_id").alias("doc_id"), "crowd", "place"))
 
-    wanted = met.select(F.col("doc_id").alias("_id")).distinct()
-    sets = keep(texts.join(wanted, F.col("doc_id") == F.col("_id"), "left_semi").dropDuplicates(["doc_id"]).mapInArrow(_shingles(n), "doc_id long, shingles binary"))
+    def likely(blocks: DataFrame) -> DataFrame:
+        """blocks: block, doc_id, asks."""
+        return (blocks.join(parity, "doc_id").repartition("block").sortWithinPartitions("block", "doc_id")
+                .select("block", "doc_id", "asks", "n_shingles", "parity").mapInArrow(_likely(percent), "block long, doc_id long, asks boolean").distinct())
 
     def search(blocks: DataFrame) -> DataFrame:
-        """blocks: block, doc_id, asks."""
         return (blocks.join(sets, "doc_id").repartition("block").sortWithinPartitions("block", "doc_id")
                 .select("block", "doc_id", "asks", "shingles").mapInArrow(_search(percent), "a long, b long"))
 
@@ -292,6 +351,9 @@ def similar_documents(docs: DataFrame, n: int = SHINGLE, percent: int = PERCENT)
               .unionAll(parted.where("doc_id <> typical").select(part_id, "doc_id", asks))
               .unionAll(parts.select("block", F.col("typical").alias("doc_id"), _numbers("parts").alias("part"))
                         .select(part_id, "doc_id", asks)))
+    blocks = keep(likely(blocks))
+    wanted = blocks.select(F.col("doc_id").alias("_id")).unionAll(crowd.select("doc_id")).distinct()
+    sets = keep(texts.join(wanted, F.col("doc_id") == F.col("_id"), "left_semi").dropDuplicates(["doc_id"]).mapInArrow(_shingles(n), "doc_id long, shingles binary"))
     links = keep(search(blocks).distinct())
     found = components(links)
 
@@ -307,7 +369,7 @@ def similar_documents(docs: DataFrame, n: int = SHINGLE, percent: int = PERCENT)
         asked = rest.withColumn("part", F.pmod(F.xxhash64("doc_id"), F.col("parts")))
         asked = asked.select("block", _numbers("groups").alias("group"), "part", "doc_id", F.lit(False).alias("asks"))
         again = asking.unionAll(asked).groupBy(F.xxhash64("block", "group", "part").alias("block"), "doc_id").agg(F.max("asks").alias("asks"))
-        found = components(links.unionAll(search(again)))
+        found = components(links.unionAll(search(likely(again))))
 
     named = first.join(found, F.col("first_id") == F.col("node"), "left").select(F.col("set_id").alias("_set"), F.coalesce("component", "first_id").alias("_component"))
     return (described.join(named, (F.col("set_id") == F.col("_set")) & (F.col("n_shingles") > 0), "left")

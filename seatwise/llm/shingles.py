@@ -35,6 +35,25 @@ def set_ids(shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return mix(sums[bounds[1:]] - sums[bounds[:-1]] + np.diff(bounds).astype(np.uint64)).view(np.int64)
 
 
+def parities(shingles: np.ndarray, bounds: np.ndarray) -> list[bytes]:
+    """A bit map for each set: is the number of its shingles that fall on a bit odd?
+
+    Two maps differ in no more bits than there are shingles that only one of the sets has.  A map
+    has a power of two of bits, at least one for each shingle; `folded` halves it.
+    """
+    sizes = np.diff(bounds)
+    bits = np.maximum(64, 1 << np.ceil(np.log2(np.maximum(sizes, 1))).astype(np.int64))
+    ends = np.cumsum(bits)
+    place = (shingles.astype(np.int64) & np.repeat(bits - 1, sizes)) + np.repeat(ends - bits, sizes)
+    data = np.packbits((np.bincount(place, minlength=int(bits.sum())) & 1).astype(bool)).tobytes()
+    return [data[a:b] for a, b in zip(((ends - bits) // 8).tolist(), (ends // 8).tolist(), strict=True)]
+
+
+def folded(parity: np.ndarray) -> np.ndarray:
+    """The map of the same set with half as many bits."""
+    return parity[:len(parity) // 2] ^ parity[len(parity) // 2:]
+
+
 def packed(shingles: np.ndarray) -> bytes:
     """Sorted shingles byte by byte, which compresses well."""
     return shingles.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :7].T.tobytes()
