@@ -44,13 +44,8 @@ def clean_courses(raw: DataFrame) -> DataFrame:
         "course_id", "course_code", "course_name", "faculty", "capacity")
 
 
-def classify_attempts(raw: DataFrame) -> DataFrame:
-    """Every raw attempt with its cleaned values and `reason`: NULL when the row
-    is the one kept in Silver, else why it was rejected.
-
-    Invalid rows are classified row by row; valid rows are ranked within their
-    attempt_id by received_at (then every raw column, so identical copies tie
-    deterministically) and all but the first are 'duplicate'."""
+def check_attempts(raw: DataFrame) -> DataFrame:
+    """Every raw attempt with its cleaned values and `_invalid`: why it can't be used, else NULL."""
     parsed = raw.withColumns({
         "_code": trim_unicode("course_code"),
         "_campus": trim_unicode("campus"),
@@ -65,9 +60,18 @@ def classify_attempts(raw: DataFrame) -> DataFrame:
     missing = (F.when(F.col("attempt_id").isNull(), F.lit("missing_attempt_id"))
                .when(F.col("student_id").isNull(), F.lit("missing_student_id"))
                .otherwise(missing))
-    parsed = parsed.withColumn("_invalid", missing)
+    return parsed.withColumn("_invalid", missing)
+
+
+def classify_attempts(raw: DataFrame) -> DataFrame:
+    """Every raw attempt with its cleaned values and `reason`: NULL when the row
+    is the one kept in Silver, else why it was rejected.
+
+    Invalid rows are classified row by row; valid rows are ranked within their
+    attempt_id by received_at (then every raw column, so identical copies tie
+    deterministically) and all but the first are 'duplicate'."""
     ranked = rank_within_key(
-        parsed, [F.col("attempt_id"), F.col("_invalid").isNull().alias("_valid")], ["received_at"], "_rank")
+        check_attempts(raw), [F.col("attempt_id"), F.col("_invalid").isNull().alias("_valid")], ["received_at"], "_rank")
     reason = F.when(F.col("_invalid").isNotNull(), F.col("_invalid")) \
         .when(F.col("_rank") > 1, F.lit("duplicate"))
     return ranked.withColumn("reason", reason).drop("_rank", "_invalid")
