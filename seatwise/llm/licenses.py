@@ -21,8 +21,9 @@ NAMES = r"""
 afl-3.0: academic: academic free( software)?( 3 0)?
 agpl-3.0: affero: (gnu )?affero general public|gnu affero
 agpl-3.0: agpl: agpl( ?v?3)?( 0)?
+apache-1.0: apache: apache( software)?( version)? 1 0
 apache-1.1: apache: apache( software)?( version)? 1 1
-apache-2.0: apache: apache( software)?( license)?( version)?( v?2)?( 0)?
+apache-2.0: apache: apache( software)?( license)?( version)?( v?2)?( 0)?(?!( software)?( license)?( version)? v?1)
 apsl: apple: apple public source
 artistic-1.0: artistic: artistic 1 0
 artistic-2.0: artistic: (perl )?artistic( 2 0)?
@@ -33,6 +34,7 @@ bsd-3-clause: bsd: (bsd 3 clause|3 clause bsd|new bsd|modified bsd|revised bsd)
 bsd-4-clause: bsd: (bsd 4 clause|4 clause bsd|original bsd)
 bsd: bsd: bsd( style)?
 bsl-1.0: boost: boost( software)?( 1 0)?
+bsl-1.0: bsl: bsl( 1 0)?
 busl-1.1: business: business source( 1 1)?
 cc-by: attribution: (creative commons )?attribution( [1-4] [05])?( international| unported)?
 cc-by: by: (cc|creative commons) by( [1-4] [05])?( international| unported)?
@@ -48,22 +50,29 @@ cc-by-sa: alike: (creative commons )?attribution share ?alike( [1-4] [05])?( int
 cc-by-sa: by: (cc|creative commons) by sa( [1-4] [05])?( international| unported)?
 cc: creative: creative commons
 cc0-1.0: cc0: cc0( 1 0)?( universal)?
+cddl-1.0: cddl: cddl( 1 0)?
 cddl-1.0: common: common development and distribution
+cddl-1.1: cddl: cddl 1 1
 cecill: cecill: cecill( [abc])?( 2 [01])?
 cpal-1.0: attribution: common public attribution
 cpl-1.0: common: common public( 1 0)?
+ecl-2.0: ecl: ecl( 2 0)?
 ecl-2.0: educational: educational community
 efl-2.0: eiffel: eiffel forum
 elastic-2.0: elastic: elastic( 2 0)?
 epl-1.0: eclipse: eclipse public( version)? 1 0
-epl-2.0: eclipse: eclipse public( version)?( v?2)?( 0)?
+epl-1.0: epl: epl( version)? v?1( 0)?
+epl-2.0: eclipse: eclipse public( version)?( v?2)?( 0)?(?!( licen[sc]e)?( version)? v?1)
+epl-2.0: epl: epl( version)?( v?2)?( 0)?(?!( version)? v?1)
+eupl-1.1: eupl: eupl 1 1
+eupl-1.2: eupl: eupl( 1 2)?(?! 1)
 eupl-1.2: european: european union public
 fair: fair: fair
 fdl: free: (gnu )?free documentation
 gpl-1.0: gpl: (gnu )?gpl( version)? v?1( 0)?
 gpl-2.0: gpl: (gnu )?gpl( version)? v?2( 0)?|gplv2
 gpl-3.0: gpl: (gnu )?gpl( version)? v?3( 0)?|gplv3
-gpl: general: (gnu )?general public
+gpl: general: (gnu )?general public(?! licen[sc]e( version)? v?[123])
 gpl: gpl: (gnu )?gpl
 hpnd: historical: historical permission notice
 imatix: imatix: imatix
@@ -71,25 +80,34 @@ ipl-1.0: ibm: ibm public
 isc: isc: isc
 lgpl-2.1: lgpl: (gnu )?lgpl( version)? v?2( 1)?|lgplv2
 lgpl-3.0: lgpl: (gnu )?lgpl( version)? v?3( 0)?|lgplv3
-lgpl: lesser: (gnu )?lesser general public
+lgpl: lesser: (gnu )?lesser general public(?! licen[sc]e( version)? v?[23])
 lgpl: library: (gnu )?library general public
 lgpl: lgpl: (gnu )?lgpl
 lppl-1.3c: latex: latex project public
+lppl-1.3c: lppl: lppl( 1 3c)?
 lucent: lucent: lucent public
 mit-0: attribution: mit no attribution
 mit: mit: mit( x11)?
 mit: expat: expat
 mpl-1.1: mozilla: mozilla public( version)? 1 [01]
-mpl-2.0: mozilla: mozilla public( version)?( v?2)?( 0)?
+mpl-1.1: mpl: mpl( version)? v?1 [01]
+mpl-2.0: mozilla: mozilla public( version)?( v?2)?( 0)?(?!( licen[sc]e)?( version)? v?1)
+mpl-2.0: mpl: mpl( version)?( v?2)?( 0)?(?!( version)? v?1)
 ms-pl: microsoft: microsoft public
+ms-pl: ms: ms pl
 ms-rl: microsoft: microsoft reciprocal
+ms-rl: ms: ms rl
 mulan: mulan: mulan (permissive|public)( software)?
 ncsa: illinois: (university of )?illinois( ncsa)? open source
+ncsa: ncsa: ncsa
+odbl-1.0: odbl: odbl( 1 0)?
 odbl-1.0: database: open (data commons )?(open )?database
 odc-by: data: open data commons attribution
 ofl-1.1: font: (sil )?open font( 1 1)?
+ofl-1.1: ofl: (sil )?ofl( 1 1)?
 openssl: openssl: openssl
 osl-3.0: open: open software( 3 0)?
+osl-3.0: osl: osl( 3 0)?
 php: php: php( 3 0| 3 01)?
 postgresql: postgresql: postgresql
 psf-2.0: python: python( software foundation)?
@@ -99,6 +117,7 @@ sspl-1.0: server: server side public
 unicode: unicode: unicode
 unlicense: unlicense: unlicense
 upl-1.0: universal: universal permissive
+upl-1.0: upl: upl( 1 0)?
 vim: vim: vim
 w3c: w3c: w3c( software)?
 wtfpl: want: do what the fuck you want to public
@@ -116,6 +135,16 @@ PHRASES = (
     (1, "({name}) licen[sc]e"),
 )
 
+#: Licenses whose version follows the word "license": label, keyword, name, versions.
+VERSIONED = (
+    ("apache", "apache", "apache( software)?", ("1.0", "1.1", "2.0")),
+    ("agpl", "affero", "(gnu )?affero general public", ("3.0",)),
+    ("epl", "eclipse", "eclipse public", ("1.0", "2.0")),
+    ("gpl", "general", "(gnu )?general public", ("1.0", "2.0", "3.0")),
+    ("lgpl", "lesser", "(gnu )?lesser general public", ("2.1", "3.0")),
+    ("mpl", "mozilla", "mozilla public", ("1.0", "1.1", "2.0")),
+)
+
 #: Rules without a name: label, keyword, priority, phrase.
 OTHERS = (
     ("copyright", "copyright", 1, r"copyright( c)?( \d{4})+"),
@@ -129,6 +158,9 @@ OTHERS = (
 #: No rule matches a text without any of these.
 _GATE = ("licen", "copyright", "reserved", "domain", "proprietary")
 
+#: Stands where an "or" or "and" of an SPDX expression has just been read.
+_IN_EXPRESSION = r"(?<=identifier#\d{1,9} [^ ]{1,40} " + "(?:[^ ]{1,40} )?" * 11 + r"(?:or|and)#\d{1,9} )"
+
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _APART = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _APART_ANY_CASE = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -146,7 +178,19 @@ def rules() -> list[tuple[str, str, int, str]]:
     for line in NAMES.strip().splitlines():
         label, keyword, name = line.split(": ", 2)
         out += [(label, keyword, priority, phrase.replace("{name}", name)) for priority, phrase in PHRASES]
-    return [(label, keyword, priority, _over_numbered(phrase)) for label, keyword, priority, phrase in out]
+    for label, keyword, name, versions in VERSIONED:
+        for version in versions:
+            major, minor = version.split(".")
+            full = f"{name} licen[sc]e( version)? v?{major}" + (f"( {minor}(?!\\d)|(?! \\d#))" if minor == "0" else f" {minor}")
+            out += [(f"{label}-{version}", keyword, 1, full), (f"{label}-{version}", keyword, 2, f"under (the )?(terms of )?(the )?{full}")]
+    return [(label, keyword, priority, _over_numbered(phrase)) for label, keyword, priority, phrase in out] + _expression_rules()
+
+
+def _expression_rules() -> list[tuple[str, str, int, str]]:
+    """Further licenses of an SPDX expression, as in "MIT OR Apache-2.0"."""
+    names = [line.split(": ", 2) for line in NAMES.strip().splitlines()]
+    also = r"(?<![^ ])(?:or|and)#\d+ (?={name}){place}{name}"
+    return [(label, "spdx", 3, also.format(name=_over_numbered(f"({name})"), place=_IN_EXPRESSION)) for label, _, name in names]
 
 
 def _rule_table() -> Column:

@@ -238,6 +238,8 @@ def ways(parsed):
             more = [x for branch in value[1] for x in ways(branch)]
         elif name == "SUBPATTERN":
             more = ways(value[3])
+        elif name == "ASSERT_NOT":
+            more = [""]
         else:
             assert name == "MAX_REPEAT" and value[0] == 0
             more = ["", *ways(value[2])]
@@ -262,6 +264,24 @@ def test_short_creative_commons_names(spark):
     assert got == [(["cc-by-nc"], 2), (["cc-by-nc-sa"], 1), (["cc-by-nd"], 3), (["cc-by"], 2), (["cc-by-nc"], 1), (["wtfpl"], 1), (["lgpl"], 1), (["0bsd"], 1)]
 
 
+def test_versions_identifiers_and_expressions(spark):
+    want = {
+        "SPDX-License-Identifier: MPL-2.0": ["mpl-2.0"], "SPDX-License-Identifier: EPL-2.0": ["epl-2.0"], "SPDX-License-Identifier: CDDL-1.0": ["cddl-1.0"],
+        "SPDX-License-Identifier: OFL-1.1": ["ofl-1.1"], "SPDX-License-Identifier: BSL-1.0": ["bsl-1.0"], "Licensed under the MPL 2.0": ["mpl-2.0"],
+        "SPDX-License-Identifier: MIT OR Apache-2.0": ["apache-2.0", "mit"],
+        "SPDX-License-Identifier: (MIT AND BSD-3-Clause) OR GPL-2.0-only": ["bsd-3-clause", "gpl-2.0", "mit"],
+        "Apache License, Version 1.1": ["apache-1.1"], "Licensed under the Apache License, Version 1.1": ["apache-1.1"],
+        "Licensed under the Apache License, Version 2.0 (the License)": ["apache-2.0"], "Apache License, Version 2.0": ["apache-2.0"],
+        "Mozilla Public License Version 1.1": ["mpl-1.1"], "Mozilla Public License, v. 2.0": ["mpl-2.0"], "Eclipse Public License v1.0": ["epl-1.0"],
+        "GNU General Public License version 3": ["gpl-3.0"], "under the terms of the GNU General Public License version 2": ["gpl-2.0"],
+        "GNU Lesser General Public License version 2.1": ["lgpl-2.1"], "GNU General Public License": ["gpl"],
+        "The MIT License and fair warning": ["mit"],
+    }
+    frame = spark.createDataFrame(list(enumerate(want)), "doc_id long, text string")
+    got = [x.rule_labels for x in licenses.license_scan(frame).orderBy("doc_id").collect()]
+    assert dict(zip(want, got, strict=True)) == want
+
+
 def test_toxicity_of_held_out_documents(spark, empty):
     rng = random.Random(2)
     texts = [(i, prose(rng, 40) + (" zorgle" + rng.choice("abc") if i % 5 == 0 else ""), int(i % 5 == 0)) for i in range(400)]  # an invented insult
