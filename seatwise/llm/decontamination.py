@@ -2,16 +2,15 @@
 
 Words are runs of ASCII digits, letters and all characters beyond ASCII, with A-Z
 lower-cased.  Every run of ten words of a benchmark item is a pattern; a shorter item is one
-pattern as a whole.  All patterns go into an Aho-Corasick automaton, and one scan of a
-document's normalised text finds every occurrence of every pattern.
+pattern as a whole.  All patterns go into one Aho-Corasick automaton whose letters are the
+benchmark's words, by number, and one scan of a document's words finds every occurrence of every
+pattern.  The automaton takes some 600 bytes per word of the benchmark in each Python process.
 """
 
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
 from collections import defaultdict
-from itertools import accumulate
 
 import ahocorasick
 import pyarrow as pa
@@ -21,79 +20,70 @@ from pyspark.sql import functions as F
 from seatwise.llm.texts import LOWER, NOT_ALPHANUMERIC
 
 WINDOW = 10
-#: Patterns in one automaton; a larger benchmark is scanned for in several goes.
-MAX_PATTERNS = 30_000
 
 #: Lower-cases A-Z and makes a space of every byte that is in no word.
 _PLAIN = bytes(32 if apart else low for low, apart in zip(LOWER.tolist(), NOT_ALPHANUMERIC[LOWER].tolist(), strict=True))
 _WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 _SPAN = "array<struct<start: long, end: long>>"
-_FOUND = f"doc_id long, row long, n_words long, hits {_SPAN}, spans {_SPAN}, items array<string>"
+_FOUND = f"doc_id long, n_words long, hits {_SPAN}, spans {_SPAN}, items array<string>"
 
 
 def words(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "surrogatepass").translate(_PLAIN).split()
 
 
-def _plain(text: list[bytes]) -> str:
-    """The words with a space before and after each; a character stands for a byte."""
-    return f" {b' '.join(text).decode('latin-1')} "
-
-
 class Patterns:
-    """Windows of benchmark items, and the automaton over them, which each process builds once."""
+    """Windows of benchmark items, and the automaton over them, which each process builds once.
 
-    def __init__(self, windows: dict[tuple[bytes, ...], list[str]]):
-        self.windows = windows
+    numbers: a number from 1 for each word; windows: the items of each run of numbers.
+    """
+
+    def __init__(self, numbers: dict[bytes, int], windows: dict[tuple[int, ...], list[str]]):
+        self.numbers, self.windows = numbers, windows
         self.machine = None
 
     def __getstate__(self):
-        return self.windows
+        return self.numbers, self.windows
 
-    def __setstate__(self, windows):
-        self.__init__(windows)
+    def __setstate__(self, state):
+        self.__init__(*state)
 
     def scan(self, text: list[bytes]) -> tuple[list[tuple[int, int]], set[str]]:
         """Hit runs of words (first, end) in order, and the items whose windows occur."""
         if self.machine is None:
-            self.machine = ahocorasick.Automaton()
+            self.machine = ahocorasick.Automaton(ahocorasick.STORE_ANY, ahocorasick.KEY_SEQUENCE)
             for window, items in self.windows.items():
-                self.machine.add_word(_plain(window), (len(window), items))
+                self.machine.add_word(window, (len(window), items))
             self.machine.make_automaton()
         runs: list[tuple[int, int]] = []
         items: set[str] = set()
-        ends: list[int] = []
-        for last, (n, of) in self.machine.iter(_plain(text)) if self.windows else ():
-            ends = ends or list(accumulate(len(w) + 1 for w in text))
-            end = bisect_left(ends, last) + 1
-            start = end - n
+        number = self.numbers.get
+        for last, (n, of) in self.machine.iter(tuple([number(word, 0) for word in text])) if self.windows and text else ():
+            start = last + 1 - n
             items.update(of)
             while runs and start <= runs[-1][1]:
                 start = min(start, runs.pop()[0])
-            runs.append((start, end))
+            runs.append((start, last + 1))
         return runs, items
 
 
-def patterns(benchmark: DataFrame, window: int = WINDOW) -> list[Patterns]:
-    """The automata for a benchmark (item_id, text), read in pieces of bounded size."""
-    blocks: list[Patterns] = []
-    found: dict[tuple[bytes, ...], list[str]] = defaultdict(list)
+def patterns(benchmark: DataFrame, window: int = WINDOW) -> Patterns:
+    """The automaton for a benchmark (item_id, text)."""
+    numbers: dict[bytes, int] = {}
+    found: dict[tuple[int, ...], list[str]] = defaultdict(list)
     rows = benchmark.select(F.col("item_id").cast("string"), "text").where("item_id is not null and text is not null").distinct()
     for item, text in rows.toLocalIterator():
-        own = words(text)
+        own = [numbers.setdefault(word, len(numbers) + 1) for word in words(text)]
         for key in {tuple(own[i:i + window]) for i in range(max(1, len(own) - window + 1))} if own else ():
             found[key].append(item)
-        if len(found) >= MAX_PATTERNS:
-            blocks.append(Patterns(dict(found)))
-            found.clear()
-    return [*blocks, Patterns(dict(found))] if found or not blocks else blocks
+    return Patterns(numbers, dict(found))
 
 
 def _scan(shared):
     def scan(batches):
         for batch in batches:
             out = []
-            for doc, row, text in zip(batch["doc_id"].to_pylist(), batch["row"].to_pylist(), batch["text"], strict=True):
+            for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
                 text = text.as_py()
                 own = words(text)
                 runs, items = shared.value.scan(own) if own else ([], set())
@@ -101,27 +91,17 @@ def _scan(shared):
                 if runs:
                     places = [m.span() for m in _WORD.finditer(text)]
                     spans = [{"start": places[a][0], "end": places[b - 1][1]} for a, b in runs]
-                out.append({"doc_id": doc, "row": row, "n_words": len(own), "hits": [{"start": a, "end": b} for a, b in runs],
+                out.append({"doc_id": doc, "n_words": len(own), "hits": [{"start": a, "end": b} for a, b in runs],
                             "spans": spans, "items": sorted(items)})
             yield pa.RecordBatch.from_pylist(out, schema=_ARROW)
     return scan
 
 
 _ARROW_SPAN = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
-_ARROW = pa.schema([("doc_id", pa.int64()), ("row", pa.int64()), ("n_words", pa.int64()), ("hits", _ARROW_SPAN), ("spans", _ARROW_SPAN),
+_ARROW = pa.schema([("doc_id", pa.int64()), ("n_words", pa.int64()), ("hits", _ARROW_SPAN), ("spans", _ARROW_SPAN),
                     ("items", pa.list_(pa.string()))])
 
 
-def _joined(column: str):
-    """Runs that overlap or touch become one."""
-    def add(done, run):
-        last = F.element_at(done, -1)
-        meets = (F.size(done) > 0) & (F.try_element_at(done, F.lit(-1))["end"] >= run["start"])
-        longer = F.struct(last["start"].alias("start"), F.greatest(last["end"], run["end"]).alias("end"))
-        return F.when(meets, F.concat(F.slice(done, 1, F.size(done) - 1), F.array(longer))).otherwise(F.concat(done, F.array(run)))
-    return F.aggregate(F.array_sort(F.flatten(F.collect_list(column))), F.array().cast(_SPAN), add)
-
-
 def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row per row of `docs` (doc_id, text).
 
@@ -131,35 +111,22 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     item ids and items without words match nothing.  Repeated rows give repeated results.
     Further columns are not read.
     """
-    context = docs.sparkSession.sparkContext
-    texts = docs.select(F.col("doc_id").cast("long"), F.lit(0).cast("long").alias("row"), "text")
-    blocks = patterns(benchmark)
-    if len(blocks) > 1:
-        texts = docs.select(F.col("doc_id").cast("long"), F.monotonically_increasing_id().alias("row"), "text")
-    parts = [texts.mapInArrow(_scan(context.broadcast(block)), _FOUND) for block in blocks]
-    found = parts[0]
-    if len(parts) > 1:
-        for part in parts[1:]:
-            found = found.unionAll(part)
-        found = found.groupBy("doc_id", "row").agg(
-            F.max("n_words").alias("n_words"), _joined("hits").alias("hits"), _joined("spans").alias("spans"),
-            F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"))
+    shared = docs.sparkSession.sparkContext.broadcast(patterns(benchmark))
+    found = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_scan(shared), _FOUND)
     n_hit = F.aggregate("hits", F.lit(0).cast("long"), lambda total, run: total + run["end"] - run["start"])
     return found.select("doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
                         F.col("items").alias("item_ids"), "spans", (F.size("items") > 0).alias("contaminated"))
 
 
 def clean_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of `docs` without any benchmark window, with all their columns."""
-    def drop(shared):
-        def clean(batches):
-            for batch in batches:
-                yield batch.filter(pa.array([not shared.value.scan(words(text.as_py()))[0] for text in batch["text"]], pa.bool_()))
-        return clean
-
-    for block in patterns(benchmark):
-        docs = docs.mapInArrow(drop(docs.sparkSession.sparkContext.broadcast(block)), docs.schema)
-    return docs
+    """The rows of `docs` without any benchmark window, with all their columns.  Null texts have none."""
+    shared = docs.sparkSession.sparkContext.broadcast(patterns(benchmark))
+
+    def clean(batches):
+        for batch in batches:
+            yield batch.filter(pa.array([not shared.value.scan(words(text.as_py()))[0] for text in batch["text"]], pa.bool_()))
+
+    return docs.mapInArrow(clean, docs.schema)
 
 
 def find_contamination_job(spark: SparkSession, root: str) -> DataFrame:
