@@ -13,21 +13,28 @@ import hashlib
 import html
 import re
 import uuid
+import zlib
 from urllib.parse import urljoin
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_TAG = r"""[^>"']*(?:"[^"]*"[^>"']*|'[^']*'[^>"']*)*>"""
+from seatwise.llm.texts import chunks
+
+#: The rest of a tag.  It always matches, as a tag that is never closed goes on to the end of the
+#: page, so that no text is searched twice.
+_TAG = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+>?"""
 _HIDDEN = re.compile(r"<!--.*?(?:-->|$)|<(script|style|noscript|template)\b" + _TAG + r".*?(?:</\1\s*>|$)", re.S | re.I)
 _BLOCK = re.compile(r"</?(?:p|div|br|li|ul|ol|tr|table|h[1-6]|title|head|body|nav|article|section|header|footer|blockquote|pre|hr|dt|dd|form|option)\b" + _TAG, re.I)
 _ANY_TAG = re.compile(r"<[a-zA-Z/!?]" + _TAG)
-_TITLE = re.compile(r"<title\b" + _TAG + r"(.*?)</title", re.S | re.I)
-_LINK = re.compile(r"""<a\s[^>]*?\bhref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""", re.I)
-_BASE = re.compile(r"""<base\s[^>]*?\bhref\s*=\s*["']?([^\s>"']+)""", re.I)
+_TITLE = re.compile(r"<title\b" + _TAG + r"(.*?)(?:</title|$)", re.S | re.I)
+_LINK = re.compile(r"<a(?=\s)" + _TAG, re.I)
+_BASE = re.compile(r"<base(?=\s)" + _TAG, re.I)
+_HREF = re.compile(r"""(?<![^\s"'/])href\s*+=\s*+(?:"([^"]*)|'([^']*)|([^\s>"']+))""", re.I)
 _ROOT = re.compile(r"https?://[^/?#\s]+")
 _SIMPLE = re.compile(r"[^?#;\s]*").fullmatch
+_CHUNK = re.compile(rb"[ \t]*([0-9a-fA-F]{1,15})[ \t]*(?:;[^\r\n]*)?\r\n")
 _CHARSET = re.compile(r"charset\s*=\s*[\"']?([\w.:-]+)", re.I)
 
 SCHEMA = ("warc_type string, record_id string, refers_to string, target_uri string, date string, content_type string, "
@@ -47,6 +54,51 @@ def split_response(block: bytes) -> tuple[str, list[tuple[str, str]], bytes]:
     return status, [(name.strip(), value.strip()) for name, _, value in (x.partition(":") for x in lines) if name.strip()], payload
 
 
+def _unchunked(data: bytes) -> bytes:
+    """The body of a chunked transfer; what is not chunked stays as it is."""
+    parts, at = [], 0
+    while line := _CHUNK.match(data, at):
+        size = int(line[1], 16)
+        parts.append(data[line.end():line.end() + size])
+        at = line.end() + size + 2
+        if not size:
+            break
+    return b"".join(parts) if at else data
+
+
+def body(headers: list[tuple[str, str]], payload: bytes) -> bytes:
+    """The page as it was before transfer: chunks joined, gzip and deflate undone.
+
+    Of damaged data the readable start counts.  Other encodings give an empty page."""
+    coded = {name.lower(): value.lower() for name, value in headers}
+    if "chunked" in coded.get("transfer-encoding", ""):
+        payload = _unchunked(payload)
+    for coding in reversed([x.strip() for x in coded.get("content-encoding", "").split(",")]):
+        if coding in ("", "identity"):
+            continue
+        if coding not in ("gzip", "x-gzip", "deflate"):
+            return b""
+        if coding != "deflate" and payload[:2] != b"\x1f\x8b":  # stored without its encoding
+            continue
+        bare = coding == "deflate" and payload[:1] != b"\x78"  # some servers leave out the header
+        payload = _inflated(payload, -15 if bare else 47)
+    return payload
+
+
+def _inflated(data: bytes, window_bits: int) -> bytes:
+    out, at, part = [], 0, zlib.decompressobj(window_bits)
+    while at < len(data):
+        piece = data[at:at + (1 << 16)]
+        try:
+            out.append(part.decompress(piece))
+        except zlib.error:
+            break
+        at += len(piece) - len(part.unused_data)
+        if part.eof:  # more compressed members may follow
+            part = zlib.decompressobj(window_bits)
+    return b"".join(out)
+
+
 def plain_text(page: str) -> str:
     """What a reader sees: no markup, scripts or comments; a line per block."""
     text = _ANY_TAG.sub("", _BLOCK.sub("\n", _HIDDEN.sub(" ", page).replace("\r", " ").replace("\n", " ")))
@@ -54,15 +106,22 @@ def plain_text(page: str) -> str:
     return "\n".join([line for line in lines if line])
 
 
+def _href(tag: str) -> str | None:
+    match = _HREF.search(tag)
+    return html.unescape(match[match.lastindex]).strip() if match else None
+
+
 def links(page: str, address: str) -> list[str]:
     """Absolute addresses that the page links to, each once, in order."""
     seen = _HIDDEN.sub(" ", page)
-    base = _BASE.search(seen)
-    address = base[1] if base else address
+    base = next(filter(None, (_href(tag[0]) for tag in _BASE.finditer(seen))), None)
+    address = base or address
     root = _ROOT.match(address)
     found = {}
-    for match in _LINK.finditer(seen):
-        target = html.unescape(match[match.lastindex or 1] or "").strip()
+    for tag in _LINK.finditer(seen):
+        target = _href(tag[0])
+        if target is None:
+            continue
         if root and target[:1] == "/" and target[1:2] not in ("/", "") and "/." not in target and _SIMPLE(target):
             found[root[0] + target] = None
             continue
@@ -78,16 +137,17 @@ def _one_line(text: str) -> str:
 
 
 def _derive(batches):
-    for batch in batches:
+    for batch in chunks(batches, "block"):
         out = []
         for row in batch.to_pylist():
             status, headers, payload = split_response(row["block"] or b"")
             source, address = row["record_id"] or "", row["target_uri"] or ""
             charset = _CHARSET.search(next((v for k, v in headers if k.lower() == "content-type"), ""))
+            content = body(headers, payload)
             try:
-                page = payload.decode(charset[1] if charset else "utf-8", "replace")
+                page = content.decode(charset[1] if charset else "utf-8", "replace")
             except LookupError:  # a character set that nobody knows
-                page = payload.decode("utf-8", "replace")
+                page = content.decode("utf-8", "replace")
             title = _TITLE.search(page)
             fields = [("http-status", status), *[("http-header", f"{k}: {v}") for k, v in headers]]
             if title:
@@ -99,20 +159,22 @@ def _derive(batches):
                 data = block.encode("utf-8", "replace")
                 out.append({"warc_type": kind, "record_id": f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{kind} {source} {address}')}>",
                             "refers_to": row["record_id"], "target_uri": row["target_uri"], "date": row["date"], "content_type": content_type,
-                            "content_length": len(data), "block_digest": digest(data), "source_payload_digest": digest(payload),
+                            "content_length": len(data), "block_digest": digest(data), "source_payload_digest": row["payload_digest"] or digest(payload),
                             "block": data.decode()})
         yield pa.RecordBatch.from_pylist(out, schema=_ARROW)
 
 
 def derivatives(responses: DataFrame) -> DataFrame:
-    """Two records per row of `responses` (record_id, target_uri, date, block).
+    """Two records per row of `responses` (record_id, target_uri, date, block, payload_digest).
 
-    block: the stored HTTP response as bytes.  A null or empty block gives an empty text and
+    block: the stored HTTP response as bytes.  payload_digest: the one that the source record
+    carries; where it is null, or the column is missing, the payload's digest is taken.  A null or empty block gives an empty text and
     a metadata record without headers; null ids, addresses and dates stay null.  Bytes that
     the declared character set can't read become U+FFFD.  Repeated rows give repeated records
     with the same ids; further columns are not read.
     """
-    given = responses.select(F.col("record_id").cast("string"), F.col("target_uri").cast("string"), F.col("date").cast("string"), F.col("block").cast("binary"))
+    given = responses.select(F.col("record_id").cast("string"), F.col("target_uri").cast("string"), F.col("date").cast("string"), F.col("block").cast("binary"),
+                             (F.col("payload_digest") if "payload_digest" in responses.columns else F.lit(None)).cast("string").alias("payload_digest"))
     return given.mapInArrow(_derive, SCHEMA)
 
 

@@ -1,9 +1,11 @@
 """Corpus operators against plain versions of themselves, on small made-up texts with odd rows."""
 
+import gzip
 import hashlib
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -116,7 +118,7 @@ def test_quality_counts(spark, docs, rows, empty):
     assert quality.quality_scores(empty, trusted).count() == 0
 
 
-def test_decontamination_finds_every_window(spark, docs, rows, empty, monkeypatch):
+def test_decontamination_finds_every_window(spark, docs, rows, empty):
     items = [("a", rows[2][1]), ("b", "One, two!"), ("c", None), (None, "amber"), ("d", " ".join((rows[9][1] or "").split()[3:14]))]
     benchmark = spark.createDataFrame(items, "item_id string, text string")
     pattern = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -131,10 +133,15 @@ def test_decontamination_finds_every_window(spark, docs, rows, empty, monkeypatc
                         hit.update(range(j, j + len(window)))
                         found.add(item)
         want[i] = len(words), len(hit), sorted(found)
-    for most in (decontamination.MAX_PATTERNS, 1):  # one automaton, then one for each item
-        monkeypatch.setattr(decontamination, "MAX_PATTERNS", most)
-        got = {x.doc_id: (x.n_words, x.n_hit, x.item_ids) for x in decontamination.find_contamination(docs, benchmark).collect()}
-        assert got == want
+    more = spark.range(50).selectExpr("concat('more', id) item_id", "concat_ws(' ', transform(sequence(0, 800), i -> concat('w', i * 97 + id))) text")
+    for given in (benchmark, benchmark.union(more)):  # the second has over 30,000 windows
+        found = decontamination.find_contamination(docs, given).collect()
+        assert {x.doc_id: (x.n_words, x.n_hit, x.item_ids) for x in found} == want
+    assert len(decontamination.patterns(more).windows) > 30_000
+    texts = {i: text for i, text, *_ in rows}
+    passages = {x.doc_id: sum(len(pattern.findall(lower(texts[x.doc_id][a:b]))) for a, b in x.spans) for x in found}
+    assert passages == {i: n_hit for i, (_, n_hit, _) in want.items()}
+    assert {x.doc_id for x in decontamination.clean_documents(docs, benchmark).collect()} == {i for i, (_, n_hit, _) in want.items() if not n_hit}
     assert decontamination.find_contamination(empty, benchmark).count() == 0
 
 
@@ -307,6 +314,32 @@ def test_warc_records_refer_to_their_source(spark):
     assert "outlink: http://a.example/x\r\n" in about.block and about.block_digest == warc.digest(about.block.encode())
 
 
+def test_encoded_pages_are_readable(spark):
+    page = b"<p>One</p>" + b"<p>two three</p>" * 9000
+    chunked = b"".join(b"%x;x=y\r\n%s\r\n" % (len(part), part) for part in (page[:7], page[7:])) + b"0\r\n\r\n"
+    bare = zlib.compressobj(wbits=-15)
+    blocks = {"Content-Encoding: gzip": gzip.compress(page[:10]) + gzip.compress(page[10:]), "Content-Encoding: deflate": zlib.compress(page),
+              "content-encoding: Deflate": bare.compress(page) + bare.flush(), "Transfer-Encoding: chunked": chunked, "Transfer-encoding: chunked": page,
+              "Content-Encoding: GZIP": page}
+    rows = [(str(i), f"HTTP/1.1 200 OK\r\n{header}\r\n\r\n".encode() + data, "sha1:given" if i else None) for i, (header, data) in enumerate(blocks.items())]
+    frame = spark.createDataFrame(rows, "record_id string, block binary, payload_digest string").selectExpr("*", "null as target_uri", "null as date")
+    got = warc.derivatives(frame).where("warc_type = 'conversion'").collect()
+    assert len(got) == 6 and {x.block for x in got} == {"\n".join(["One", *["two three"] * 9000])}
+    assert {x.source_payload_digest for x in got} == {"sha1:given", warc.digest(blocks["Content-Encoding: gzip"])}
+
+
+def test_pages_of_unclosed_tags_take_linear_time():
+    start = time.monotonic()
+    for piece in ("<a ", '<a "', "<a href='", "<title>", "<base ", "<!-", "<script", "</script", "<p =", "<a href"):
+        page = piece * (1_000_000 // len(piece))
+        warc.plain_text(page)
+        warc.links(page, "http://a.example/")
+        warc._TITLE.search(page)
+    assert time.monotonic() - start < 60
+    assert warc.plain_text("a < b <b title='>' x=\">\">c</b> d") == "a < b c d"
+    assert warc.links("<a data-href=/no class=x href = '/a&amp;b'>x</a><a name=n>", "http://a.example/") == ["http://a.example/a&b"]
+
+
 def test_pipeline_keeps_one_row_of_each_text(spark):
     rng = random.Random(6)
     a, b, c, d, line = [prose(rng, 40) for _ in range(5)]
