@@ -4,9 +4,9 @@ A passage is a line with enough words, or as few neighbouring lines as have them
 Every document is paired with the first holder of each passage it shares, so even a line that
 half the corpus has gives only one pair per document.  Pairs are aligned by patience diff: the
 longest rising run of passages that both have once, then the gaps between these in the same
-way.  What is left of the later document is aligned again until the two share nothing more, so
-repeated passages and those in another order are found too.  Lines of aligned passages are cut
-from the document with the larger id.
+way.  Passages that the alignment leaves over, as they come again or in another order, are looked
+up in the earlier document.  Their lines are cut from the document with the larger id, and each
+cut line names the line that it repeats.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from bisect import bisect_left
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -25,6 +25,12 @@ from seatwise.llm.texts import WHITE_SPACE, Texts, chunks
 
 #: Words that a passage has at least.
 MIN_WORDS = 8
+#: Gaps within gaps are aligned so many levels deep.
+LEVELS = 8
+#: A passage with more than this share of all rows is common; so there are at most a thousand.
+COMMON = 0.001
+
+_LINES = "array<struct<line: int, doc_id: long, there: int>>"
 
 
 def _passages(words: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -55,7 +61,7 @@ def _describe(batches):
         bounds = pa.array(np.searchsorted(begin, first).astype(np.int32))
         line = first[:-1][np.searchsorted(first, begin, "right") - 1]  # lines are numbered within their text
         lists = [pa.ListArray.from_arrays(bounds, pa.array(x)) for x in (hashes, (begin - line).astype(np.int32), (end - line).astype(np.int32))]
-        yield pa.RecordBatch.from_arrays([batch["doc_id"], *lists], names=["doc_id", "passages", "starts", "ends"])
+        yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["key"], *lists], names=["doc_id", "key", "passages", "starts", "ends"])
 
 
 def _rising(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -88,41 +94,49 @@ def patience_diff(later: list[int], earlier: list[int]) -> list[tuple[int, int]]
     """
     found = []
     gaps = [(0, len(later), 0, len(earlier))]
-    while gaps:
-        i, end_i, j, end_j = gaps.pop()
-        here, there = _places(later, i, end_i), _places(earlier, j, end_j)
-        both = [x for x in here if x in there]
-        once = [x for x in both if len(here[x]) == len(there[x]) == 1]
-        run = _rising(sorted(pair for x in once or both for pair in zip(here[x], there[x], strict=False)))
-        found += run
-        if len(both) > len(run):
-            for next_i, next_j in [*run, (end_i, end_j)]:
-                if i < next_i and j < next_j:
-                    gaps.append((i, next_i, j, next_j))
-                i, j = next_i + 1, next_j + 1
+    for _ in range(LEVELS):
+        inner = []
+        for i, end_i, j, end_j in gaps:
+            here, there = _places(later, i, end_i), _places(earlier, j, end_j)
+            both = [x for x in here if x in there]
+            once = [x for x in both if len(here[x]) == len(there[x]) == 1]
+            run = _rising(sorted(pair for x in once or both for pair in zip(here[x], there[x], strict=False)))
+            found += run
+            if len(both) > len(run):
+                for next_i, next_j in [*run, (end_i, end_j)]:
+                    if i < next_i and j < next_j:
+                        inner.append((i, next_i, j, next_j))
+                    i, j = next_i + 1, next_j + 1
+        gaps = inner
     return sorted(found)
 
 
-def aligned_lines(later: list[int], earlier: list[int], starts: list[int], ends: list[int]) -> list[int]:
-    """Numbers of the lines of `later` in passages that it has in common with `earlier`.
+def shared_lines(later: list[int], starts: list[int], ends: list[int], earlier: list[int], earlier_starts: list[int]) -> list[tuple[int, int]]:
+    """Lines of `later` in passages that `earlier` has too, each with its line there.
 
-    starts, ends: first line and end of each passage of `later`.
+    starts, ends: first line and end of each passage, in order.  Passages outside the alignment
+    point to their first copy.
     """
-    lines: set[int] = set()
-    left = list(range(len(later)))
-    while pairs := patience_diff([later[i] for i in left], earlier):
-        aligned = {later[left[i]] for i, _ in pairs}  # further copies of these go with them
-        for i in left:
-            if later[i] in aligned:
-                lines.update(range(starts[i], ends[i]))
-        left = [i for i in left if later[i] not in aligned]
-    return sorted(lines)
+    aligned = dict(patience_diff(later, earlier))
+    first = {passage: j for j, passage in reversed(list(enumerate(earlier)))}
+    lines, done = [], 0
+    for i, passage in enumerate(later):
+        if passage in first:
+            shift = earlier_starts[aligned.get(i, first[passage])] - starts[i]
+            lines += [(line, line + shift) for line in range(max(done, starts[i]), ends[i])]
+            done = max(done, ends[i])
+    return lines
 
 
 def _align(batches):
+    kind = pa.list_(pa.struct([("line", pa.int32()), ("doc_id", pa.int64()), ("there", pa.int32())]))
+    columns = "passages", "starts", "ends", "earlier_passages", "earlier_starts"
     for batch in batches:
-        found = [aligned_lines(*row) for row in zip(*[batch[x].to_pylist() for x in ("passages", "earlier_passages", "starts", "ends")], strict=True)]
-        yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(found, pa.list_(pa.int32()))], names=["doc_id", "removed"])
+        found = []
+        for i, source in enumerate(batch["earlier"].to_pylist()):  # one pair at a time: texts may be long
+            pairs = shared_lines(*[batch[x][i].as_py() for x in columns])
+            found.append([{"line": line, "doc_id": source, "there": there} for line, there in pairs])
+        yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["key"], pa.array(found, kind)], names=["doc_id", "key", "lines"])
 
 
 @F.pandas_udf(StringType())
@@ -135,35 +149,60 @@ def _without(text: pd.Series, removed: pd.Series) -> pd.Series:
     return pd.Series([cut(a, b) for a, b in zip(text, removed, strict=True)], dtype=object)
 
 
+def _key(text: str) -> Column:
+    """Tells texts under one id apart."""
+    return F.xxhash64(text)
+
+
+def _first_holders(passages: DataFrame) -> DataFrame:
+    """doc_id and key of each text with a passage of a smaller id, and `first`, that passage's first holder.
+
+    Common passages are joined where their rows are, so that none of them lands in one task.
+    """
+    held = keep(passages.groupBy("passage").agg(F.min(F.struct("doc_id", "key")).alias("first"), F.max("doc_id").alias("last"), F.count("*").alias("n"))
+                .where("first.doc_id < last"))
+    limit = COMMON * passages.count()
+    common = F.broadcast(held.where(F.col("n") > limit).select("passage", "first"))
+    rare = held.where(F.col("n") <= limit).select("passage", "first")
+    both = passages.join(common, "passage").unionByName(passages.join(common, "passage", "left_anti").join(rare, "passage"))
+    return both.where("doc_id > first.doc_id").select("doc_id", "key", "first").distinct()
+
+
 def repeated_lines(docs: DataFrame) -> DataFrame:
-    """doc_id and the sorted numbers (from 0) of the lines to cut, for documents that have any."""
-    texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
-    described = keep(texts.mapInArrow(_describe, "doc_id long, passages array<long>, starts array<int>, ends array<int>"))
-    passages = described.select("doc_id", F.explode(F.array_distinct("passages")).alias("passage"))
-    first = passages.groupBy("passage").agg(F.min("doc_id").alias("earlier"), F.max("doc_id").alias("last")).where("earlier < last").drop("last")
-    pairs = passages.join(first, "passage").where("doc_id > earlier").select("doc_id", "earlier").distinct()
-    single = described.dropDuplicates(["doc_id"])
-    both = (pairs.join(single, "doc_id")
-            .join(single.select(F.col("doc_id").alias("earlier"), F.col("passages").alias("earlier_passages")), "earlier"))
-    return (both.select("doc_id", "passages", "starts", "ends", "earlier_passages").mapInArrow(_align, "doc_id long, removed array<int>")
-            .groupBy("doc_id").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("removed")))).alias("removed"))
-            .where(F.size("removed") > 0))
+    """The lines to cut, for texts that have any: doc_id, key (xxhash64 of the text) and lines.
+
+    lines: in order, `line` (from 0) repeats line `there` of document `doc_id`.
+    """
+    texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), _key("text").alias("key"), "text")
+    described = keep(texts.mapInArrow(_describe, "doc_id long, key long, passages array<long>, starts array<int>, ends array<int>"))
+    pairs = _first_holders(described.select("doc_id", "key", F.explode(F.array_distinct("passages")).alias("passage")))
+    single = described.dropDuplicates(["doc_id", "key"])
+    earlier = single.select(F.struct("doc_id", "key").alias("first"), F.col("passages").alias("earlier_passages"), F.col("starts").alias("earlier_starts"))
+    found = (pairs.join(single, ["doc_id", "key"]).join(earlier, "first").withColumn("earlier", F.col("first.doc_id")).drop("first")
+             .mapInArrow(_align, f"doc_id long, key long, lines {_LINES}"))
+    lines = found.groupBy("doc_id", "key").agg(F.array_sort(F.flatten(F.collect_list("lines"))).alias("lines"))
+    one_each = F.expr("filter(lines, (x, i) -> i = 0 or x.line <> lines[greatest(i - 1, 0)].line)")
+    return lines.select("doc_id", "key", one_each.alias("lines")).where(F.size("lines") > 0)
 
 
 def line_dedup(docs: DataFrame) -> DataFrame:
-    """All rows of `docs` (doc_id, text and any others) with `text` lacking repeated lines, and
-    `removed_lines`, the numbers of the lines that are gone.
+    """All rows of `docs` (doc_id, text and any others) with `text` lacking repeated lines.
 
-    The first holder of a passage keeps it.  A null text stays null, and rows without an id stay
-    as they are.  Rows that share an id are cut alike and never compared with each other.
+    `removed_lines` has the numbers of the lines that are gone, `repeats` the document and line
+    that each of them repeats; columns of these names in `docs` are replaced.  The first holder
+    of a passage keeps it.  A null text stays null, and rows without an id stay as they are.
+    Rows that share an id are never compared with each other.
     """
-    removed = keep(repeated_lines(docs)).select(F.col("doc_id").alias("_id"), F.col("removed").alias("_removed"))
-    joined = docs.drop("removed_lines").join(removed, F.col("doc_id") == F.col("_id"), "left")
-    cut = _without(F.when(F.col("_removed").isNotNull(), F.col("text")), F.col("_removed"))
-    return (joined.withColumn("_cut", cut)
-            .withColumn("text", F.when(F.col("_removed").isNotNull(), F.col("_cut")).otherwise(F.col("text")))
-            .withColumn("removed_lines", F.coalesce("_removed", F.array().cast("array<int>")))
-            .drop("_id", "_removed", "_cut"))
+    removed = keep(repeated_lines(docs))
+    rows = docs.drop("removed_lines", "repeats").select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("doc_id"), _key("text").alias("key"))
+    joined = rows.join(removed, ["doc_id", "key"], "left")
+    numbers = F.coalesce("lines.line", F.array().cast("array<int>"))
+    cut = _without(F.when(F.col("lines").isNotNull(), F.col("row.text")), F.col("lines.line"))
+    text = F.when(F.col("lines").isNotNull(), F.col("cut")).otherwise(F.col("row.text"))
+    return (joined.withColumn("cut", cut)
+            .select(F.col("row").withField("text", text).alias("row"), numbers.alias("removed_lines"),
+                    F.coalesce("lines", F.array().cast(_LINES)).alias("repeats"))
+            .select("row.*", "removed_lines", "repeats"))
 
 
 def line_dedup_job(spark: SparkSession, root: str) -> DataFrame:

@@ -220,6 +220,28 @@ def test_passages_of_short_lines_go(spark):
     check_lines(spark, ["\n".join(rng.choices(lines, k=rng.randrange(1, 14))) for _ in range(40)])
 
 
+def test_texts_under_one_id_are_cut_apart(spark):
+    line, other = prose(random.Random(6), 9), prose(random.Random(7), 9)
+    texts = [(1, line, "x"), (1, other, "y"), (2, f"{other}\nown", "z"), (3, f"{line}\n{other}", None), (3, f"own\n{line}", None)]
+    got = line_dedup.line_dedup(spark.createDataFrame(texts, "doc_id long, text string, _id string")).collect()
+    assert sorted((x.doc_id, x.text, x._id) for x in got if x.doc_id < 3) == sorted([(1, line, "x"), (1, other, "y"), (2, "own", "z")])
+    assert sorted((x.text, [tuple(y) for y in x.repeats]) for x in got if x.doc_id == 3) == [("", [(0, 1, 0), (1, 1, 0)]), ("own", [(1, 1, 0)])]
+
+
+def test_many_lines_in_another_order_take_linear_time():
+    start = time.monotonic()
+    n = 100_000
+    one, two = list(range(n)), list(range(1, n + 1))
+    shared = line_dedup.shared_lines(one[::-1], one, two, one, one)
+    assert shared == [(i, n - 1 - i) for i in one]
+    blank = line_dedup.shared_lines(one, one, [n] * n, one, one)  # every line begins a passage that ends with the last one
+    assert blank == [(i, i) for i in one]
+    rng = random.Random(8)
+    some = [rng.randrange(300) for _ in one]
+    assert len(line_dedup.shared_lines(some, one, two, some[::-1], one)) == n
+    assert time.monotonic() - start < 30
+
+
 def test_licenses(spark, empty):
     texts = [(1, "Released under the MIT License. All rights reserved"), (2, "CC-BY cc by"), (3, None), (4, "GNU Lesser General Public License"),
              (5, "SPDX-License-Identifier: Apache-2.0")]
