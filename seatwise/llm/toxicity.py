@@ -1,10 +1,11 @@
 """Toxicity scores by weak supervision.
 
 Many weak voters look at each text: a lexicon of insults, and patterns ("a word that begins
-with ...") found in a bounded sample of labelled documents.  A generative label model knows
-how often each voter fires on toxic and on other documents, and from all documents how voters
-fire together, so that voters that repeat each other count less.  Its posteriors label a
-sample of documents, labelled or not, and a logistic regression learns from these.
+with ...") found in a bounded sample of labelled documents.  A generative label model estimates
+from the votes on all documents, labelled or not, how often each voter fires on toxic and on
+other ones, and which voters fire together within a class and so repeat each other.  The sample
+only gives it a start.  Its posteriors label a sample of documents, and a logistic regression
+learns from these.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seatwise.llm.storage import keep
 from seatwise.llm.texts import NOT_ALPHANUMERIC, Texts, chunks
 
 #: Words that are insults in most contexts.
@@ -25,7 +27,17 @@ LEXICON = ("clown", "disgusting", "dumb", "filth", "freak", "fool", "idiot", "id
 LABELLED_LIMIT = 20_000
 #: At most about so many documents are labelled by the voters to train the classifier.
 TRAINING_LIMIT = 20_000
+#: Labelled toxic documents that a pattern has at least.
+MIN_TOXIC = 2
 MAX_VOTERS = 128
+#: Passes over the votes in which the label model settles.
+PASSES = 6
+#: The start counts as much as so many documents of each class.
+START_WEIGHT = 5
+#: How often no voter fires on a toxic and on another document, as a start.
+SILENCE = 0.3, 0.9
+#: From this correlation within toxic documents on, two voters repeat each other.
+REPEATS = 0.5
 MAX_FEATURES = 2048
 
 _PREFIXES = 4, 6
@@ -83,24 +95,8 @@ def _count_by_label(batches):
                      other=np.bincount(place, 1 - toxic[owner], len(there)).astype(np.int64))
 
 
-def _count_together(known: np.ndarray):
-    """How many documents each two voters fire on, and at n, n the number of documents."""
-    def count(batches):
-        n = len(known)
-        together = np.zeros((n + 1, n + 1), np.int64)
-        for batch in chunks(batches):
-            owner, voter = _features(Texts(batch["text"], lower=True), known)
-            rows, at = np.unique(owner, return_inverse=True)
-            fires = np.zeros((len(rows), n), np.float32)
-            fires[at, voter] = 1
-            together[:n, :n] += (fires.T @ fires).astype(np.int64)
-            together[n, n] += batch.num_rows
-        a, b = np.nonzero(together)
-        yield _batch(a=a.astype(np.int32), b=b.astype(np.int32), n=together[a, b])
-    return count
-
-
-def _sample_rows(known: np.ndarray):
+def _known_features(known: np.ndarray):
+    """Places in `known` of what each text has."""
     def rows(batches):
         for batch in chunks(batches):
             owner, feature = _features(Texts(batch["text"], lower=True), known)
@@ -113,19 +109,94 @@ def _logistic(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -50, 50)))
 
 
-def _label_model(rates: np.ndarray, together: np.ndarray) -> np.ndarray:
-    """What each voter adds to the log odds when it fires; a silent voter says nothing.
+@dataclass
+class LabelModel:
+    """rates: how often each voter fires on toxic and on other documents; shared: how far two voters
+    repeat each other (0 to 1, 1 with itself); prior: share of toxic documents;
+    start: rates in the labelled sample.
+
+    The last voter fires where no other one does.
+    """
+    start: np.ndarray
+    rates: np.ndarray
+    shared: np.ndarray
+    prior: float
+
+    def _evidence(self, fires: np.ndarray) -> np.ndarray:
+        """What each voter adds to the log odds; those that fire together divide what they share."""
+        return fires * np.log(self.rates[:, 0] / self.rates[:, 1]) / np.maximum(fires @ self.shared, 1)
+
+    def posterior(self, fires: np.ndarray) -> np.ndarray:
+        """Chance that each row of votes is of a toxic document."""
+        return _logistic(np.log(self.prior / (1 - self.prior)) + self._evidence(fires).sum(1))
+
+    def posterior_of_others(self, fires: np.ndarray) -> np.ndarray:
+        """The same for each voter without itself and what others share with it, so that no voter confirms itself.
+
+        Where no other voter fires, their silence and the labelled sample decide.
+        """
+        evidence = self._evidence(fires)
+        alone = np.clip(1 - fires @ (1 - self.shared), 0, 1)
+        silence = np.log(SILENCE[0] / SILENCE[1]) + np.log(self.start[:, 0] / self.start[:, 1])
+        return _logistic(np.log(self.prior / (1 - self.prior)) + evidence.sum(1)[:, None] - evidence @ self.shared + alone * silence)
 
-    rates: how often each voter fires on toxic and on other documents.  Voters that fire
-    together over the whole corpus share half of their evidence.
+
+def _fires(row: np.ndarray, voter: np.ndarray, n_rows: int, n: int) -> np.ndarray:
+    """Which of n voters fire on each row, and last whether none does."""
+    fires = np.zeros((n_rows, n + 1))
+    fires[row, voter] = 1
+    fires[:, n] = ~fires.any(1)
+    return fires
+
+
+def _expected(model: LabelModel):
+    """How many documents, and how many toxic ones as the model sees them, each two voters fire on.
+
+    The last row counts the toxic ones of each voter as the others see them, its last column all.
     """
-    n = max(1, together[-1, -1])
-    joint = together[:-1, :-1] / n
+    def count(batches):
+        size = len(model.rates) + 1
+        every, toxic = np.zeros((size, size)), np.zeros((size, size))
+        for batch in batches:
+            votes, n = batch["votes"], batch["n"].to_numpy()
+            fires = _fires(votes.value_parent_indices().to_numpy(), votes.flatten().to_numpy(), len(votes), size - 2)
+            chance, agreed = model.posterior(fires), (fires * model.posterior_of_others(fires) * n[:, None]).sum(0)
+            fires = np.hstack([fires, np.ones((len(fires), 1))])
+            every += fires.T @ (fires * n[:, None])
+            toxic[:-1] += fires[:, :-1].T @ (fires * (n * chance)[:, None])
+            toxic[-1] += [*agreed, n @ chance]
+        a, b = np.nonzero(every)
+        yield _batch(a=a.astype(np.int32), b=b.astype(np.int32), n=every[a, b], toxic=toxic[a, b])
+    return count
+
+
+def _shared(joint: np.ndarray, total: float) -> np.ndarray:
+    """How far voters repeat each other, from how often each two of them fire together in a class."""
+    joint = joint / max(total, 1e-9)
     alone = np.diag(joint)
     spread = np.sqrt(np.maximum(alone * (1 - alone), 1e-12))
-    correlation = np.clip((joint - np.outer(alone, alone)) / np.outer(spread, spread), 0, 1)
-    np.fill_diagonal(correlation, 1)
-    return np.log(rates[:, 0] / rates[:, 1]) * (0.5 + 0.5 / correlation.sum(1))
+    correlation = np.minimum((joint - np.outer(alone, alone)) / np.outer(spread, spread), 1)
+    shared = np.where(correlation > REPEATS, correlation, 0)
+    np.fill_diagonal(shared, 1)
+    return shared
+
+
+def _label_model(votes: DataFrame, start: np.ndarray, prior: float) -> LabelModel:
+    """Expectation maximisation over `votes` (votes: numbers of the voters that fire, n: documents).
+
+    start: rates to begin with; `prior` stays.
+    """
+    start = np.vstack([start, SILENCE])
+    model = LabelModel(start, start, np.eye(len(start)), prior)
+    for _ in range(PASSES):
+        every, toxic = np.zeros((2, len(start) + 1, len(start) + 1))
+        sums = votes.mapInArrow(_expected(model), "a int, b int, n double, toxic double").groupBy("a", "b").agg(F.sum("n"), F.sum("toxic"))
+        for a, b, n, expected in sums.collect():
+            every[a, b], toxic[a, b] = n, expected
+        fired = np.stack([toxic[-1], every[-1] - toxic[-1]], axis=1)  # by class; in the last row all documents
+        rates = (fired[:-1] + START_WEIGHT * start) / (fired[-1] + START_WEIGHT)
+        model = LabelModel(start, rates, _shared(toxic[:-1, :-1], toxic[-1, -1]), prior)
+    return model
 
 
 def _fit_classifier(rows: list[np.ndarray], labels: np.ndarray, n_features: int) -> tuple[np.ndarray, float]:
@@ -159,7 +230,7 @@ def fit(docs: DataFrame, labels: DataFrame) -> Model:
     lexicon = Texts(pa.array(LEXICON))
     insults = np.unique(lexicon.hashes(lexicon.bounds[:-1], lexicon.bounds[1:]))
     share = (F.col("toxic") + 0.05) / n_toxic / ((F.col("other") + 0.5) / n_other)
-    telling = (counts.where("toxic >= 3").withColumn("gain", F.col("toxic") * F.log(share)).where(share > 3)
+    telling = (counts.where(F.col("toxic") >= MIN_TOXIC).withColumn("gain", F.col("toxic") * F.log(share)).where(share > 3)
                .orderBy(F.desc("gain"), "feature").limit(MAX_FEATURES).toPandas())
     rates = {x: (0.3, 0.001) for x in insults.tolist()}
     strong = []
@@ -174,21 +245,22 @@ def fit(docs: DataFrame, labels: DataFrame) -> Model:
     voters = np.array(sorted(rates), np.uint64)
     features = np.union1d(voters, telling["feature"].to_numpy(np.int64).view(np.uint64))
 
-    size = len(voters) + 1
-    together = np.zeros((size, size))
-    for a, b, count in docs.select("text").mapInArrow(_count_together(voters), "a int, b int, n long").groupBy("a", "b").agg(F.sum("n")).collect():
-        together[a, b] = count
-    votes = _label_model(np.array([rates[x] for x in voters.tolist()]), together)
-    vote_bias = float(np.log(n_toxic / n_other))
+    given = docs.select("text").mapInArrow(_known_features(voters), "features array<int>")
+    votes = keep(given.groupBy(F.col("features").alias("votes")).agg(F.count("*").alias("n")))
+    model = _label_model(votes, np.array([rates[x] for x in voters.tolist()]), n_toxic / (n_toxic + n_other))
 
-    part = min(1.0, TRAINING_LIMIT / max(1.0, together[-1, -1] * 0.8))
+    total = votes.agg(F.sum("n")).first()[0] or 0
+    part = min(1.0, TRAINING_LIMIT / max(1.0, total * 0.8))
     chosen = docs.where(~held_out(F.col("doc_id")) & (F.pmod(F.xxhash64(F.lit("train"), "doc_id"), F.lit(1_000_000)) < int(part * 1_000_000)))
-    rows = [np.array(x[0], np.int64) for x in chosen.select("text").mapInArrow(_sample_rows(features), "features array<int>").collect()]
-    weight = np.zeros(len(features))
-    weight[np.searchsorted(features, voters)] = votes
-    posterior = _logistic(np.array([vote_bias + weight[x].sum() for x in rows]))
+    rows = [np.array(x[0], np.int64) for x in chosen.select("text").mapInArrow(_known_features(features), "features array<int>").collect()]
+    row, feature = np.repeat(np.arange(len(rows)), [len(x) for x in rows]), np.concatenate([*rows, np.zeros(0, np.int64)]).astype(np.int64)
+    voter = np.full(len(features), -1)
+    voter[np.searchsorted(features, voters)] = np.arange(len(voters))
+    votes_there = voter[feature] >= 0
+    fires = _fires(row[votes_there], voter[feature][votes_there], len(rows), len(voters))
+    posterior = model.posterior(fires)
     if not rows:
-        return Model(features, weight, vote_bias)
+        return Model(features, np.zeros(len(features)), 0.0)
     weights, bias = _fit_classifier(rows, posterior, len(features))
     return Model(features, weights, bias)
 

@@ -9,6 +9,7 @@ import time
 import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
 
 import corpus_pipeline
@@ -323,6 +324,26 @@ def test_toxicity_of_held_out_documents(spark, empty):
     assert toxicity.toxicity(empty, labels).count() == 0
 
 
+def test_label_model_finds_accuracies_from_agreement(spark):
+    """Votes drawn from known rates: six good voters, one that repeats the first, one that fires by chance."""
+    rng = random.Random(9)
+    votes = []
+    for i in range(6000):
+        toxic = i % 5 == 0
+        fires = [voter for voter in range(6) if rng.random() < (0.5 if toxic else 0.02)]
+        fires += [6] * (0 in fires) + [7] * (rng.random() < 0.1)
+        votes.append((fires, 1))
+    start = np.array([(0.1, 0.02)] * 8)  # all voters look alike at first
+    model = toxicity._label_model(spark.createDataFrame(votes, "votes array<int>, n long"), start, 0.2)
+    ratio = model.rates[:, 0] / model.rates[:, 1]
+    assert ratio[1:6].min() > 8 and ratio[7] < 2.5  # 25 and 1 in truth, 5 at first
+    assert model.shared[0, 6] > 0.95 and model.shared[1, 2] < 0.3
+    one = np.zeros((2, 9))
+    one[0, 0] = one[1, [0, 6]] = 1
+    single, double = model.posterior(one)
+    assert abs(single - double) < 0.1  # a repeated voter adds next to nothing
+
+
 def test_warc_records_refer_to_their_source(spark):
     page = '<title>T &amp; t</title><script>"</p>"</script><p>One<b> two</b></p><a href="/x">x</a>'
     block = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n" + page.encode()
