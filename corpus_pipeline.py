@@ -32,8 +32,10 @@ def cut_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataF
     """Cut lines that an earlier row has; rows of which nothing is left go."""
     rows = _numbered(docs).withColumnsRenamed({"doc_id": "_doc_id", "_row": "doc_id"})
     cut = line_dedup.line_dedup(rows).where((F.size("removed_lines") == 0) | (F.trim("text") != ""))
-    changed = F.when(F.size("removed_lines") > 0, F.length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars"))
-    return cut.withColumn("n_chars", changed).drop("doc_id").withColumnRenamed("_doc_id", "doc_id").select(docs.columns)
+    if "n_chars" in docs.columns:
+        changed = F.when(F.size("removed_lines") > 0, F.length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars"))
+        cut = cut.withColumn("n_chars", changed)
+    return cut.drop("doc_id").withColumnRenamed("_doc_id", "doc_id").select(docs.columns)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
