@@ -36,6 +36,8 @@ PASSES = 6
 START_WEIGHT = 5
 #: How often no voter fires on a toxic and on another document, as a start.
 SILENCE = 0.3, 0.9
+#: Different sets of votes that one task counts, so that its sums are few beside them.
+SETS_PER_TASK = 100_000
 #: From this correlation within toxic documents on, two voters repeat each other.
 REPEATS = 0.5
 MAX_FEATURES = 2048
@@ -247,9 +249,10 @@ def fit(docs: DataFrame, labels: DataFrame) -> Model:
 
     given = docs.select("text").mapInArrow(_known_features(voters), "features array<int>")
     votes = keep(given.groupBy(F.col("features").alias("votes")).agg(F.count("*").alias("n")))
+    sets, total = votes.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
+    votes = votes.coalesce(1 + sets // SETS_PER_TASK)
     model = _label_model(votes, np.array([rates[x] for x in voters.tolist()]), n_toxic / (n_toxic + n_other))
 
-    total = votes.agg(F.sum("n")).first()[0] or 0
     part = min(1.0, TRAINING_LIMIT / max(1.0, total * 0.8))
     chosen = docs.where(~held_out(F.col("doc_id")) & (F.pmod(F.xxhash64(F.lit("train"), "doc_id"), F.lit(1_000_000)) < int(part * 1_000_000)))
     rows = [np.array(x[0], np.int64) for x in chosen.select("text").mapInArrow(_known_features(features), "features array<int>").collect()]
