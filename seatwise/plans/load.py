@@ -19,17 +19,20 @@ def latency_under_load(attempts: DataFrame, window: dt.timedelta = dt.timedelta(
 
     An attempt's load is the number of attempts anywhere that began within `window` before it,
     not at the same moment; loads are grouped by powers of two.  Attempts are counted per moment
-    first.  Time is cut into blocks as long as the window, and each moment also goes to the next
-    block, so that blocks are counted on their own: a block has no more rows than two windows have
-    microseconds, whatever the number of attempts."""
+    first.  They add to the load from their moment on and leave it `window` later, so a running sum
+    gives every load in one pass, however many attempts a window holds.  Time is cut into blocks as
+    long as the window, each summed on its own: it starts with the attempts that leave during it."""
     span = window // dt.timedelta(microseconds=1)
     moments = attempts.withColumn("at", epoch_micros("attempted_at")).groupBy("at", "campus").agg(
         F.count(F.lit(1)).alias("n"), cents_sum("latency_ms").alias("cents"), F.count("latency_ms").alias("timed"),
         F.count_if("had_timeout").alias("timeouts"))
-    block = F.floor(F.col("at") / span)
-    copies = moments.withColumn("later", F.explode(F.array(F.lit(0), F.lit(1)))).withColumn("block", block + F.col("later"))
-    earlier = Window.partitionBy("block").orderBy("at").rangeBetween(-span, -1)
-    loaded = copies.withColumn("load", F.coalesce(F.sum("n").over(earlier), F.lit(0))).where("later = 0")
+    changes = (moments.withColumn("leaves", F.explode(F.array(F.lit(False), F.lit(True))))
+               .withColumn("at", F.when(F.col("leaves"), F.col("at") + span).otherwise(F.col("at")))
+               .withColumn("block", F.floor(F.col("at") / span)))
+    block = Window.partitionBy("block").orderBy("at")
+    at_start = F.sum(F.when(F.col("leaves"), F.col("n")).otherwise(0)).over(block.rangeBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    since = F.sum(F.when(F.col("leaves"), -F.col("n")).otherwise(F.col("n"))).over(block.rangeBetween(Window.unboundedPreceding, -1))
+    loaded = changes.withColumn("load", at_start + F.coalesce(since, F.lit(0))).where("not leaves")
     power = F.when(F.col("load") > 0, F.expr("shiftleft(1L, length(bin(load)) - 1)")).otherwise(0)
     return (loaded.groupBy("campus", power.alias("load_from"))
             .agg(F.sum("n").alias("attempts"), F.sum("cents").alias("cents"), F.sum("timed").alias("timed"), F.sum("timeouts").alias("timeouts"))
