@@ -4,7 +4,7 @@ Each micro-batch is cleaned with batch operators (Structured Streaming's
 foreachBatch): rows are parsed and validated by the Silver rules, the
 earliest received valid copy of each attempt in the batch is ranked first,
 and it is emitted unless an earlier batch already emitted that attempt
-(an anti-join against the emitted ids).  Every other row goes to the
+(a join with the emitted ids).  Every other row goes to the
 quarantine with its reason.  Both kinds are appended in one write,
 partitioned by batch_id and status.
 
@@ -17,7 +17,6 @@ is ever deleted or rewritten.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -66,47 +65,41 @@ def _emitted_ids(spark: SparkSession, output_dir: str, batch_id: int) -> DataFra
 
 
 def clean_batch(parsed: DataFrame, emitted: DataFrame | None) -> DataFrame:
-    """Classify one micro-batch of parsed rows: reason NULL for the row to emit."""
-    valid = parsed.where(F.col("reason").isNull())
-    ranked = rank_within_key(valid, ["attempt_id"], ["received_at"], "_rank")
-    first = ranked.where(F.col("_rank") == 1).drop("_rank")
-    later = ranked.where(F.col("_rank") > 1).drop("_rank").withColumn("reason", F.lit("duplicate"))
+    """Classify one micro-batch of parsed rows: reason NULL for the row to emit.
+
+    Ranking and the look at emitted ids share one shuffle by attempt_id."""
+    ranked = rank_within_key(parsed.where(F.col("reason").isNull()), ["attempt_id"], ["received_at"], "_rank")
+    repeated = F.col("_rank") > 1
     if emitted is not None:
-        fresh = first.join(emitted, "attempt_id", "left_anti")
-        seen = first.join(emitted, "attempt_id", "left_semi").withColumn("reason", F.lit("duplicate"))
-    else:
-        fresh, seen = first, None
-    out = fresh.unionByName(later).unionByName(parsed.where(F.col("reason").isNotNull()))
-    if seen is not None:
-        out = out.unionByName(seen)
+        ranked = ranked.join(emitted.distinct().withColumn("_emitted", F.lit(True)), "attempt_id", "left")
+        repeated = repeated | F.col("_emitted").isNotNull()
+    valid = ranked.withColumn("reason", F.when(repeated, F.lit("duplicate"))).select(*parsed.columns)
+    out = valid.unionByName(parsed.where(F.col("reason").isNotNull()))
     return out.withColumn("status", F.when(F.col("reason").isNull(), F.lit(STATUS_SILVER))
                           .otherwise(F.lit(STATUS_QUARANTINE)))
 
 
-def read_landed(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
+def read_landed(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = 1) -> DataFrame:
     """The landing folder of raw attempt files as a stream with the declared
-    schema, oldest files first, with each row's source identity."""
-    s = (spark.readStream.schema(RAW_ATTEMPTS).option("maxFilesPerTrigger", max_files_per_trigger)
-         .parquet(landing_dir))
-    return s.select("*", F.col("_metadata.file_path").alias("_src_file"),
-                    F.col("_metadata.row_index").alias("_src_row"))
+    schema, oldest files first, with each row's source identity.  Without a
+    number of files, a micro-batch takes all that have landed."""
+    r = spark.readStream.schema(RAW_ATTEMPTS)
+    if max_files_per_trigger:
+        r = r.option("maxFilesPerTrigger", max_files_per_trigger)
+    return r.parquet(landing_dir).select(
+        "*", F.col("_metadata.file_path").alias("_src_file"), F.col("_metadata.row_index").alias("_src_row"))
 
 
 def start_silver_stream(spark: SparkSession, landing_dir: str, output_dir: str, checkpoint: str,
-                        available_now: bool = True, max_files_per_trigger: int = 1) -> StreamingQuery:
+                        available_now: bool = True, max_files_per_trigger: int | None = 1) -> StreamingQuery:
     """Clean landed attempts continuously into `output_dir` (Silver rows and
     quarantine); progress is kept under `checkpoint`."""
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        # The batch feeds several branches; keep it rather than re-reading the files.
-        parsed = parse_landed(batch).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            out = clean_batch(parsed, _emitted_ids(spark, output_dir, batch_id))
-            (out.withColumn("batch_id", F.lit(batch_id).cast("long"))
-             .select(*[f.name for f in OUTPUT_SCHEMA.fields])
-             .write.mode("append").partitionBy("batch_id", "status").parquet(output_dir))
-        finally:
-            parsed.unpersist()
+        out = clean_batch(parse_landed(batch), _emitted_ids(spark, output_dir, batch_id))
+        (out.withColumn("batch_id", F.lit(batch_id).cast("long"))
+         .select(*[f.name for f in OUTPUT_SCHEMA.fields])
+         .write.mode("append").partitionBy("batch_id", "status").parquet(output_dir))
 
     w = read_landed(spark, landing_dir, max_files_per_trigger).writeStream \
         .option("checkpointLocation", checkpoint).foreachBatch(process)
@@ -122,19 +115,20 @@ def silver_projection(df: DataFrame, *more: str) -> DataFrame:
         to_flag("had_retry").alias("had_retry"), to_flag("had_timeout").alias("had_timeout"), *more)
 
 
-def _committed(spark: SparkSession, output_dir: str) -> DataFrame:
-    return spark.read.schema(OUTPUT_SCHEMA).parquet(output_dir).dropDuplicates(SOURCE_ID)
+def _written(spark: SparkSession, output_dir: str) -> DataFrame:
+    return spark.read.schema(OUTPUT_SCHEMA).parquet(output_dir)
 
 
 def read_silver_output(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The Silver attempts emitted so far."""
-    return silver_projection(_committed(spark, output_dir))
+    """The Silver attempts emitted so far; each attempt is emitted once, so a
+    repeated id comes from a replayed batch."""
+    return silver_projection(_written(spark, output_dir)).dropDuplicates(["attempt_id"])
 
 
 def read_quarantine_output(spark: SparkSession, output_dir: str) -> DataFrame:
     """Landed rows rejected so far, unchanged, with the reason."""
-    return _committed(spark, output_dir).where(F.col("status") == STATUS_QUARANTINE) \
-        .select(*RAW_ATTEMPT_COLUMNS, "reason")
+    return _written(spark, output_dir).where(F.col("status") == STATUS_QUARANTINE) \
+        .select(*RAW_ATTEMPT_COLUMNS, "reason", *SOURCE_ID).dropDuplicates(SOURCE_ID).drop(*SOURCE_ID)
 
 
 def silver_output_stream(spark: SparkSession, output_dir: str,
