@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from seatwise.functions import epoch_micros
+from seatwise.streaming.changelog import keep_state_on_disk
 
 DEFAULT_LATENESS = dt.timedelta(hours=1)
 
@@ -30,6 +31,7 @@ def start_late_split(silver_stream: DataFrame, output_dir: str, checkpoint: str,
                      lateness: dt.timedelta = DEFAULT_LATENESS, available_now: bool = True) -> StreamingQuery:
     """Split a stream of Silver attempts that carries batch_id, the delivery of each row."""
     spark = silver_stream.sparkSession
+    keep_state_on_disk(spark)
     maxes, rows = f"{output_dir}/batch_max", f"{output_dir}/rows"
 
     def process(batch: DataFrame, batch_id: int) -> None:
