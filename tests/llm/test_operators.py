@@ -8,8 +8,10 @@ import re
 import time
 import zlib
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -67,6 +69,17 @@ def test_passages_match_a_scan_of_all_strings(docs, rows, empty):
     assert suffix_dedup.remove_repeated_passages(empty).count() == 0
 
 
+def test_suffixes_travel_in_little_room():
+    """Strings around neighbouring anchors overlap; written out they take several times the room of their text."""
+    rng = random.Random(7)
+    texts = [prose(rng, 200) for _ in range(300)]
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(300)), "text": texts})
+    every = np.full((1 << suffix_dedup.TABLE_BITS) // 8, 255, np.uint8)
+    shared = SimpleNamespace(value=(every, np.array([1 << 62], np.uint64)))
+    moved = sum(x.nbytes for x in suffix_dedup._suffixes(shared)(iter([batch])))
+    assert moved < 2.5 * sum(len(x.encode()) for x in texts)
+
+
 def test_links_match_all_pairs(docs, rows, empty):
     sets = {}
     for i, text, *_ in rows:
