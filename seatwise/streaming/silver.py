@@ -10,9 +10,10 @@ partitioned by batch_id and status.
 
 Every output row carries the identity of its landed source row (file and
 row index).  A micro-batch replayed after a failure sees the same files and
-the same earlier batches, so it appends identical rows, and reads collapse
-them by source identity: no row is lost and none counts twice, and no file
-is ever deleted or rewritten.
+the same earlier batches, so it comes to identical rows, and appends those
+that its first run had not written yet: no row is lost and none is written
+twice, and no file is ever deleted or rewritten.  Streams over the output
+therefore need not remember which attempts they have seen.
 """
 
 from __future__ import annotations
@@ -64,6 +65,17 @@ def _emitted_ids(spark: SparkSession, output_dir: str, batch_id: int) -> DataFra
     return out.where((F.col("batch_id") < batch_id) & (F.col("status") == STATUS_SILVER)).select("attempt_id")
 
 
+def _not_written(spark: SparkSession, rows: DataFrame, output_dir: str, batch_id: int) -> DataFrame:
+    """Rows of a micro-batch without those that an interrupted run of it has written."""
+    try:
+        written = spark.read.schema("_src_file string, _src_row long").parquet(f"{output_dir}/batch_id={batch_id}")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return rows
+    return rows.join(written, SOURCE_ID, "left_anti")
+
+
 def clean_batch(parsed: DataFrame, emitted: DataFrame | None) -> DataFrame:
     """Classify one micro-batch of parsed rows: reason NULL for the row to emit.
 
@@ -97,7 +109,7 @@ def start_silver_stream(spark: SparkSession, landing_dir: str, output_dir: str,
 
     def process(batch: DataFrame, batch_id: int) -> None:
         out = clean_batch(parse_landed(batch), _emitted_ids(spark, output_dir, batch_id))
-        (out.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        (_not_written(spark, out, output_dir, batch_id).withColumn("batch_id", F.lit(batch_id).cast("long"))
          .select(*[f.name for f in OUTPUT_SCHEMA.fields])
          .write.mode("append").partitionBy("batch_id", "status").parquet(output_dir))
 
@@ -120,8 +132,7 @@ def _written(spark: SparkSession, output_dir: str) -> DataFrame:
 
 
 def read_silver_output(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The Silver attempts emitted so far; each attempt is emitted once, so a
-    repeated id comes from a replayed batch."""
+    """The Silver attempts emitted so far, each once."""
     return silver_projection(_written(spark, output_dir)).dropDuplicates(["attempt_id"])
 
 
@@ -135,13 +146,13 @@ def silver_output_stream(spark: SparkSession, output_dir: str,
                          max_files_per_trigger: int | None = None, with_batch: bool = False) -> DataFrame:
     """The emitted Silver attempts as a stream, for downstream streaming jobs.
 
-    Replayed batches may have appended a row twice; each attempt is emitted
-    once, so dropping repeated attempt ids restores the exact stream.
+    Each attempt is emitted and written once, so the stream keeps no state, however
+    many attempts it has passed on.
     with_batch adds batch_id, the cleaning batch that emitted the row."""
     r = spark.readStream.schema(OUTPUT_SCHEMA)
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", max_files_per_trigger)
-    return silver_projection(r.parquet(output_dir), *["batch_id"] * with_batch).dropDuplicates(["attempt_id"])
+    return silver_projection(r.parquet(output_dir), *["batch_id"] * with_batch)
 
 
 # ---------------------------------------------------------------- state-store variant
