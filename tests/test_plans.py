@@ -2,7 +2,8 @@
 
 import pytest
 
-from seatwise.plans.silver import classify_attempts
+from seatwise.plans import gold
+from seatwise.plans.silver import clean_attempts, classify_attempts
 from seatwise.schemas import RAW_ATTEMPTS
 
 
@@ -18,3 +19,14 @@ def plan_of(frame) -> str:
 def test_attempts_are_parsed_after_they_moved(raw):
     above, *below = plan_of(classify_attempts(raw)).split("Exchange ")
     assert len(below) == 1 and "_latency" in above and "_latency" not in below[0]
+
+
+def test_attempts_are_not_dealt_by_label(spark, raw):
+    """Most attempts have the same outcome; a join that brings them together would be one task."""
+    attempts = clean_attempts(raw)
+    dims = {"dim_campus": gold.dim_campus(attempts), "dim_outcome": gold.dim_outcome(attempts)}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert "SortMergeJoin" not in plan_of(gold.fact_attempts(attempts, dims))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
