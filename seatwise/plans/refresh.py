@@ -21,7 +21,7 @@ from seatwise.plans.dashboard import saved_views, wide_for
 from seatwise.plans.quality import quality_report
 from seatwise.plans.reports import REPORTS, run_report
 from seatwise.plans.silver import (
-    classify_attempts, clean_attempts, clean_courses, clean_students, kept_attempts, rejected_attempts,
+    classify_attempts, classify_whole, clean_attempts, clean_courses, clean_students, kept_attempts, rejected_attempts,
 )
 from seatwise.plans.students import student_upsert
 from seatwise.operators.keys import surrogate_keys
@@ -69,7 +69,7 @@ def silver_refresh(spark: SparkSession, raw_root: str, lake_root: str | None = N
     }
     # Classified once and kept (spilling to disk if needed) for both outputs;
     # a lost executor recomputes its blocks from the raw files.
-    classified = classify_attempts(raw["attempts"]).persist(StorageLevel.MEMORY_AND_DISK)
+    classified = classify_whole(raw["attempts"]).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         silver["attempts"] = w.write("attempts", kept_attempts(classified))
         w.write("attempts_quarantine", rejected_attempts(classified))

@@ -3,7 +3,7 @@
 import pytest
 
 from seatwise.plans import gold
-from seatwise.plans.silver import clean_attempts, classify_attempts
+from seatwise.plans.silver import clean_attempts, classify_whole
 from seatwise.schemas import RAW_ATTEMPTS
 
 
@@ -17,7 +17,7 @@ def plan_of(frame) -> str:
 
 
 def test_attempts_are_parsed_after_they_moved(raw):
-    above, *below = plan_of(classify_attempts(raw)).split("Exchange ")
+    above, *below = plan_of(classify_whole(raw)).split("Exchange ")
     assert len(below) == 1 and "_latency" in above and "_latency" not in below[0]
 
 
