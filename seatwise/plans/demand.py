@@ -24,7 +24,10 @@ def course_inflight_peaks(attempts: DataFrame) -> DataFrame:
     within one-minute blocks, so that a hot course is spread over many tasks, and then
     shifted by what was in flight when the block began.  An attempt that is alone when it
     starts has the lowest running sum of all starts in its block, so counting the starts
-    at that lowest sum is enough to settle contention once the shift is known."""
+    at that lowest sum is enough to settle contention once the shift is known.
+
+    Hardly two events share a moment, so they are sorted once and never gathered by moment:
+    a task holds its events a single time."""
     span = F.round(F.col("latency_ms") * 1000).cast("long")
     began = F.col("attempted_at")
     start = F.struct(began.alias("at"), F.when(span > 0, 1).otherwise(0).alias("step"))
@@ -33,21 +36,17 @@ def course_inflight_peaks(attempts: DataFrame) -> DataFrame:
               .withColumn("block", minute_window_start("at", 1))
               .repartition("course_code", "block"))
 
-    moments = events.groupBy("course_code", "block", "at").agg(
-        F.sum("step").alias("change"), F.count_if(F.col("step") == 1).alias("live"), F.count_if(F.col("step") == 0).alias("idle"))
     block = Window.partitionBy("course_code", "block")
-    moments = moments.withColumn("level", F.sum("change").over(block.orderBy("at").rowsBetween(Window.unboundedPreceding, 0)))
-    moments = moments.withColumns({f"{kind}_least": F.min(F.when(F.col(kind) > 0, F.col("level"))).over(block) for kind in ("live", "idle")})
-
-    def at_least(kind: str) -> Column:
-        """Starts of a kind at the lowest level that starts of this kind have."""
-        return F.coalesce(F.sum(F.when(F.col("level") == F.col(f"{kind}_least"), F.col(kind))), F.lit(0))
-
-    blocks = moments.groupBy("course_code", "block").agg(
-        F.sum("change").alias("change"), F.sum(F.col("live") + F.col("idle")).alias("attempts"),
+    live, idle = F.col("step") == 1, F.col("step") == 0
+    # the range takes in all events of the same moment
+    levels = events.withColumn("level", F.sum("step").over(block.orderBy("at").rangeBetween(Window.unboundedPreceding, Window.currentRow)))
+    levels = levels.withColumns({"live_least": F.min(F.when(live, F.col("level"))).over(block),
+                                 "idle_least": F.min(F.when(idle, F.col("level"))).over(block)})
+    blocks = levels.groupBy("course_code", "block").agg(
+        F.sum("step").alias("change"), F.count_if(live | idle).alias("attempts"),
         F.max("level").alias("top"), F.min_by("at", F.struct(-F.col("level"), F.col("at"))).alias("top_at"),
-        F.first("live_least").alias("live_least"), at_least("live").alias("live_n"),
-        F.first("idle_least").alias("idle_least"), at_least("idle").alias("idle_n"))
+        F.first("live_least").alias("live_least"), F.count_if(live & (F.col("level") == F.col("live_least"))).alias("live_n"),
+        F.first("idle_least").alias("idle_least"), F.count_if(idle & (F.col("level") == F.col("idle_least"))).alias("idle_n"))
 
     # one row per course and minute from here on
     before = Window.partitionBy("course_code").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)

@@ -1,8 +1,11 @@
 """How rows move: what a plan shuffles, and by which key."""
 
+import re
+
 import pytest
 
 from seatwise.plans import gold
+from seatwise.plans.demand import course_inflight_peaks
 from seatwise.plans.silver import clean_attempts, classify_whole
 from seatwise.schemas import RAW_ATTEMPTS
 
@@ -30,3 +33,9 @@ def test_attempts_are_not_dealt_by_label(spark, raw):
         assert "SortMergeJoin" not in plan_of(gold.fact_attempts(attempts, dims))
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_attempts_in_flight_are_not_gathered_by_moment(raw):
+    """Nearly every moment is its own group, so a task would hold all its events once more."""
+    keys = re.findall(r"Aggregate\(keys?=\[(.*?)\]", plan_of(course_inflight_peaks(clean_attempts(raw))))
+    assert keys and not any(re.search(r"\bat#", k) for k in keys)
