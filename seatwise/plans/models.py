@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
@@ -27,9 +28,14 @@ TRAIN_BEFORE = dt.datetime(2026, 7, 24)
 PRIOR_WEIGHT = 20.0
 
 
-def _context(attempts: DataFrame, students: DataFrame, courses: DataFrame) -> DataFrame:
+CATEGORIES = ["campus_key", "day_part", "weekday"]
+NUMBERS = ["minute_of_hour", "away", "capacity_d", "semester_d"]
+
+
+def attempt_context(attempts: DataFrame, students: DataFrame, courses: DataFrame) -> DataFrame:
+    """What is known when each attempt starts, and whether it timed out (`label`)."""
     s = students.select("student_id", F.col("campus").alias("home_campus"),
-                        F.col("semester").alias("student_semester"), F.col("faculty").alias("student_faculty"))
+                        F.col("semester").alias("student_semester"))
     c = courses.select("course_code", F.col("faculty").alias("course_faculty"), "capacity")
     a = attempts.select("attempt_id", "student_id", "course_code", "campus", "attempted_at", "had_timeout")
     h = F.hour("attempted_at")
@@ -44,7 +50,8 @@ def _context(attempts: DataFrame, students: DataFrame, courses: DataFrame) -> Da
                 "capacity_d": F.coalesce(F.col("capacity").cast("double"), F.lit(0.0)),
                 "semester_d": F.coalesce(F.col("student_semester").cast("double"), F.lit(0.0)),
                 "label": F.col("had_timeout").cast("double"),
-            }))
+            })
+            .select("attempt_id", "attempted_at", "label", "course_code", "course_faculty", "hour", *CATEGORIES, *NUMBERS))
 
 
 def _rate_feature(train: DataFrame, keys: list[str], name: str, prior: Column) -> DataFrame:
@@ -58,7 +65,11 @@ def timeout_risk(attempts: DataFrame, students: DataFrame, courses: DataFrame,
                  train_before: dt.datetime = TRAIN_BEFORE, model_path: str | None = None) -> DataFrame:
     """Fit on attempts before `train_before` and score every later attempt with
     its timeout probability; the fitted pipeline is saved to `model_path`."""
-    ctx = _context(attempts, students, courses)
+    return risk_in_context(attempt_context(attempts, students, courses), train_before, model_path)
+
+
+def risk_in_context(ctx: DataFrame, train_before: dt.datetime = TRAIN_BEFORE, model_path: str | None = None) -> DataFrame:
+    """timeout_risk for attempts with their context, which is read about ten times: persist it if it is large."""
     cut = F.lit(train_before).cast("timestamp_ntz")
     train = ctx.where(F.col("attempted_at") < cut)
     score = ctx.where(F.col("attempted_at") >= cut)
@@ -73,16 +84,18 @@ def timeout_risk(attempts: DataFrame, students: DataFrame, courses: DataFrame,
 
     def enrich(df: DataFrame) -> DataFrame:
         for name, keys in rates.items():
-            df = df.join(_rate_feature(train, keys, name, prior), keys, "left") \
+            rate = _rate_feature(train, keys, name, prior)
+            # campuses, hours and faculties are a few labels; course codes may be many
+            df = df.join(rate if name == "course_rate" else F.broadcast(rate), keys, "left") \
                 .withColumn(name, F.coalesce(F.col(name), prior))
         return df
 
-    cats = ["campus_key", "day_part", "weekday"]
+    cats = CATEGORIES
     stages = [StringIndexer(inputCols=cats, outputCols=[f"{c}_i" for c in cats], handleInvalid="keep"),
               OneHotEncoder(inputCols=[f"{c}_i" for c in cats], outputCols=[f"{c}_v" for c in cats],
                             handleInvalid="keep"),
               VectorAssembler(inputCols=[f"{c}_v" for c in cats] + list(rates) +
-                              ["minute_of_hour", "away", "capacity_d", "semester_d"],
+                              NUMBERS,
                               outputCol="features", handleInvalid="keep"),
               LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.001)]
     model = Pipeline(stages=stages).fit(enrich(train))
@@ -100,7 +113,12 @@ def timeout_risk_model_job(spark: SparkSession, raw_root: str) -> DataFrame:
     lake = Lake(spark, default_lake_root(spark, raw_root))
     w = lake.begin("models")
     model_path = f"{lake.root}/models/{w.snapshot}/timeout_risk_model"
-    scores = w.write("timeout_scores", timeout_risk(s.attempts, s.students, s.courses, model_path=model_path))
+    # Joined once and kept (on disk where memory is short) for all passes of the fit and the scores.
+    context = attempt_context(s.attempts, s.students, s.courses).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        scores = w.write("timeout_scores", risk_in_context(context, model_path=model_path))
+    finally:
+        context.unpersist()
     w.commit({"model_path": model_path, "train_before": TRAIN_BEFORE})
     return scores
 

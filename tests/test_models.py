@@ -30,3 +30,12 @@ def test_risk_model_is_calibrated_on_later_days(spark, tmp_path):
     assert 0.0 <= r.lo and r.hi <= 1.0
     assert abs(r.p - r.y) / r.y <= 0.2
     assert (tmp_path / "model").exists()
+
+
+def test_the_context_is_joined_once_for_all_passes(spark, monkeypatch):
+    seen = []
+    fit = models.risk_in_context
+    monkeypatch.setattr(models, "risk_in_context", lambda context, **more: seen.append((context, context.storageLevel.useDisk)) or fit(context, **more))
+    models.timeout_risk_model_job(spark, data_dir("sf0.001"))
+    [(context, kept)] = seen
+    assert kept and not context.storageLevel.useDisk
