@@ -76,17 +76,19 @@ def _not_written(spark: SparkSession, rows: DataFrame, output_dir: str, batch_id
     return rows.join(written, SOURCE_ID, "left_anti")
 
 
-def clean_batch(parsed: DataFrame, emitted: DataFrame | None) -> DataFrame:
-    """Classify one micro-batch of parsed rows: reason NULL for the row to emit.
-
-    Ranking and the look at emitted ids share one shuffle by attempt_id."""
-    ranked = rank_within_key(parsed.where(F.col("reason").isNull()), ["attempt_id"], ["received_at"], "_rank")
+def clean_batch(landed: DataFrame, emitted: DataFrame | None) -> DataFrame:
+    """Parse and classify one micro-batch of landed rows: reason NULL for the row to emit.
+
+    The batch is read once.  Its rows are brought together by attempt_id before they are
+    parsed, so that texts don't move twice; ranking and the look at emitted ids need no
+    other shuffle of them."""
+    parsed = parse_landed(landed.repartition("attempt_id"))
+    ranked = rank_within_key(parsed, ["attempt_id", F.col("reason").isNull().alias("_valid")], ["received_at"], "_rank")
     repeated = F.col("_rank") > 1
     if emitted is not None:
         ranked = ranked.join(emitted.distinct().withColumn("_emitted", F.lit(True)), "attempt_id", "left")
         repeated = repeated | F.col("_emitted").isNotNull()
-    valid = ranked.withColumn("reason", F.when(repeated, F.lit("duplicate"))).select(*parsed.columns)
-    out = valid.unionByName(parsed.where(F.col("reason").isNotNull()))
+    out = ranked.withColumn("reason", F.coalesce("reason", F.when(repeated, F.lit("duplicate")))).select(*parsed.columns)
     return out.withColumn("status", F.when(F.col("reason").isNull(), F.lit(STATUS_SILVER))
                           .otherwise(F.lit(STATUS_QUARANTINE)))
 
@@ -108,7 +110,7 @@ def start_silver_stream(spark: SparkSession, landing_dir: str, output_dir: str,
     quarantine); progress is kept under `checkpoint`."""
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        out = clean_batch(parse_landed(batch), _emitted_ids(spark, output_dir, batch_id))
+        out = clean_batch(batch, _emitted_ids(spark, output_dir, batch_id))
         (_not_written(spark, out, output_dir, batch_id).withColumn("batch_id", F.lit(batch_id).cast("long"))
          .select(*[f.name for f in OUTPUT_SCHEMA.fields])
          .write.mode("append").partitionBy("batch_id", "status").parquet(output_dir))

@@ -3,11 +3,13 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from seatwise.plans import gold
 from seatwise.plans.demand import course_inflight_peaks
 from seatwise.plans.silver import clean_attempts, classify_whole
 from seatwise.schemas import RAW_ATTEMPTS
+from seatwise.streaming.silver import clean_batch
 
 
 @pytest.fixture
@@ -39,3 +41,9 @@ def test_attempts_in_flight_are_not_gathered_by_moment(raw):
     """Nearly every moment is its own group, so a task would hold all its events once more."""
     keys = re.findall(r"Aggregate\(keys?=\[(.*?)\]", plan_of(course_inflight_peaks(clean_attempts(raw))))
     assert keys and not any(re.search(r"\bat#", k) for k in keys)
+
+
+def test_a_landed_batch_is_read_and_moved_once(raw):
+    landed = raw.withColumns({"_src_file": F.lit("a"), "_src_row": F.lit(0).cast("long")})
+    above, *below = plan_of(clean_batch(landed, None)).split("Exchange ")
+    assert len(below) == 1 and "Union" not in above and "clean_latency_ms" in above and "clean_latency_ms" not in below[0]
