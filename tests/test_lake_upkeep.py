@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -148,3 +149,25 @@ def test_generated_catalogue_is_even(spark):
         assert abs(len(seats) * 6 / 100_000 - 1) < 0.05 and abs(sum(seats) / len(seats) / 40 - 1) < 0.02
     assert all(abs(sum(r.capacity == n for r in rows[5:]) * 41 / 99_995 - 1) < 0.12 for n in range(20, 61))
     assert rows_of(generate_courses(spark, 50, [], 1)) == rows_of(generate_courses(spark, 50, [], 1)) != rows_of(generate_courses(spark, 50, [], 2))
+
+
+def test_rows_and_members_are_told_apart(spark):
+    time = dt.datetime(2026, 7, 20, 8, 0, 0, 1)
+    # made-up star: attempt 4 is unknown, student 7 has no member, key 2 of the courses is shared
+    attempts = spark.createDataFrame([(1, time, 5, "A", None, "FULL"), (2, time, 7, "B", "North", "FULL"), (3, None, 5, "A", "North", None)],
+                                     "attempt_id long, attempted_at timestamp_ntz, student_id long, course_code string, campus string, outcome string")
+    star = {
+        "fact_attempts": spark.createDataFrame([(1, 1, 1, 1, 1, 1), (2, 1, None, 2, 2, None), (3, None, 1, None, 1, None), (4, 1, 1, 1, None, 1)],
+                                               "attempt_id long, time_sk long, student_sk long, course_sk long, campus_sk long, outcome_sk long"),
+        "dim_time": spark.createDataFrame([(time, 1)], "event_time timestamp_ntz, time_sk long"),
+        "dim_student": spark.createDataFrame([(5, 1), (6, 2), (8, None)], "student_id long, student_sk long"),
+        "dim_course": spark.createDataFrame([("A", 1), ("B", 2), ("C", 2), ("D", 3)], "course_code string, course_sk long"),
+        "dim_campus": spark.createDataFrame([(None, 1), ("North", 2)], "campus string, campus_sk long"),
+        "dim_outcome": spark.createDataFrame([("FULL", 1)], "outcome string, outcome_sk long"),
+    }
+    report = integrity.star_integrity(star, attempts)
+    moves = re.findall(r"Exchange hashpartitioning\((.*?)#", report._jdf.queryExecution().executedPlan().toString())
+    assert moves.count("attempt_id") == 2 and len(moves) <= 7       # facts and attempts meet once, in whatever way they are counted
+    found = {r[0]: tuple(r)[1:] for r in report.collect()}
+    assert found == {"dim_time": (1, 2, 1, 1, 0), "dim_student": (3, 2, 1, 1, 2), "dim_course": (4, 1, 0, 3, 1),
+                     "dim_campus": (2, 2, 0, 2, 0), "dim_outcome": (1, 1, 1, 2, 0)}
