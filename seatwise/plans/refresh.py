@@ -11,7 +11,7 @@ same tables; a stopped run publishes nothing.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Collection, Iterator, Sequence
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -51,10 +51,12 @@ def table_counts(tables: dict[str, DataFrame], names) -> list[tuple[str, int]]:
 # ---------------------------------------------------------------- Silver
 
 def silver_refresh(spark: SparkSession, raw_root: str, lake_root: str | None = None,
-                   received_before: dt.datetime | None = None) -> tuple[Snapshot, DataFrame]:
+                   received_before: dt.datetime | None = None, sharing: Snapshot | None = None) -> tuple[Snapshot, DataFrame]:
     """Validate raw schemas, then write Silver students, courses and attempts,
     the attempts quarantine and the quality report as one snapshot.  With
-    `received_before`, later deliveries of attempts are left out.
+    `received_before`, later deliveries of attempts are left out.  With `sharing`,
+    a snapshot made from the same raw students and courses, these two are taken
+    over from it and not written again.
 
     Returns the snapshot and (table_name, bronze_rows, silver_rows)."""
     require_valid_schemas(spark, raw_root, RAW_FOR_SILVER)
@@ -62,11 +64,9 @@ def silver_refresh(spark: SparkSession, raw_root: str, lake_root: str | None = N
     raw = {n: read_raw(spark, raw_root, n) for n in RAW_FOR_SILVER}
     if received_before is not None:
         raw["attempts"] = raw["attempts"].where(F.col("received_at") < F.lit(received_before).cast("timestamp_ntz"))
-    w = lake.begin(SILVER)
-    silver = {
-        "students": w.write("students", clean_students(raw["students"])),
-        "courses": w.write("courses", clean_courses(raw["courses"])),
-    }
+    w = lake.begin(SILVER, sharing)
+    silver = {name: w.read(name) if sharing else w.write(name, clean(raw[name]))
+              for name, clean in (("students", clean_students), ("courses", clean_courses))}
     # Classified once and kept (spilling to disk if needed) for both outputs;
     # a lost executor recomputes its blocks from the raw files.
     classified = classify_whole(raw["attempts"]).persist(StorageLevel.MEMORY_AND_DISK)
@@ -98,19 +98,22 @@ def silver_tables(lake: Lake, snapshot: Snapshot | None = None) -> dict[str, Dat
 
 # ---------------------------------------------------------------- Gold
 
-def write_star(w, attempts: DataFrame, students: DataFrame, courses: DataFrame) -> dict[str, DataFrame]:
-    """Write the five dimensions, then the fact built from the written dimensions."""
-    dims = {name: w.write(name, df) for name, df in gold.build_dimensions(attempts, students, courses).items()}
+def write_star(w, attempts: DataFrame, students: DataFrame, courses: DataFrame, stored: Collection[str] = ()) -> dict[str, DataFrame]:
+    """Write the five dimensions but those `stored` already, then the fact built from the stored dimensions."""
+    dims = {name: w.read(name) if name in stored else w.write(name, df)
+            for name, df in gold.build_dimensions(attempts, students, courses).items()}
     return {**dims, "fact_attempts": w.write("fact_attempts", gold.fact_attempts(attempts, dims))}
 
 
-def gold_refresh(spark: SparkSession, lake: Lake, silver_snapshot: Snapshot | None = None) -> tuple[Snapshot, DataFrame]:
+def gold_refresh(spark: SparkSession, lake: Lake, silver_snapshot: Snapshot | None = None,
+                 sharing: Snapshot | None = None) -> tuple[Snapshot, DataFrame]:
     """Rebuild the six Gold tables from one Silver snapshot; returns the Gold
-    snapshot and (table_name, rows)."""
+    snapshot and (table_name, rows).  With `sharing`, a Gold snapshot made from the same
+    Silver students and courses, their dimensions are taken over from it."""
     snap = silver_snapshot or lake.latest(SILVER, tuple(SILVER_TABLES))
     s = silver_tables(lake, snap)
-    w = lake.begin(GOLD)
-    star = write_star(w, s["attempts"], s["students"], s["courses"])
+    w = lake.begin(GOLD, sharing)
+    star = write_star(w, s["attempts"], s["students"], s["courses"], ("dim_student", "dim_course") if sharing else ())
     counts = table_counts(star, GOLD_TABLES)
     gsnap = w.commit({"silver_snapshot": snap.snapshot if snap else None, "counts": counts})
     return gsnap, spark.createDataFrame(counts, "table_name string, rows bigint")
@@ -151,6 +154,18 @@ def dashboard_saved_views_job(spark: SparkSession, raw_root: str) -> DataFrame:
 DEFAULT_CUTOFFS = (dt.datetime(2026, 7, 22), dt.datetime(2026, 7, 24), dt.datetime(2026, 8, 1))
 
 
+def builds_by_cutoff(spark: SparkSession, raw_root: str, lake: Lake, cutoffs: Sequence[dt.datetime]) -> Iterator[tuple[Snapshot, Snapshot]]:
+    """Publish a complete build of both layers for each cutoff, from the attempts received before it.
+
+    Students and courses don't depend on the cutoff: the builds share their tables and dimensions,
+    which are written once."""
+    silver = star = None
+    for cutoff in cutoffs:
+        silver, _ = silver_refresh(spark, raw_root, lake.root, cutoff, silver)
+        star, _ = gold_refresh(spark, lake, silver, star)
+        yield silver, star
+
+
 def layer_build_retention(spark: SparkSession, raw_root: str, cutoffs: Sequence[dt.datetime] = DEFAULT_CUTOFFS,
                           keep: int = 2, lake_root: str | None = None) -> DataFrame:
     """Publish a build of both layers for each cutoff, from the attempts received before it,
@@ -160,9 +175,7 @@ def layer_build_retention(spark: SparkSession, raw_root: str, cutoffs: Sequence[
     was made from is kept as well."""
     lake = _lake(spark, raw_root, lake_root)
     built = []
-    for cutoff in cutoffs:
-        silver, _ = silver_refresh(spark, raw_root, lake.root, received_before=cutoff)
-        star, _ = gold_refresh(spark, lake, silver)
+    for cutoff, (silver, star) in zip(cutoffs, builds_by_cutoff(spark, raw_root, lake, cutoffs)):
         rows = [(SILVER, silver.snapshot, name, n) for name, _, n in silver.meta["counts"]]
         built += [(cutoff, *row) for row in rows + [(GOLD, star.snapshot, name, n) for name, n in star.meta["counts"]]]
     lake.expire(GOLD, keep)

@@ -171,3 +171,12 @@ def test_rows_and_members_are_told_apart(spark):
     found = {r[0]: tuple(r)[1:] for r in report.collect()}
     assert found == {"dim_time": (1, 2, 1, 1, 0), "dim_student": (3, 2, 1, 1, 2), "dim_course": (4, 1, 0, 3, 1),
                      "dim_campus": (2, 2, 0, 2, 0), "dim_outcome": (1, 1, 1, 2, 0)}
+
+
+def test_builds_share_what_no_cutoff_changes(spark, tmp_path):
+    lake = Lake(spark, str(tmp_path / "lake"))
+    cutoffs = [dt.datetime(2026, 7, 21), dt.datetime(2026, 8, 1)]
+    list(refresh.builds_by_cutoff(spark, data_dir("sf0.001"), lake, cutoffs))
+    for layer, shared in (("silver", {"students", "courses"}), ("gold", {"dim_student", "dim_course"})):
+        new, old = lake.snapshots(layer)
+        assert {t for t in new.tables if new.folders[t] == old.folders[t]} == shared
