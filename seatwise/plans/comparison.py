@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from seatwise.plans.refresh import gold_refresh, silver_refresh, star_tables
+from seatwise.plans.refresh import builds_by_cutoff, star_tables
 from seatwise.plans.reports import REPORTS, run_report
 from seatwise.sources.lake import Lake, default_lake_root
 
@@ -44,11 +44,7 @@ def report_build_comparison(spark: SparkSession, raw_root: str, old_cutoff: dt.d
     """Publish a build of both layers from the attempts received before each cutoff, and compare
     the reports read from the two published stars."""
     lake = Lake(spark, lake_root or default_lake_root(spark, raw_root))
-    stars = []
-    for cutoff in (old_cutoff, new_cutoff):
-        silver, _ = silver_refresh(spark, raw_root, lake.root, received_before=cutoff)
-        stars.append(star_tables(lake, gold_refresh(spark, lake, silver)[0]))
-    return compare_builds(*stars)
+    return compare_builds(*[star_tables(lake, star) for _, star in builds_by_cutoff(spark, raw_root, lake, (old_cutoff, new_cutoff))])
 
 
 def report_build_comparison_job(spark: SparkSession, raw_root: str) -> DataFrame:

@@ -38,6 +38,7 @@ def test_figures_of_two_builds_side_by_side(spark, tmp_path):
     assert {r.report for r in rows} == set(comparison.MEMBERS)
     assert len({(r.report, r.member, r.measure) for r in rows}) == len(rows)
     lake = Lake(spark, str(tmp_path))
+    assert len({tuple(build.folders["dim_student"]) for build in lake.snapshots("gold")}) == 1     # the same in both, written once
     for snapshot, column in zip(lake.snapshots("gold"), ("new_value", "old_value"), strict=True):
         star = star_tables(lake, snapshot)
         want = {r.course_code: r.attempts for r in course_contention(star["fact_attempts"], star["dim_course"]).collect()}
