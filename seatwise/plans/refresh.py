@@ -367,11 +367,16 @@ def gold_incremental_append(spark: SparkSession, raw_root: str, cutoff: dt.datet
                           {"raw_root": raw_root, "received_before": cutoff}, lake.latest(SILVER))
     base, _ = gold_refresh(spark, lake, before)
     old = star_tables(lake, base)
-    now = lake.publish(SILVER, {"attempts": clean_attempts(raw)}, {"raw_root": raw_root}, before)
+    # Of an attempt's copies the earliest received valid one is kept: where that came before the cutoff, it is stored already.
+    cleaned = kept_attempts(classify_whole(raw), "received_at")
+    came_before = F.coalesce(F.col("received_at") < F.lit(cutoff).cast("timestamp_ntz"), F.lit(False))
+    w = lake.begin(SILVER, before)
+    w.append("attempts", cleaned.where(~came_before).drop("received_at"))
+    now = w.commit({"raw_root": raw_root})
     after = silver_tables(lake, now)
 
     w = lake.begin(GOLD, base)
-    fresh = after["attempts"].join(old["fact_attempts"].select("attempt_id"), "attempt_id", "left_anti")
+    fresh = lake.read_folders(SILVER, now.folders["attempts"][-1:])
     rebuilt = gold.build_dimensions(after["attempts"], after["students"], after["courses"])
     dims = {n: w.append(n, new_members(n, old[n], rebuilt[n])) for n in DIM_KEYS}
     fact = w.append("fact_attempts", gold.fact_attempts(fresh, dims))

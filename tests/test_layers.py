@@ -130,6 +130,8 @@ def test_incremental_append_keeps_keys(spark, tmp_path):
     snaps = lake.snapshots("gold")
     new, old = snaps[0], snaps[1]
     assert all(new.folders[t][:-1] == old.folders[t] for t in old.tables)   # nothing stored is written again
+    now, early = lake.snapshots("silver")
+    assert now.folders["attempts"][:-1] == early.folders["attempts"]
     for dim, nat, sk in (("dim_time", "event_time", "time_sk"), ("dim_campus", "campus", "campus_sk"),
                          ("dim_outcome", "outcome", "outcome_sk")):
         before = {r[0]: r[1] for r in lake.read("gold", dim, old).select(nat, sk).collect()}
@@ -137,6 +139,7 @@ def test_incremental_append_keeps_keys(spark, tmp_path):
         assert all(after[k] == v for k, v in before.items())
         assert sorted(after.values()) == list(range(1, len(after) + 1))
     s = SilverInputs(spark, root)
+    assert_same_rows(rows_of(lake.read("silver", "attempts", now)), rows_of(s.attempts))
     full = gold.build_star(s.attempts, s.students, s.courses)
 
     def natural(fact, dims):
